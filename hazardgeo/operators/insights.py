@@ -117,23 +117,26 @@ def top_sources(facts: DataFrame, k: int = 10) -> DataFrame:
     return ranked_top(counts, "source", k)
 
 
-def monthly_trends(facts: DataFrame) -> DataFrame:
-    """Month by type counts over the months and types that occur, zero-filled.
+def zero_filled_grid(counts: DataFrame) -> DataFrame:
+    """A (month_year, disaster_type, event_count) table completed to the full
+    grid of the months and types it holds, missing cells as 0.
 
-    Built as a pivot on the distinct types (a bounded list) and unpivoted back,
-    so the grid needs no cross join; a month with no events has no row.
+    The distinct types are a bounded list, so the grid is a pivot on them and an
+    unpivot back: no cross join, and a month without rows gets no row.
     """
-    typed = facts.where(F.col("disaster_type").isNotNull())
-    rows = bounded_rows(typed.select("disaster_type").distinct(), MAX_GRID_TYPES)
+    rows = bounded_rows(counts.select("disaster_type").distinct(), MAX_GRID_TYPES)
     if rows is None:
         raise ValueError("too many distinct disaster types for a month-by-type grid")
     types = sorted(r["disaster_type"] for r in rows)
-    spark = facts.sparkSession
+    spark = counts.sparkSession
     if not types:
         return spark.createDataFrame([], "month_year string, disaster_type string, event_count bigint")
-    grid = typed.groupBy("month_year").pivot("disaster_type", types).count().fillna(0, subset=types)
+    grid = counts.groupBy("month_year").pivot("disaster_type", types).agg(F.sum("event_count"))
     aliases = [f"_t{i}" for i in range(len(types))]
-    renamed = grid.select("month_year", *[F.col(f"`{t}`").cast("long").alias(a) for t, a in zip(types, aliases)])
+    renamed = grid.select(
+        "month_year",
+        *[F.coalesce(F.col(f"`{t}`"), F.lit(0)).cast("long").alias(a) for t, a in zip(types, aliases)],
+    )
     stacked = renamed.select(
         "month_year",
         F.explode(
@@ -144,16 +147,31 @@ def monthly_trends(facts: DataFrame) -> DataFrame:
     return stacked.select("month_year", "cell.disaster_type", "cell.event_count")
 
 
-def weekday_distribution(facts: DataFrame) -> DataFrame:
-    """Seven rows, Monday first; a weekday without events has a null count."""
-    spark = facts.sparkSession
+def monthly_trends(facts: DataFrame) -> DataFrame:
+    """Month by type counts over the months and types that occur, zero-filled."""
+    counts = (
+        facts.where(F.col("disaster_type").isNotNull())
+        .groupBy("month_year", "disaster_type")
+        .agg(F.count(F.lit(1)).cast("long").alias("event_count"))
+    )
+    return zero_filled_grid(counts)
+
+
+def weekdays_from_counts(spark, counts: DataFrame) -> DataFrame:
+    """Seven rows, Monday first, from (weekday, event_count); a weekday
+    without events has a null count."""
     days = spark.createDataFrame(WEEKDAYS, "day_index int, weekday string")
-    counts = facts.groupBy("weekday").agg(F.count(F.lit(1)).cast("long").alias("event_count"))
     return F.broadcast(days).join(counts, "weekday", "left").select(
-        "day_index", "weekday", "event_count"
+        "day_index", "weekday", F.col("event_count").cast("long").alias("event_count")
     )
 
 
+def weekday_distribution(facts: DataFrame) -> DataFrame:
+    """Seven rows, Monday first; a weekday without events has a null count."""
+    counts = facts.groupBy("weekday").agg(F.count(F.lit(1)).cast("long").alias("event_count"))
+    return weekdays_from_counts(facts.sparkSession, counts)
+
+
 def top_countries(countries: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` countries named by the most events (each event once per country)."""
     counts = countries.groupBy("country").agg(

@@ -128,28 +128,50 @@ def affected_locations(filtered: DataFrame) -> DataFrame:
     )
 
 
+def type_counts(filtered: DataFrame) -> DataFrame:
+    """Per type (null as 'unknown'): events, earliest doc_id and location
+    mentions. Partial aggregation keeps the shuffle to one row per type and
+    task, however skewed the types are."""
+    return filtered.groupBy(
+        F.coalesce(F.col("disaster_type"), F.lit("unknown")).alias("t")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("doc_id").alias("first_doc"),
+        F.sum(location_count(F.col("locations"))).alias("mentions"),
+    )
+
+
+def _winning_type(counts: DataFrame) -> DataFrame:
+    """One row (type_label, event_count): the most frequent type, ties to the
+    type whose earliest event comes first; nulls when there are no types."""
+    winner = counts.agg(
+        F.min_by(F.struct("t", "n"), F.struct((-F.col("n")).alias("neg_n"), "first_doc")).alias("w")
+    )
+    return winner.select(
+        capitalize(F.col("w.t")).alias("type_label"),
+        F.col("w.n").cast("long").alias("event_count"),
+    )
+
+
 def most_common_type(filtered: DataFrame) -> DataFrame:
     """One row: the most frequent type (null as 'unknown'), capitalised.
 
     Ties go to the type whose earliest event (smallest doc_id) comes first.
-    Counting is grouped per type, then a distributed top-1 picks the winner.
     """
-    counts = filtered.groupBy(
-        F.coalesce(F.col("disaster_type"), F.lit("unknown")).alias("t")
-    ).agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc"))
-    top = counts.orderBy(F.col("n").desc(), F.col("first_doc").asc()).limit(1)
-    return top.agg(
-        F.first(capitalize(F.col("t"))).alias("type_label"),
-        F.first(F.col("n")).cast("long").alias("event_count"),
-    )
+    return _winning_type(type_counts(filtered))
+
+
+def _latest(filtered: DataFrame) -> DataFrame:
+    """The event with the greatest publishedAt text, ties to the smallest
+    doc_id; a distributed top-1 (one row per task reaches the final merge)."""
+    return filtered.orderBy(F.col("publishedAt").desc_nulls_last(), F.col("doc_id").asc()).limit(1)
 
 
 def most_recent_type(filtered: DataFrame) -> DataFrame:
     """One row: doc_id and capitalised type of the event with the greatest
     publishedAt text (null never wins unless all are null; ties to the
-    smallest doc_id)."""
-    top = filtered.orderBy(F.col("publishedAt").desc_nulls_last(), F.col("doc_id").asc()).limit(1)
-    return top.agg(
+    smallest doc_id). No events gives one row of nulls."""
+    return _latest(filtered).agg(
         F.first("doc_id").alias("doc_id"),
         F.first(capitalize(F.coalesce(F.col("disaster_type"), F.lit("unknown")))).alias(
             "type_label"
@@ -157,43 +179,44 @@ def most_recent_type(filtered: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_kpis(filtered: DataFrame) -> DataFrame:
-    """The four headline figures in one row, from the same filtered rows."""
-    parts = [
-        total_events(filtered).select(
-            "total_events",
-            F.lit(None).cast("long").alias("affected_locations"),
-            F.lit(None).cast("string").alias("most_common"),
-            F.lit(None).cast("string").alias("most_recent"),
-        ),
-        affected_locations(filtered).select(
-            F.lit(None).cast("long").alias("total_events"),
-            "affected_locations",
-            F.lit(None).cast("string").alias("most_common"),
-            F.lit(None).cast("string").alias("most_recent"),
-        ),
-        most_common_type(filtered).select(
-            F.lit(None).cast("long").alias("total_events"),
-            F.lit(None).cast("long").alias("affected_locations"),
-            F.col("type_label").alias("most_common"),
-            F.lit(None).cast("string").alias("most_recent"),
-        ),
-        most_recent_type(filtered).select(
-            F.lit(None).cast("long").alias("total_events"),
-            F.lit(None).cast("long").alias("affected_locations"),
-            F.lit(None).cast("string").alias("most_common"),
-            F.col("type_label").alias("most_recent"),
-        ),
-    ]
+def combine_single_rows(frames: list[DataFrame]) -> DataFrame:
+    """Columns of several one-row frames side by side in one row.
+
+    Each frame is padded with typed nulls for the others' columns, stacked and
+    reduced with ``max``, which ignores the padding; no join is planned.
+    """
+    fields = []
+    for frame in frames:
+        fields += [(f.name, f.dataType.simpleString()) for f in frame.schema.fields]
+    names = [n for n, _ in fields]
+    parts = []
+    for frame in frames:
+        own = set(frame.columns)
+        parts.append(
+            frame.select(
+                *[F.col(n) if n in own else F.lit(None).cast(t).alias(n) for n, t in fields]
+            )
+        )
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
-    return stacked.agg(
-        F.max("total_events").alias("total_events"),
-        F.max("affected_locations").alias("affected_locations"),
-        F.max("most_common").alias("most_common"),
-        F.max("most_recent").alias("most_recent"),
+    return stacked.agg(*[F.max(n).alias(n) for n in names])
+
+
+def dashboard_kpis(filtered: DataFrame) -> DataFrame:
+    """The four headline figures in one row, from the same filtered rows.
+
+    Total, affected locations and the most common type all come from one
+    per-type aggregation; the most recent type is a distributed top-1.
+    """
+    counts = type_counts(filtered)
+    totals = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_events"),
+        F.coalesce(F.sum("mentions"), F.lit(0)).cast("long").alias("affected_locations"),
     )
+    common = _winning_type(counts).select(F.col("type_label").alias("most_common"))
+    recent = most_recent_type(filtered).select(F.col("type_label").alias("most_recent"))
+    return combine_single_rows([totals, common, recent])
 
 
 def active_ticker(recent: DataFrame, k: int = 10) -> DataFrame:
