@@ -22,11 +22,14 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hazardgeo.functions.time import parse_published, utc_literal
 from hazardgeo.operators.places import locate
 from hazardgeo.sources.corpus import latest_per_keyword, search_articles, tag_articles
+from hazardgeo import schemas
 from hazardgeo.sources.events import EventStore, stamp_events, write_quarantine
+from hazardgeo.sources.json_files import read_json_arrays, write_json_lines
 from hazardgeo.sources.responses import unpack_responses
 from hazardgeo.sources.tables import keyword_table
 
@@ -450,3 +453,57 @@ def replay_ingest_batch(
     )
 
 
+
+
+# A tagged raw article as the collector dumps it: nested raw fields plus the
+# searched keyword. Other fields of a dumped element are ignored.
+TAGGED_RAW = T.StructType(schemas.RAW_ARTICLE_FIELDS + [T.StructField("disaster_type", T.StringType())])
+
+PROCESSED_COLUMNS = [
+    "position",
+    "title",
+    "description",
+    "content",
+    "url",
+    "urlToImage",
+    "publishedAt",
+    "source",
+    "disaster_type",
+    "locations",
+]
+
+
+@dataclass
+class RawFileResult:
+    """Outcome of processing raw news files."""
+
+    processed: DataFrame
+    skipped: DataFrame
+    counts: DataFrame
+
+
+def process_raw_news_file(
+    spark, input_path: str, gazetteer: DataFrame, output_path: str
+) -> RawFileResult:
+    """Read raw news files (each one JSON array), keep located elements, write
+    them as JSON Lines with nulls kept and report kept and total counts.
+
+    Each element is processed on its own (no URL deduplication). An element
+    with a null source is skipped with reason null_source, one without a
+    resolved place with reason no_location; a file that is not an array is
+    reported as not_a_json_array. Positions are array indexes within a file.
+    """
+    rows, malformed = read_json_arrays(spark, input_path, TAGGED_RAW)
+    located = with_places(rows, gazetteer, keys=("file", "position")).checkpoint()
+    processed = flatten_event(located.where("located")).select(*PROCESSED_COLUMNS)
+    write_json_lines(processed, output_path)
+    reason = F.when(F.col("source").isNull(), F.lit("null_source")).otherwise(F.lit("no_location"))
+    skipped = located.where(~F.col("located")).select(
+        "file", "position", reason.alias("reason")
+    ).unionByName(malformed.select("file", F.lit(None).cast("long").alias("position"), "reason"))
+    counts = located.agg(
+        F.count(F.lit(1)).cast("long").alias("total"),
+        F.count_if(F.col("located")).cast("long").alias("kept"),
+    )
+    written = spark.read.schema(processed.schema).json(output_path)
+    return RawFileResult(written, skipped, counts)

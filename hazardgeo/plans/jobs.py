@@ -26,7 +26,8 @@ from hazardgeo.plans import ingest as G
 from hazardgeo.sources.corpus import latest_per_keyword, search_articles, distinct_tagged
 from hazardgeo.sources.events import EventStore, read_events, write_quarantine
 from hazardgeo.sources.json_files import read_json_lines, write_json_lines
-from hazardgeo.sources.responses import response_error_report, unpack_responses
+from hazardgeo.sources.responses import RAW_NEWS, raw_news, response_error_report, unpack_responses
+from hazardgeo.session import new_work_path
 from hazardgeo.sources.tables import read_table, table_path
 
 DEFAULT_AS_OF = datetime(2024, 3, 8, tzinfo=timezone.utc)
@@ -333,8 +334,14 @@ def run_keyword_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return C.keyword_overlap(_t(spark, folder, "articles"), _t(spark, folder, "hazard_terms"))
 
 
+READ_EVENTS_COLUMNS = [
+    "doc_id", "url", "title", "publishedAt", "source", "disaster_type", "locations",
+    "added_to_db", "location_count",
+]
+
+
 def run_read_events(spark: SparkSession, folder: str) -> DataFrame:
-    return read_events(spark, table_path(folder, "disaster_events"))
+    return read_events(spark, table_path(folder, "disaster_events")).select(*READ_EVENTS_COLUMNS)
 
 
 def located_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,6 +434,9 @@ def run_subscribers_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---- ingest jobs that write ----------------------------------------------
+#
+# Each job writes below the folders it is given; when none is given, it takes
+# a fresh folder below the session's shared checkpoint folder.
 
 
 def _ingest_inputs(spark, folder):
@@ -437,60 +447,99 @@ def _ingest_inputs(spark, folder):
     )
 
 
-def event_store(spark: SparkSession, folder: str, store_path: str) -> EventStore:
-    """An event store at ``store_path`` whose snapshot is the folder's events."""
-    return EventStore(spark, store_path, base=table_path(folder, "disaster_events"))
+def event_store(spark: SparkSession, folder: str, store_path: str | None = None) -> EventStore:
+    """An event store at ``store_path`` (a fresh shared folder when None) whose
+    read-only snapshot is the folder's exported events."""
+    path = store_path or new_work_path(spark, "event-store")
+    return EventStore(spark, path, base=table_path(folder, "disaster_events"))
 
 
-def run_ingest_corpus_batch(
-    spark: SparkSession, folder: str, store_path: str, quarantine_path: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+def ingest_corpus_run(
+    spark: SparkSession, folder: str, store_path: str | None = None,
+    quarantine_path: str | None = None, as_of: datetime = DEFAULT_AS_OF, days_back: int = 2,
 ) -> G.IngestResult:
+    """One scheduled corpus run (look-back ``days_back``, 100 per keyword)."""
     articles, terms, gazetteer = _ingest_inputs(spark, folder)
     store = event_store(spark, folder, store_path)
-    return G.ingest_corpus_batch(articles, terms, gazetteer, store, as_of, 2, 100,
-                                 quarantine_path=quarantine_path)
+    quarantine = quarantine_path or new_work_path(spark, "quarantine")
+    return G.ingest_corpus_batch(articles, terms, gazetteer, store, as_of, days_back, 100,
+                                 quarantine_path=quarantine)
+
+
+def run_ingest_corpus_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Events stored by one scheduled corpus run at the default instant."""
+    return ingest_corpus_run(spark, folder).events
 
 
-def run_backfill_corpus(
-    spark: SparkSession, folder: str, store_path: str, quarantine_path: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+def run_ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per keyword found, located and added counts of one scheduled run, plus
+    a total row with a null type."""
+    return ingest_corpus_run(spark, folder).metrics.select(
+        "disaster_type", "found", "located", "added"
+    )
+
+
+def backfill_run(
+    spark: SparkSession, folder: str, store_path: str | None = None,
+    quarantine_path: str | None = None, as_of: datetime = DEFAULT_AS_OF,
 ) -> G.IngestResult:
     articles, terms, gazetteer = _ingest_inputs(spark, folder)
     store = event_store(spark, folder, store_path)
-    return G.backfill_corpus(articles, terms, gazetteer, store, as_of, quarantine_path=quarantine_path)
+    quarantine = quarantine_path or new_work_path(spark, "quarantine")
+    return G.backfill_corpus(articles, terms, gazetteer, store, as_of, quarantine_path=quarantine)
+
 
+def run_backfill_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Events stored by processing the whole English corpus at once."""
+    return backfill_run(spark, folder).events
 
-def run_ingest_responses_batch(
-    spark: SparkSession, folder: str, store_path: str, quarantine_path: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+
+def responses_run(
+    spark: SparkSession, folder: str, store_path: str | None = None,
+    quarantine_path: str | None = None, as_of: datetime = DEFAULT_AS_OF,
 ) -> G.IngestResult:
     store = event_store(spark, folder, store_path)
+    quarantine = quarantine_path or new_work_path(spark, "quarantine")
     return G.ingest_responses_batch(
         _t(spark, folder, "search_responses"), _t(spark, folder, "hazard_terms"),
-        _t(spark, folder, "gazetteer"), store, as_of, quarantine_path=quarantine_path,
+        _t(spark, folder, "gazetteer"), store, as_of, quarantine_path=quarantine,
     )
 
 
-def run_scheduled_ingest_series(spark: SparkSession, folder: str, store_path: str):
+def run_ingest_responses_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Events stored from the landed search responses."""
+    return responses_run(spark, folder).events
+
+
+def scheduled_series_run(spark: SparkSession, folder: str, store_path: str | None = None,
+                         first_day: date = SERIES_FIRST_DAY, last_day: date = SERIES_LAST_DAY):
+    """Daily runs from ``first_day`` to ``last_day``: (events, metrics per run)."""
     articles, terms, gazetteer = _ingest_inputs(spark, folder)
     store = event_store(spark, folder, store_path)
-    return G.scheduled_ingest_series(articles, terms, gazetteer, store, SERIES_FIRST_DAY, SERIES_LAST_DAY)
+    return G.scheduled_ingest_series(articles, terms, gazetteer, store, first_day, last_day)
+
 
+def run_scheduled_ingest_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Events stored by the daily runs over the whole span, with the storing
+    run's instant as added_to_db."""
+    events, _ = scheduled_series_run(spark, folder)
+    return events.drop("batch_id")
 
-def run_replay_ingest_batch(spark: SparkSession, folder: str, store_path: str,
+
+def run_replay_ingest_batch(spark: SparkSession, folder: str, store_path: str | None = None,
                             as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     articles, terms, gazetteer = _ingest_inputs(spark, folder)
     store = event_store(spark, folder, store_path)
     return G.replay_ingest_batch(articles, terms, gazetteer, store, as_of)
 
 
-def run_append_events(spark: SparkSession, folder: str, store_path: str,
+def run_append_events(spark: SparkSession, folder: str, store_path: str | None = None,
                       as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Append the backfill's events and read the whole store back, old rows
-    marked 'old' with their doc_id and new rows 'new' with their article_id."""
-    result = run_backfill_corpus(spark, folder, store_path, as_of=as_of)
+    """Append the backfill's events to a store holding the exported events and
+    read the whole store back, old rows marked 'old' with their doc_id and new
+    rows 'new' with their article_id."""
     store = event_store(spark, folder, store_path)
+    result = backfill_run(spark, folder, store.path, as_of=as_of)
     stored = store.read()
     is_new = F.col("batch_id") == F.lit(result.batch_id)
     return stored.select(
@@ -502,9 +551,19 @@ def run_append_events(spark: SparkSession, folder: str, store_path: str,
     )
 
 
-def run_write_json(spark: SparkSession, folder: str, output_path: str) -> DataFrame:
+def run_write_json(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
     """Export stored events as JSON Lines (nulls kept) and read them back."""
     from hazardgeo import schemas
 
-    write_json_lines(_events(spark, folder), output_path)
-    return read_json_lines(spark, output_path, schemas.EVENTS)
+    target = output_path or new_work_path(spark, "events-json")
+    write_json_lines(_events(spark, folder).select(*[f.name for f in schemas.EVENTS.fields]), target)
+    return read_json_lines(spark, target, schemas.EVENTS)
+
+
+def run_export_raw_news(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """Write the tagged raw articles of successful searches as JSON Lines with
+    nulls kept, and read the file back with the same schema."""
+    target = output_path or new_work_path(spark, "raw-news")
+    raw = raw_news(_t(spark, folder, "search_responses"))
+    write_json_lines(raw, target)
+    return read_json_lines(spark, target, RAW_NEWS)

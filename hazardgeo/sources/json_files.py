@@ -18,22 +18,28 @@ from pyspark.sql import types as T
 def read_json_arrays(spark: SparkSession, path: str, element: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Elements of every JSON-array file under ``path``, and the malformed files.
 
-    Returns (rows with file, position from 0 and the element's fields,
-    malformed files with a reason). Array order is kept in ``position``.
+    Returns (rows with file, any partition columns of the folder layout,
+    position from 0 and the element's fields; malformed files with a reason).
+    Array order is kept in ``position``. A JSON array cannot be split, so each
+    file is parsed by one task: keep files to a bounded size.
     """
-    files = spark.read.text(path, wholetext=True).select(
+    text = spark.read.text(path, wholetext=True)
+    extra = [c for c in text.columns if c != "value"]
+    files = text.select(
         F.input_file_name().alias("file"),
+        *extra,
         F.from_json(F.col("value"), T.ArrayType(element)).alias("items"),
     )
     rows = files.where(F.col("items").isNotNull()).select(
-        "file", F.posexplode("items").alias("position", "item")
+        "file", *extra, F.posexplode("items").alias("position", "item")
     ).select(
         "file",
+        *extra,
         F.col("position").cast("long").alias("position"),
         *[F.col(f"item.{f.name}").alias(f.name) for f in element.fields],
     )
     malformed = files.where(F.col("items").isNull()).select(
-        "file", F.lit("not_a_json_array").alias("reason")
+        "file", *extra, F.lit("not_a_json_array").alias("reason")
     )
     return rows, malformed
 

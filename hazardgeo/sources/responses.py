@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from hazardgeo import schemas
 
 from hazardgeo.sources.tables import broadcast_if_small, keyword_table
 
@@ -44,6 +47,34 @@ def unpack_responses(responses: DataFrame, hazard_terms: DataFrame) -> DataFrame
     )
 
 
+# A tagged raw article as the collector dumps it: the element's position in its
+# response, the searched keyword and the nested raw fields.
+RAW_NEWS = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("position", T.LongType()),
+        T.StructField("disaster_type", T.StringType()),
+    ]
+    + schemas.RAW_ARTICLE_FIELDS
+)
+
+
+def raw_news(responses: DataFrame) -> DataFrame:
+    """Tagged raw articles of successful responses in the nested raw shape:
+    one row per element, articles under two keywords or responses repeated."""
+    ok = responses.where(F.col("status") == F.lit("ok")).select(
+        "response_id",
+        F.col("keyword").alias("disaster_type"),
+        F.posexplode("articles").alias("position", "element"),
+    )
+    return ok.select(
+        "response_id",
+        F.col("position").cast("long").alias("position"),
+        "disaster_type",
+        *[F.col(f"element.{f.name}").alias(f.name) for f in schemas.RAW_ARTICLE_FIELDS],
+    )
+
+
 def response_error_report(responses: DataFrame) -> DataFrame:
     """Per searched keyword: responses, failures, articles returned, capped pages
     and distinct article URLs over successful responses."""

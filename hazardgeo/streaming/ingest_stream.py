@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hazardgeo import schemas
 from hazardgeo.functions.text import ticker_label
+from hazardgeo.operators.monitor import combine_single_rows
 from hazardgeo.plans.ingest import (
     exclude_stored,
     first_per_url,
@@ -33,6 +34,8 @@ from hazardgeo.sources.tables import keyword_table
 
 LOG_SCHEMA = "article_id bigint, disaster_type string, keyword_rank bigint, located boolean, collected_at timestamp"
 COUNT_SCHEMA = "disaster_type string, event_count bigint"
+BATCH_METRICS_SCHEMA = "batch_id bigint, tagged bigint, located bigint, added bigint"
+EVENT_COLUMNS = ["url", "article_id", "disaster_type", "title", "publishedAt", "source", "locations"]
 
 
 class StreamIngest:
@@ -82,13 +85,24 @@ class StreamIngest:
             .write.mode("overwrite")
             .parquet(self._table("tag_log", batch_id))
         )
+        stored = self.store.batch(batch_id)
         (
-            self.store.batch(batch_id)
-            .groupBy("disaster_type")
+            stored.groupBy("disaster_type")
             .agg(F.count(F.lit(1)).cast("long").alias("event_count"))
             .write.mode("overwrite")
             .parquet(self._table("type_counts", batch_id))
         )
+        seen = working.agg(
+            F.countDistinct("article_id").cast("long").alias("tagged"),
+            F.countDistinct(F.when(F.col("located"), F.col("article_id"))).cast("long").alias("located"),
+        )
+        added = stored.agg(F.count(F.lit(1)).cast("long").alias("added"))
+        (
+            combine_single_rows([seen, added])
+            .select(F.lit(batch_id).cast("long").alias("batch_id"), "tagged", "located", "added")
+            .write.mode("overwrite")
+            .parquet(self._table("batch_metrics", batch_id))
+        )
 
     def run_available(self) -> None:
         """Process every file landed so far, then stop (resumes on the next call)."""
@@ -124,6 +138,16 @@ class StreamIngest:
             "left",
         )
 
+    def stored_events(self) -> DataFrame:
+        """Events stored by the stream: the winner's fields and the insert time."""
+        return self.store.read().where(F.col("batch_id") >= F.lit(self.batch_base)).select(
+            *EVENT_COLUMNS, F.try_to_timestamp(F.col("added_to_db")).alias("added_to_db")
+        )
+
+    def batch_metrics(self) -> DataFrame:
+        """One row per micro-batch: distinct tagged and located articles, events added."""
+        return self._read("batch_metrics", BATCH_METRICS_SCHEMA)
+
     def type_counts(self) -> DataFrame:
         """Running count of stored events per type, summed over micro-batches."""
         counts = self._read("type_counts", COUNT_SCHEMA)
