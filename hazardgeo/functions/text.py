@@ -70,3 +70,18 @@ def split_regions(text: Column) -> Column:
         ),
     )
     return F.filter(stripped, lambda p: F.length(p) > 0)
+
+
+def country_sql(name: str) -> str:
+    """DuckDB SQL for ``country_of``: text after the last ', ', else the name."""
+    return f"CASE WHEN contains({name}, ', ') THEN split({name}, ', ')[-1] ELSE {name} END"
+
+
+def capitalize_sql(s: str) -> str:
+    """DuckDB SQL for ``capitalize``."""
+    return f"(upper(left({s}, 1)) || lower(substr({s}, 2)))"
+
+
+def tokens_sql(text: str) -> str:
+    """DuckDB SQL for ``tokens``: maximal runs of letters, digits or underscore."""
+    return f"coalesce(regexp_extract_all({text}, '[\\p{{L}}\\p{{N}}_]+'), []::VARCHAR[])"

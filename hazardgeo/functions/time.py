@@ -62,3 +62,19 @@ def date_text(moment: datetime, days_before: int = 0) -> str:
 def stamp_text(moment: datetime) -> str:
     """Insert-time text yyyy-MM-ddTHH:mm:ss.ffffff of a UTC instant."""
     return as_utc(moment).strftime("%Y-%m-%dT%H:%M:%S.%f")
+
+
+def published_ts_sql(column: str) -> str:
+    """DuckDB SQL for ``parse_published``: the UTC instant of an ISO-8601 text
+    (bare date at midnight UTC), NULL when the shape or the date is invalid."""
+    return (
+        f"CASE WHEN regexp_full_match({column}, "
+        r"'\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2}))?') "
+        f"THEN timezone('UTC', try_cast(CASE WHEN length({column}) = 10 "
+        f"THEN {column} || 'T00:00:00Z' ELSE {column} END AS TIMESTAMPTZ)) END"
+    )
+
+
+def utc_sql(column: str) -> str:
+    """DuckDB SQL turning a zoned timestamp column into UTC wall-clock time."""
+    return f"timezone('UTC', {column})"

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgeo.functions.display import location_count
-from hazardgeo.functions.text import country_of
-from hazardgeo.functions.time import date_parts, parse_published
+from hazardgeo.functions.text import country_of, country_sql
+from hazardgeo.functions.time import date_parts, parse_published, published_ts_sql
 from hazardgeo.sources.tables import bounded_rows
 
 # The seven weekdays, Monday first, as (day_index, weekday).
@@ -266,3 +266,105 @@ def approx_distinct_places(events: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("loc.name", rsd).cast("double").alias("distinct_places"),
         F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).cast("long").alias("event_count"),
     )
+
+
+# ---- reference SQL (DuckDB), each over the table disaster_events -----------
+
+EVENT_FACTS_SQL = f"""
+SELECT doc_id, disaster_type, source, published_ts,
+       CAST(year(published_ts) AS INTEGER) AS year,
+       CAST(month(published_ts) AS INTEGER) AS month,
+       strftime(published_ts, '%Y-%m') AS month_year,
+       dayname(published_ts) AS weekday,
+       list_sort(list_distinct(list_transform(locations, lambda l: {country_sql('l.name')}))) AS countries,
+       CAST(coalesce(len(locations), 0) AS BIGINT) AS location_count
+FROM (SELECT *, {published_ts_sql('publishedAt')} AS published_ts FROM disaster_events)
+WHERE published_ts IS NOT NULL
+"""
+
+EVENT_COUNTRIES_SQL = f"""
+SELECT doc_id, country, disaster_type
+FROM (SELECT doc_id, disaster_type, unnest(countries) AS country FROM ({EVENT_FACTS_SQL}))
+"""
+
+TYPE_DISTRIBUTION_SQL = f"""
+SELECT disaster_type, CAST(count(*) AS BIGINT) AS event_count
+FROM ({EVENT_FACTS_SQL}) WHERE disaster_type IS NOT NULL GROUP BY disaster_type
+"""
+
+TOP_SOURCES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY event_count DESC, source) AS BIGINT) AS rank, source, event_count
+FROM (SELECT source, CAST(count(*) AS BIGINT) AS event_count FROM ({EVENT_FACTS_SQL})
+      WHERE source IS NOT NULL GROUP BY source)
+ORDER BY event_count DESC, source LIMIT 10
+"""
+
+MONTHLY_TRENDS_SQL = f"""
+WITH f AS (SELECT * FROM ({EVENT_FACTS_SQL}) WHERE disaster_type IS NOT NULL),
+     m AS (SELECT DISTINCT month_year FROM f),
+     t AS (SELECT DISTINCT disaster_type FROM f),
+     c AS (SELECT month_year, disaster_type, count(*) AS n FROM f GROUP BY ALL)
+SELECT m.month_year, t.disaster_type, CAST(coalesce(c.n, 0) AS BIGINT) AS event_count
+FROM m CROSS JOIN t LEFT JOIN c ON c.month_year = m.month_year AND c.disaster_type = t.disaster_type
+"""
+
+WEEKDAY_DISTRIBUTION_SQL = f"""
+WITH d(day_index, weekday) AS (VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'),
+       (4, 'Thursday'), (5, 'Friday'), (6, 'Saturday'), (7, 'Sunday')),
+     c AS (SELECT weekday, count(*) AS n FROM ({EVENT_FACTS_SQL}) GROUP BY weekday)
+SELECT CAST(d.day_index AS INTEGER) AS day_index, d.weekday, CAST(c.n AS BIGINT) AS event_count
+FROM d LEFT JOIN c ON c.weekday = d.weekday
+"""
+
+COUNTRY_COUNTS_SQL = f"""
+SELECT country, CAST(count(DISTINCT doc_id) AS BIGINT) AS event_count
+FROM ({EVENT_COUNTRIES_SQL}) GROUP BY country
+"""
+
+TOP_COUNTRIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY event_count DESC, country) AS BIGINT) AS rank, country, event_count
+FROM ({COUNTRY_COUNTS_SQL}) ORDER BY event_count DESC, country LIMIT 15
+"""
+
+TOP_COUNTRY_EVENTS_SQL = f"""
+SELECT doc_id, country, disaster_type FROM ({EVENT_COUNTRIES_SQL})
+WHERE country IN (SELECT country FROM ({COUNTRY_COUNTS_SQL}) ORDER BY event_count DESC, country LIMIT 5)
+"""
+
+COUNTRY_TYPE_BREAKDOWN_SQL = f"""
+SELECT country, disaster_type, CAST(count(*) AS BIGINT) AS event_count
+FROM ({TOP_COUNTRY_EVENTS_SQL}) WHERE disaster_type IS NOT NULL GROUP BY country, disaster_type
+"""
+
+COUNTRY_MONTHLY_TRENDS_SQL = f"""
+SELECT c.country, f.month_year, CAST(count(DISTINCT c.doc_id) AS BIGINT) AS event_count
+FROM ({EVENT_COUNTRIES_SQL}) c JOIN ({EVENT_FACTS_SQL}) f ON f.doc_id = c.doc_id
+GROUP BY c.country, f.month_year
+"""
+
+SOURCE_TYPE_MATRIX_SQL = f"""
+SELECT source, disaster_type, CAST(count(*) AS BIGINT) AS event_count
+FROM ({EVENT_FACTS_SQL}) WHERE source IS NOT NULL AND disaster_type IS NOT NULL
+GROUP BY source, disaster_type
+"""
+
+DAILY_EVENT_COUNTS_SQL = f"""
+SELECT day, disaster_type, event_count,
+       CAST(sum(event_count) OVER (PARTITION BY disaster_type ORDER BY day
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_count
+FROM (SELECT CAST(published_ts AS DATE) AS day, disaster_type, CAST(count(*) AS BIGINT) AS event_count
+      FROM ({EVENT_FACTS_SQL}) WHERE disaster_type IS NOT NULL GROUP BY ALL)
+"""
+
+EVENTS_BY_PLACE_SQL = """
+SELECT l.name AS name, CAST(count(DISTINCT doc_id) AS BIGINT) AS event_count,
+       CAST(count(*) AS BIGINT) AS mention_count,
+       avg(l.latitude) AS mean_latitude, avg(l.longitude) AS mean_longitude
+FROM (SELECT doc_id, unnest(locations) AS l FROM disaster_events)
+WHERE l.name IS NOT NULL GROUP BY l.name
+"""
+
+STORED_DUPLICATE_URLS_SQL = """
+SELECT url, CAST(count(*) AS BIGINT) AS copies, min(doc_id) AS first_doc_id, max(doc_id) AS last_doc_id
+FROM disaster_events GROUP BY url HAVING count(*) >= 2
+"""

@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardgeo.functions.display import location_count, location_names, marker_color
-from hazardgeo.functions.text import capitalize, country_of, ticker_label, tooltip
+from hazardgeo.functions.text import (
+    capitalize,
+    capitalize_sql,
+    country_of,
+    country_sql,
+    ticker_label,
+    tooltip,
+)
 from hazardgeo.functions.time import iso_bound
 
 
@@ -261,3 +268,94 @@ def most_named_place(events: DataFrame) -> str | None:
     )
     row = counts.orderBy(F.col("count").desc(), F.col("name").asc()).first()
     return None if row is None else row["name"]
+
+
+# ---- reference SQL (DuckDB) over disaster_events, with the page defaults:
+# reporting instant 2024-03-08T00:00:00Z, type 'All', dates 2024-03-01 to
+# 2024-03-08 compared as strings.
+
+DEFAULT_FILTER_SQL = "publishedAt >= '2024-03-01' AND publishedAt <= '2024-03-08'"
+
+FILTER_EVENTS_SQL = f"""
+SELECT doc_id, disaster_type, publishedAt, url FROM disaster_events WHERE {DEFAULT_FILTER_SQL}
+"""
+
+RECENT_EVENTS_SQL = """
+SELECT doc_id, publishedAt, disaster_type, title FROM disaster_events
+WHERE publishedAt >= '2024-03-01T00:00:00'
+"""
+
+EVENT_TABLE_SQL = f"""
+SELECT doc_id, title, disaster_type,
+       coalesce(array_to_string(list_transform(locations, lambda l: l.name), ', '), '') AS places,
+       publishedAt, source
+FROM disaster_events WHERE {DEFAULT_FILTER_SQL}
+"""
+
+EVENT_DETAILS_SQL = f"""
+SELECT doc_id, title, {capitalize_sql('disaster_type')} AS type_label, publishedAt, source,
+       coalesce(array_to_string(list_transform(locations, lambda l: l.name), ', '), '') AS places,
+       url, nullif(description, '') AS description, nullif(urlToImage, '') AS urlToImage
+FROM disaster_events WHERE doc_id LIKE '%0'
+"""
+
+MAP_MARKERS_SQL = """
+SELECT doc_id, CAST(pos - 1 AS BIGINT) AS position, l.latitude AS latitude, l.longitude AS longitude,
+       CASE disaster_type WHEN 'earthquake' THEN 'red' WHEN 'flood' THEN 'blue'
+            WHEN 'hurricane' THEN 'purple' WHEN 'tsunami' THEN 'darkblue'
+            WHEN 'wildfire' THEN 'orange' WHEN 'tornado' THEN 'darkpurple'
+            WHEN 'cyclone' THEN 'pink' WHEN 'landslide' THEN 'darkred'
+            WHEN 'volcano' THEN 'darkred' WHEN 'drought' THEN 'beige' ELSE 'gray' END AS color,
+       coalesce(l.name, '') || ' - ' || coalesce(disaster_type, '') AS tooltip,
+       title, disaster_type, publishedAt, url
+FROM (SELECT *, unnest(locations) AS l, unnest(generate_series(1, len(locations))) AS pos
+      FROM disaster_events)
+"""
+
+TOTAL_EVENTS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_events FROM disaster_events WHERE {DEFAULT_FILTER_SQL}
+"""
+
+AFFECTED_LOCATIONS_SQL = f"""
+SELECT CAST(coalesce(sum(coalesce(len(locations), 0)), 0) AS BIGINT) AS affected_locations
+FROM disaster_events WHERE {DEFAULT_FILTER_SQL}
+"""
+
+MOST_COMMON_TYPE_SQL = f"""
+WITH c AS (SELECT coalesce(disaster_type, 'unknown') AS t, count(*) AS n, min(doc_id) AS first_doc
+           FROM disaster_events WHERE {DEFAULT_FILTER_SQL} GROUP BY ALL),
+     w AS (SELECT * FROM c ORDER BY n DESC, first_doc LIMIT 1)
+SELECT {capitalize_sql('w.t')} AS type_label, CAST(w.n AS BIGINT) AS event_count
+FROM (SELECT 1) AS one LEFT JOIN w ON true
+"""
+
+MOST_RECENT_TYPE_SQL = f"""
+WITH w AS (SELECT doc_id, coalesce(disaster_type, 'unknown') AS t FROM disaster_events
+           WHERE {DEFAULT_FILTER_SQL} ORDER BY publishedAt DESC NULLS LAST, doc_id LIMIT 1)
+SELECT w.doc_id, {capitalize_sql('w.t')} AS type_label FROM (SELECT 1) AS one LEFT JOIN w ON true
+"""
+
+DASHBOARD_KPIS_SQL = f"""
+SELECT t.total_events, a.affected_locations, c.type_label AS most_common, r.type_label AS most_recent
+FROM ({TOTAL_EVENTS_SQL}) t, ({AFFECTED_LOCATIONS_SQL}) a, ({MOST_COMMON_TYPE_SQL}) c,
+     ({MOST_RECENT_TYPE_SQL}) r
+"""
+
+ACTIVE_TICKER_SQL = """
+WITH r AS (SELECT doc_id, upper(coalesce(disaster_type, 'unknown')) || ': ' || coalesce(title, '') AS label
+           FROM disaster_events WHERE publishedAt >= '2024-03-01T00:00:00' ORDER BY doc_id LIMIT 10)
+SELECT coalesce(string_agg(label, ' | ' ORDER BY doc_id), '') AS ticker,
+       CAST(count(*) AS BIGINT) AS item_count FROM r
+"""
+
+FILTER_EVENTS_BY_LOCATION_SQL = f"""
+WITH names AS (SELECT l.name AS name, count(*) AS n
+               FROM (SELECT unnest(locations) AS l FROM disaster_events)
+               WHERE l.name IS NOT NULL GROUP BY ALL),
+     place AS (SELECT name FROM names ORDER BY n DESC, name LIMIT 1),
+     m AS (SELECT e.doc_id, e.disaster_type, e.publishedAt,
+                  count(*) FILTER (WHERE e.l.name = p.name OR {country_sql('e.l.name')} = p.name) AS matched
+           FROM (SELECT doc_id, disaster_type, publishedAt, unnest(locations) AS l FROM disaster_events) e
+           CROSS JOIN place p GROUP BY ALL)
+SELECT doc_id, disaster_type, publishedAt, CAST(matched AS BIGINT) AS matched FROM m WHERE matched > 0
+"""
