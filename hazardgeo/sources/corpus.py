@@ -13,8 +13,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardgeo.functions.text import lower_tokens
-from hazardgeo.functions.time import as_utc, parse_published, utc_literal
+from hazardgeo.functions.text import lower_tokens, tokens_sql
+from hazardgeo.functions.time import as_utc, parse_published, published_ts_sql, utc_literal
+from hazardgeo.sources.responses import RESPONSE_ELEMENTS_SQL
 from hazardgeo.sources.tables import bounded_rows, broadcast_if_small, keyword_table
 
 # Keyword tables up to this size are inlined into the tagging expression;
@@ -141,3 +142,50 @@ def latest_per_keyword(tagged: DataFrame, limit: int | None = 100) -> DataFrame:
     return ranked.dropDuplicates(["disaster_type", "article_id"]).withColumn(
         "rank", F.col("rank").cast("long")
     )
+
+
+# ---- reference SQL (DuckDB): a search at 2024-03-08T00:00:00Z ---------------
+
+
+def tagged_articles_sql(window: str) -> str:
+    """Distinct articles (any columns kept) passing ``window`` and tagged with
+    every keyword they mention, with pts = the parsed UTC instant."""
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM articles),
+     c AS (SELECT *, {published_ts_sql('publishedAt')} AS pts FROM d),
+     w AS (SELECT * FROM c WHERE {window}),
+     t AS (SELECT *, list_transform(list_concat({tokens_sql('title')}, {tokens_sql('description')},
+                  {tokens_sql('content')}), lambda x: lower(x)) AS toks FROM w)
+SELECT t.* EXCLUDE (toks), h.disaster_type, h.keyword_rank FROM t
+JOIN hazard_terms h ON list_contains(t.toks, lower(h.disaster_type))
+"""
+
+
+def search_window_sql(days_back: int) -> str:
+    return (
+        "language = 'en' AND collected_at <= TIMESTAMPTZ '2024-03-08 00:00:00+00' AND "
+        f"CAST(pts AS DATE) BETWEEN DATE '2024-03-08' - INTERVAL {days_back} DAY AND DATE '2024-03-08'"
+    )
+
+
+SEARCH_ARTICLES_SQL = f"""
+SELECT article_id, disaster_type, keyword_rank, url, publishedAt
+FROM ({tagged_articles_sql(search_window_sql(7))})
+"""
+
+LATEST_PER_KEYWORD_SQL = f"""
+SELECT disaster_type, rank, article_id, publishedAt
+FROM (SELECT disaster_type, article_id, publishedAt,
+             CAST(row_number() OVER (PARTITION BY disaster_type ORDER BY pts DESC, article_id) AS BIGINT) AS rank
+      FROM ({tagged_articles_sql(search_window_sql(7))}))
+WHERE rank <= 100
+"""
+
+UNION_FEEDS_SQL = f"""
+SELECT 'corpus' AS origin, article_id AS item_id, disaster_type, url, publishedAt
+FROM ({tagged_articles_sql(search_window_sql(7))})
+UNION ALL
+SELECT 'response' AS origin, r.response_id * 1000 + r.position AS item_id, r.disaster_type,
+       r.e.url AS url, r.e.publishedAt AS publishedAt
+FROM ({RESPONSE_ELEMENTS_SQL}) r
+"""

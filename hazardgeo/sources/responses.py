@@ -107,3 +107,38 @@ def response_error_report(responses: DataFrame) -> DataFrame:
         F.col("capped").cast("long"),
         F.coalesce("distinct_urls", F.lit(0)).cast("long").alias("distinct_urls"),
     )
+
+
+# ---- reference SQL (DuckDB) over search_responses --------------------------
+
+RESPONSE_ELEMENTS_SQL = """
+SELECT response_id, CAST(pos - 1 AS BIGINT) AS position, requested_at, keyword AS disaster_type, e
+FROM (SELECT response_id, requested_at, keyword, unnest(articles) AS e,
+             unnest(generate_series(1, len(articles))) AS pos
+      FROM search_responses WHERE status = 'ok')
+"""
+
+UNPACK_RESPONSES_SQL = f"""
+SELECT r.response_id, r.position, r.disaster_type, h.keyword_rank, r.e.url AS url, r.e.title AS title,
+       r.e.publishedAt AS publishedAt
+FROM ({RESPONSE_ELEMENTS_SQL}) r LEFT JOIN hazard_terms h ON h.disaster_type = r.disaster_type
+"""
+
+EXPORT_RAW_NEWS_SQL = f"""
+SELECT response_id, position, disaster_type, e.source AS source, e.author AS author, e.title AS title,
+       e.description AS description, e.url AS url, e.urlToImage AS urlToImage,
+       e.publishedAt AS publishedAt, e.content AS content
+FROM ({RESPONSE_ELEMENTS_SQL})
+"""
+
+RESPONSE_ERROR_REPORT_SQL = """
+WITH r AS (SELECT keyword, status = 'ok' AS ok, articles FROM search_responses),
+     u AS (SELECT keyword, count(DISTINCT e.url) AS n
+           FROM (SELECT keyword, unnest(articles) AS e FROM r WHERE ok) GROUP BY keyword)
+SELECT r.keyword, CAST(count(*) AS BIGINT) AS responses,
+       CAST(count(*) FILTER (WHERE NOT coalesce(ok, false)) AS BIGINT) AS failed,
+       CAST(coalesce(sum(CASE WHEN ok THEN coalesce(len(articles), 0) ELSE 0 END), 0) AS BIGINT) AS articles,
+       CAST(count(*) FILTER (WHERE ok AND len(articles) = 100) AS BIGINT) AS capped,
+       CAST(coalesce(any_value(u.n), 0) AS BIGINT) AS distinct_urls
+FROM r LEFT JOIN u ON u.keyword = r.keyword GROUP BY r.keyword
+"""
