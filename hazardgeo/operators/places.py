@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardgeo.functions.text import analysis_text, tokens
+from hazardgeo.functions.text import analysis_text, tokens, tokens_sql
 from hazardgeo.sources.tables import broadcast_if_small
 
 PLACE_LABELS = ("GPE", "LOC")
@@ -206,3 +206,89 @@ def gazetteer_coverage(mentions: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return resolvable.join(counts, "name", "left").select(
         "name", F.coalesce("article_count", F.lit(0)).cast("long").alias("article_count")
     )
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------
+
+
+def place_mentions_sql(docs: str) -> str:
+    """(doc, name) of every GPE or LOC gazetteer name a document names.
+
+    ``docs`` yields (doc, title, description). Every token run is compared with
+    every gazetteer token sequence of the same length, and an occurrence
+    strictly inside a longer occurrence of any label is dropped before labels
+    are filtered.
+    """
+    text = "concat_ws(' ', title, description)"
+    return f"""
+WITH docs AS ({docs}),
+     toks AS (SELECT DISTINCT doc, {tokens_sql(text)} AS t FROM docs),
+     g AS (SELECT name, label, array_to_string(tk, ' ') AS key, len(tk) AS n
+           FROM (SELECT name, label, {tokens_sql('name')} AS tk FROM gazetteer) WHERE len(tk) > 0),
+     lens AS (SELECT DISTINCT n FROM g),
+     starts AS (SELECT doc, t, unnest(generate_series(1, len(t))) AS i FROM toks),
+     grams AS (SELECT doc, i AS start, lens.n AS n, array_to_string(t[i : i + lens.n - 1], ' ') AS key
+               FROM starts CROSS JOIN lens WHERE i + lens.n - 1 <= len(t)),
+     m AS (SELECT DISTINCT grams.doc, grams.start, grams.n, g.name, g.label
+           FROM grams JOIN g ON g.key = grams.key),
+     kept AS (SELECT * FROM m WHERE NOT EXISTS (
+                SELECT 1 FROM m o WHERE o.doc = m.doc AND o.start <= m.start
+                AND o.start + o.n >= m.start + m.n AND o.n > m.n))
+SELECT DISTINCT doc, name FROM kept WHERE label IN ('GPE', 'LOC')
+"""
+
+
+RESOLVED_GAZETTEER_SQL = """
+SELECT name, latitude, longitude, address
+FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY priority DESC, address ASC NULLS FIRST,
+                                   latitude, longitude) AS rn
+      FROM gazetteer WHERE label IN ('GPE', 'LOC') AND latitude IS NOT NULL AND longitude IS NOT NULL)
+WHERE rn = 1
+"""
+
+ARTICLE_DOCS_SQL = "SELECT article_id AS doc, title, description FROM articles"
+
+EXTRACT_LOCATIONS_SQL = f"""
+SELECT doc AS article_id, name FROM ({place_mentions_sql(ARTICLE_DOCS_SQL)})
+"""
+
+DISTINCT_MENTIONS_SQL = f"""
+SELECT article_id, list(name ORDER BY name) AS names, CAST(count(*) AS BIGINT) AS name_count
+FROM ({EXTRACT_LOCATIONS_SQL}) GROUP BY article_id
+"""
+
+GEOCODE_LOCATIONS_SQL = f"""
+SELECT m.article_id, m.name, r.latitude, r.longitude, r.address
+FROM ({EXTRACT_LOCATIONS_SQL}) m JOIN ({RESOLVED_GAZETTEER_SQL}) r ON r.name = m.name
+"""
+
+NEST_LOCATIONS_SQL = f"""
+SELECT article_id,
+       list({{'name': name, 'latitude': latitude, 'longitude': longitude, 'address': address}}
+            ORDER BY name) AS locations,
+       CAST(count(*) AS BIGINT) AS location_count
+FROM ({GEOCODE_LOCATIONS_SQL}) GROUP BY article_id
+"""
+
+KEEP_LOCATED_SQL = f"""
+SELECT a.article_id, n.article_id IS NOT NULL AS located,
+       CAST(coalesce(n.location_count, 0) AS BIGINT) AS location_count
+FROM (SELECT DISTINCT article_id FROM articles) a
+LEFT JOIN ({NEST_LOCATIONS_SQL}) n ON n.article_id = a.article_id
+"""
+
+GAZETTEER_COVERAGE_SQL = f"""
+SELECT r.name, CAST(count(DISTINCT m.article_id) AS BIGINT) AS article_count
+FROM ({RESOLVED_GAZETTEER_SQL}) r LEFT JOIN ({EXTRACT_LOCATIONS_SQL}) m ON m.name = r.name
+GROUP BY r.name
+"""
+
+UNGEOCODED_MENTIONS_SQL = f"""
+WITH labels AS (SELECT name, label FROM (
+        SELECT name, label, row_number() OVER (PARTITION BY name ORDER BY priority DESC, label) AS rn
+        FROM gazetteer) WHERE rn = 1)
+SELECT m.name, any_value(l.label) AS label, CAST(count(DISTINCT m.article_id) AS BIGINT) AS article_count
+FROM ({EXTRACT_LOCATIONS_SQL}) m LEFT JOIN labels l ON l.name = m.name
+WHERE m.name NOT IN (SELECT name FROM ({RESOLVED_GAZETTEER_SQL}))
+GROUP BY m.name
+"""
