@@ -24,13 +24,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hazardgeo.functions.time import parse_published, utc_literal
-from hazardgeo.operators.places import locate
-from hazardgeo.sources.corpus import latest_per_keyword, search_articles, tag_articles
+from hazardgeo.functions.time import parse_published, utc_literal, utc_sql
+from hazardgeo.operators.places import RESOLVED_GAZETTEER_SQL, locate, place_mentions_sql
+from hazardgeo.sources.corpus import (
+    latest_per_keyword,
+    search_articles,
+    search_window_sql,
+    tag_articles,
+    tagged_articles_sql,
+)
 from hazardgeo import schemas
 from hazardgeo.sources.events import EventStore, stamp_events, write_quarantine
 from hazardgeo.sources.json_files import read_json_arrays, write_json_lines
-from hazardgeo.sources.responses import unpack_responses
+from hazardgeo.sources.responses import RESPONSE_ELEMENTS_SQL, unpack_responses
 from hazardgeo.sources.tables import keyword_table
 
 LAST = (1 << 63) - 1
@@ -507,3 +513,148 @@ def process_raw_news_file(
     )
     written = spark.read.schema(processed.schema).json(output_path)
     return RawFileResult(written, skipped, counts)
+
+
+# ---- reference SQL (DuckDB); stored tables: disaster_events -----------------
+
+AS_OF_SQL = "TIMESTAMP '2024-03-08 00:00:00'"
+LAST_SQL = "9223372036854775807"
+
+
+def located_sql(docs: str) -> str:
+    """(doc, locations) for the documents of ``docs`` (doc, title, description)
+    with at least one resolved place, locations sorted by name."""
+    return f"""
+SELECT m.doc, list({{'name': m.name, 'latitude': r.latitude, 'longitude': r.longitude,
+                    'address': r.address}} ORDER BY m.name) AS locations
+FROM ({place_mentions_sql(docs)}) m JOIN ({RESOLVED_GAZETTEER_SQL}) r ON r.name = m.name
+GROUP BY m.doc
+"""
+
+
+def corpus_events_sql(window: str, cap: int | None, order: str, stamp: str) -> str:
+    """Stored events of one corpus run: tagged candidates in ``window``, at most
+    ``cap`` per keyword, located, first per URL by ``order``, new URLs only."""
+    capped = "SELECT * FROM tagged"
+    if cap is not None:
+        capped = f"""SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY disaster_type
+                     ORDER BY pts DESC, article_id) AS rk FROM tagged) WHERE rk <= {cap}"""
+    return f"""
+WITH tagged AS ({tagged_articles_sql(window)}),
+     capped AS ({capped}),
+     loc AS ({located_sql("SELECT article_id AS doc, title, description FROM capped WHERE source IS NOT NULL")}),
+     ok AS (SELECT c.*, l.locations FROM capped c JOIN loc l ON l.doc = c.article_id
+            WHERE c.source IS NOT NULL),
+     win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY {order}) AS r1 FROM ok)
+             WHERE r1 = 1),
+     new AS (SELECT * FROM win w
+             WHERE NOT EXISTS (SELECT 1 FROM disaster_events e WHERE e.url IS NOT DISTINCT FROM w.url))
+SELECT url, article_id, disaster_type, title, description, content, urlToImage, publishedAt,
+       source.name AS source, locations, {stamp} AS added_to_db
+FROM new
+"""
+
+
+SCHEDULED_ORDER_SQL = "keyword_rank, pts DESC NULLS LAST, article_id"
+
+INGEST_CORPUS_BATCH_SQL = corpus_events_sql(search_window_sql(2), 100, SCHEDULED_ORDER_SQL, AS_OF_SQL)
+
+BACKFILL_CORPUS_SQL = corpus_events_sql("language = 'en'", None, SCHEDULED_ORDER_SQL, AS_OF_SQL)
+
+INGEST_METRICS_SQL = f"""
+WITH tagged AS ({tagged_articles_sql(search_window_sql(2))}),
+     capped AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY disaster_type
+                ORDER BY pts DESC, article_id) AS rk FROM tagged) WHERE rk <= 100),
+     loc AS ({located_sql("SELECT article_id AS doc, title, description FROM capped WHERE source IS NOT NULL")}),
+     found AS (SELECT disaster_type, count(*) AS found,
+                      count(*) FILTER (WHERE source IS NOT NULL
+                                       AND article_id IN (SELECT doc FROM loc)) AS located
+               FROM capped GROUP BY disaster_type),
+     added AS (SELECT disaster_type, count(*) AS added FROM ({INGEST_CORPUS_BATCH_SQL}) GROUP BY disaster_type),
+     per AS (SELECT h.disaster_type, CAST(coalesce(f.found, 0) AS BIGINT) AS found,
+                    CAST(coalesce(f.located, 0) AS BIGINT) AS located,
+                    CAST(coalesce(a.added, 0) AS BIGINT) AS added
+             FROM hazard_terms h LEFT JOIN found f ON f.disaster_type = h.disaster_type
+             LEFT JOIN added a ON a.disaster_type = h.disaster_type)
+SELECT * FROM per
+UNION ALL
+SELECT NULL, CAST(sum(found) AS BIGINT), CAST(sum(located) AS BIGINT), CAST(sum(added) AS BIGINT) FROM per
+"""
+
+REPLAY_INGEST_BATCH_SQL = f"""
+SELECT CAST(n AS BIGINT) AS first_added, CAST(0 AS BIGINT) AS second_added,
+       CAST(n + (SELECT count(*) FROM disaster_events) AS BIGINT) AS store_rows
+FROM (SELECT count(*) AS n FROM ({INGEST_CORPUS_BATCH_SQL}))
+"""
+
+APPEND_EVENTS_SQL = f"""
+SELECT 'old' AS origin, url, doc_id AS doc_or_article, disaster_type, added_to_db FROM disaster_events
+UNION ALL
+SELECT 'new', url, CAST(article_id AS VARCHAR), disaster_type, '2024-03-08T00:00:00.000000'
+FROM ({BACKFILL_CORPUS_SQL})
+"""
+
+SCHEDULED_INGEST_SERIES_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS run_day
+              FROM range(DATE '2024-01-02', DATE '2024-07-02', INTERVAL 1 DAY) AS t(d)),
+     base AS ({tagged_articles_sql("language = 'en' AND pts IS NOT NULL")}),
+     cand AS (SELECT b.*, d.run_day FROM base b JOIN days d
+              ON {utc_sql('b.collected_at')} <= CAST(d.run_day AS TIMESTAMP)
+              AND CAST(b.pts AS DATE) BETWEEN d.run_day - INTERVAL 2 DAY AND d.run_day),
+     capped AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_day, disaster_type
+                ORDER BY pts DESC, article_id) AS rk FROM cand) WHERE rk <= 100),
+     loc AS ({located_sql("SELECT DISTINCT article_id AS doc, title, description FROM capped WHERE source IS NOT NULL")}),
+     ok AS (SELECT c.*, l.locations FROM capped c JOIN loc l ON l.doc = c.article_id
+            WHERE c.source IS NOT NULL),
+     win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url
+             ORDER BY run_day, keyword_rank, pts DESC, article_id) AS r1 FROM ok) WHERE r1 = 1)
+SELECT url, article_id, disaster_type, publishedAt, source.name AS source, locations,
+       CAST(run_day AS TIMESTAMP) AS added_to_db
+FROM win w WHERE NOT EXISTS (SELECT 1 FROM disaster_events e WHERE e.url IS NOT DISTINCT FROM w.url)
+"""
+
+RESPONSE_LOCATED_SQL = f"""
+WITH el AS (SELECT r.*, h.keyword_rank FROM ({RESPONSE_ELEMENTS_SQL}) r
+            LEFT JOIN hazard_terms h ON h.disaster_type = r.disaster_type),
+     loc AS ({located_sql("SELECT {'r': response_id, 'p': position} AS doc, e.title AS title, "
+                          "e.description AS description FROM el WHERE e.source IS NOT NULL")})
+SELECT el.*, loc.locations FROM el JOIN loc ON loc.doc = {{'r': el.response_id, 'p': el.position}}
+WHERE el.e.source IS NOT NULL
+"""
+
+PROCESS_ARTICLES_SQL = f"""
+SELECT response_id, position, e.title AS title, e.description AS description, e.content AS content,
+       e.url AS url, e.urlToImage AS urlToImage, e.publishedAt AS publishedAt, e.source.name AS source,
+       disaster_type, locations
+FROM ({RESPONSE_LOCATED_SQL})
+"""
+
+RESPONSE_WINNERS_SQL = f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY e.url ORDER BY requested_at,
+                      coalesce(keyword_rank, {LAST_SQL}), position, response_id) AS r1
+               FROM ({RESPONSE_LOCATED_SQL}))
+WHERE r1 = 1
+"""
+
+DEDUPE_BY_URL_SQL = f"""
+SELECT e.url AS url, response_id, position, disaster_type FROM ({RESPONSE_WINNERS_SQL})
+"""
+
+INGEST_RESPONSES_BATCH_SQL = f"""
+SELECT e.url AS url, response_id, position, disaster_type, e.title AS title, e.description AS description,
+       e.content AS content, e.urlToImage AS urlToImage, e.publishedAt AS publishedAt,
+       e.source.name AS source, locations, {AS_OF_SQL} AS added_to_db
+FROM ({RESPONSE_WINNERS_SQL}) w
+WHERE NOT EXISTS (SELECT 1 FROM disaster_events s WHERE s.url IS NOT DISTINCT FROM w.e.url)
+"""
+
+PROCESS_RAW_NEWS_FILE_SQL = f"""
+WITH el AS (SELECT CAST(row_number() OVER (ORDER BY response_id, position) - 1 AS BIGINT) AS idx, *
+            FROM ({RESPONSE_ELEMENTS_SQL})),
+     loc AS ({located_sql("SELECT idx AS doc, e.title AS title, e.description AS description "
+                          "FROM el WHERE e.source IS NOT NULL")})
+SELECT idx AS position, e.title AS title, e.description AS description, e.content AS content,
+       e.url AS url, e.urlToImage AS urlToImage, e.publishedAt AS publishedAt,
+       e.source.name AS source, disaster_type, locations
+FROM el JOIN loc ON loc.doc = el.idx WHERE el.e.source IS NOT NULL
+"""
