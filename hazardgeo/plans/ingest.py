@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hazardgeo.functions.time import parse_published, utc_literal, utc_sql
-from hazardgeo.operators.places import RESOLVED_GAZETTEER_SQL, locate, place_mentions_sql
+from hazardgeo.operators.places import locate, located_sql
 from hazardgeo.sources.corpus import (
     latest_per_keyword,
     search_articles,
@@ -521,17 +521,6 @@ AS_OF_SQL = "TIMESTAMP '2024-03-08 00:00:00'"
 LAST_SQL = "9223372036854775807"
 
 
-def located_sql(docs: str) -> str:
-    """(doc, locations) for the documents of ``docs`` (doc, title, description)
-    with at least one resolved place, locations sorted by name."""
-    return f"""
-SELECT m.doc, list({{'name': m.name, 'latitude': r.latitude, 'longitude': r.longitude,
-                    'address': r.address}} ORDER BY m.name) AS locations
-FROM ({place_mentions_sql(docs)}) m JOIN ({RESOLVED_GAZETTEER_SQL}) r ON r.name = m.name
-GROUP BY m.doc
-"""
-
-
 def corpus_events_sql(window: str, cap: int | None, order: str, stamp: str) -> str:
     """Stored events of one corpus run: tagged candidates in ``window``, at most
     ``cap`` per keyword, located, first per URL by ``order``, new URLs only."""
@@ -647,14 +636,3 @@ SELECT e.url AS url, response_id, position, disaster_type, e.title AS title, e.d
 FROM ({RESPONSE_WINNERS_SQL}) w
 WHERE NOT EXISTS (SELECT 1 FROM disaster_events s WHERE s.url IS NOT DISTINCT FROM w.e.url)
 """
-
-PROCESS_RAW_NEWS_FILE_SQL = f"""
-WITH el AS (SELECT CAST(row_number() OVER (ORDER BY response_id, position) - 1 AS BIGINT) AS idx, *
-            FROM ({RESPONSE_ELEMENTS_SQL})),
-     loc AS ({located_sql("SELECT idx AS doc, e.title AS title, e.description AS description "
-                          "FROM el WHERE e.source IS NOT NULL")})
-SELECT idx AS position, e.title AS title, e.description AS description, e.content AS content,
-       e.url AS url, e.urlToImage AS urlToImage, e.publishedAt AS publishedAt,
-       e.source.name AS source, disaster_type, locations
-FROM el JOIN loc ON loc.doc = el.idx WHERE el.e.source IS NOT NULL
-"""

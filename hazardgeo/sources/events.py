@@ -154,3 +154,18 @@ def write_quarantine(rejected: DataFrame, path: str, batch_id: int | None = None
     """Write rejected rows (origin, item, reason) to a quarantine table folder."""
     target = path if batch_id is None else f"{path.rstrip('/')}/batch_id={int(batch_id)}"
     rejected.select("origin", "item", "reason").write.mode("overwrite").parquet(target)
+
+
+# ---- reference SQL (DuckDB) over disaster_events ----------------------------
+
+READ_EVENTS_SQL = """
+SELECT doc_id, url, title, publishedAt, source, disaster_type, locations, added_to_db,
+       CAST(coalesce(len(locations), 0) AS BIGINT) AS location_count
+FROM disaster_events
+"""
+
+WRITE_JSON_SQL = """
+SELECT doc_id, title, description, content, url, urlToImage, publishedAt, source, disaster_type,
+       locations, added_to_db
+FROM disaster_events
+"""
