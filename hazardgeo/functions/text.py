@@ -22,8 +22,16 @@ def tokens(text: Column) -> Column:
 
 
 def lower_tokens(text: Column) -> Column:
-    """Tokens lower-cased one by one, so case folding cannot move a boundary."""
-    return F.transform(tokens(text), lambda t: F.lower(t))
+    """Tokens lower-cased one by one, so case folding cannot move a boundary.
+
+    Tokens hold no spaces and lower-casing never makes one, so joining the
+    tokens with a space, lower-casing once and splitting again lower-cases
+    each token on its own without a per-element lambda.
+    """
+    toks = tokens(text)
+    return F.when(F.size(toks) > 0, F.split(F.lower(F.array_join(toks, " ")), " ")).otherwise(
+        F.array().cast("array<string>")
+    )
 
 
 def analysis_text(title: Column, description: Column) -> Column:

@@ -2,22 +2,23 @@
 
 Entity recognition and remote geocoding are restated as joins:
 
-1. The analysed text (title and description) is cut into tokens, and every run
-   of up to K consecutive tokens, K being the longest gazetteer name, becomes a
-   candidate key. Keys are equi-joined to the gazetteer names' own token
-   sequences, so "NATION_1" never matches inside "NATION_12" and no substring
-   (nested-loop) join is needed.
-2. An occurrence lying inside a longer occurrence of any label is dropped,
-   with one ranged window per article: order spans by start ascending and
-   length descending, and a span is covered when an earlier span ends at or
-   after its end. Only then are labels GPE and LOC kept, so an ORG entry such
+1. Text (title and description) and gazetteer names are cut into tokens. Every
+   text token is exploded with its position and equi-joined (broadcast when
+   the gazetteer is proven small) to the table of (token, index in name) of
+   all gazetteer names. A name occurs at start s when all of its n tokens
+   meet at s, so "NATION_1" never matches inside "NATION_12", no n-gram
+   strings are built and no substring (nested-loop) join is needed.
+2. The matched rows - a small share of all tokens - are shuffled once, by
+   document. Counting complete matches, dropping occurrences that lie inside a
+   longer occurrence of any label (one ranged window: order spans by start
+   ascending and length descending; a span is covered when an earlier span
+   ends at or after its end) and the final distinct all reuse that
+   partitioning. Only then are labels GPE and LOC kept, so an ORG entry such
    as "Chile Herald" hides "Chile".
 3. Each name resolves to its best gazetteer row (GPE or LOC with both
    coordinates; highest priority, then smallest address, latitude, longitude).
 
-The gazetteer side is broadcast only when its size is checked to be small;
-a large gazetteer falls back to a shuffle join. Matches are shuffled by article
-key; the articles themselves are never exploded with their other columns.
+The articles themselves are never exploded with their other columns.
 """
 
 from __future__ import annotations
@@ -31,41 +32,26 @@ from hazardgeo.sources.tables import broadcast_if_small
 PLACE_LABELS = ("GPE", "LOC")
 
 
-def gazetteer_keys(gazetteer: DataFrame) -> DataFrame:
-    """Gazetteer rows with the space-joined token key of their name."""
-    toks = tokens(F.col("name"))
-    return (
-        gazetteer.select("name", "label", F.array_join(toks, " ").alias("key"),
-                         F.size(toks).alias("n_tokens"))
-        .where(F.col("n_tokens") > 0)
+def gazetteer_tokens(gazetteer: DataFrame) -> DataFrame:
+    """One row per distinct (name, label) and token of the name: token, its
+    index j from 0 and the name's token count n."""
+    named = gazetteer.select("name", "label").dropDuplicates().select(
+        "name", "label", tokens(F.col("name")).alias("toks")
+    )
+    return named.where(F.size("toks") > 0).select(
+        "name",
+        "label",
+        F.size("toks").alias("n"),
+        F.posexplode("toks").alias("j", "token"),
     )
 
 
 def longest_name(gazetteer: DataFrame) -> int:
     """Largest number of tokens in a gazetteer name (a one-row aggregate)."""
-    row = gazetteer_keys(gazetteer).agg(F.max("n_tokens").alias("k")).first()
+    row = gazetteer.select(F.max(F.size(tokens(F.col("name")))).alias("k")).first()
     return int(row["k"] or 0)
 
 
-def text_grams(text_tokens: Column, k: int) -> Column:
-    """(start, n, key) for every run of 1..k consecutive tokens of a text."""
-    size = F.size(text_tokens)
-    grams = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), size - 1),
-            lambda i: F.transform(
-                F.sequence(F.lit(1), F.least(F.lit(k), size - i)),
-                lambda n: F.struct(
-                    i.alias("start"),
-                    n.alias("n"),
-                    F.array_join(F.slice(text_tokens, i + 1, n), " ").alias("key"),
-                ),
-            ),
-        )
-    )
-    return F.when(size > 0, grams)
-
-
 def extract_locations(
     docs: DataFrame,
     gazetteer: DataFrame,
@@ -84,9 +70,20 @@ def extract_locations(
     if k == 0:
         return docs.select(*keys, F.lit(None).cast("string").alias("name")).where("false")
     text_tokens = tokens(analysis_text(F.col(title), F.col(description)))
-    grams = docs.select(*keys, F.inline(text_grams(text_tokens, k)))
-    names = broadcast_if_small(gazetteer_keys(gazetteer).select("key", "name", "label"))
-    matches = grams.join(names, "key").select(*keys, "start", "n", "name", "label")
+    words = docs.select(*keys, F.posexplode(text_tokens).alias("pos", "token"))
+    name_tokens = broadcast_if_small(gazetteer_tokens(gazetteer))
+    hits = (
+        words.join(name_tokens, "token")
+        .select(*keys, (F.col("pos") - F.col("j")).alias("start"), "n", "j", "name", "label")
+        .where(F.col("start") >= 0)
+        .repartition(*keys)
+    )
+    # A name occurs at ``start`` when every one of its n token indexes met there.
+    matches = (
+        hits.groupBy(*keys, "start", "name", "label")
+        .agg(F.first("n").alias("n"), F.size(F.collect_set("j")).alias("met"))
+        .where(F.col("met") == F.col("n"))
+    )
     # Strictly increasing in (start asc, n desc); equal spans share a value, so
     # the frame "all smaller values" holds only other, earlier spans.
     order_value = F.col("start").cast("long") * (k + 1) + (k - F.col("n"))

@@ -24,13 +24,25 @@ INLINE_KEYWORDS = 1_000
 
 
 def article_tokens(df: DataFrame) -> Column:
-    """Distinct lower-cased tokens of title, description and content."""
-    return F.array_distinct(
-        F.concat(
-            lower_tokens(F.col("title")),
-            lower_tokens(F.col("description")),
-            lower_tokens(F.col("content")),
-        )
+    """Lower-cased tokens of title, description and content (repeats kept)."""
+    return F.concat(
+        lower_tokens(F.col("title")),
+        lower_tokens(F.col("description")),
+        lower_tokens(F.col("content")),
+    )
+
+
+def inline_keywords(hazard_terms: DataFrame) -> list | None:
+    """The keyword rows sorted by rank when the list is small enough to inline."""
+    rows = bounded_rows(keyword_table(hazard_terms), INLINE_KEYWORDS)
+    return None if rows is None else sorted(rows, key=lambda r: r["keyword_rank"])
+
+
+def found_keywords(toks: Column, rows: list) -> Column:
+    """The distinct lower-cased keywords of ``rows`` among ``toks`` (a
+    hash-based array intersection)."""
+    return F.array_intersect(
+        F.array(*[F.lit(w) for w in sorted({r["disaster_type"].lower() for r in rows})]), toks
     )
 
 
@@ -38,38 +50,25 @@ def tag_articles(articles: DataFrame, hazard_terms: DataFrame) -> DataFrame:
     """One row per article and keyword it mentions, with keyword_rank and type.
 
     Articles that mention no keyword give no row; an article mentioning two
-    keywords gives two rows.
+    keywords gives two rows. A bounded keyword list is inlined: each article
+    keeps the lower-cased keywords its token set holds (a hash-based array
+    intersection), and only those are exploded and joined to the broadcast
+    keyword table. A larger list is joined against the exploded tokens.
     """
     keywords = keyword_table(hazard_terms)
+    lookup = keywords.select(
+        "keyword_rank", "disaster_type", F.lower("disaster_type").alias("_token")
+    )
     rows = bounded_rows(keywords, INLINE_KEYWORDS)
+    toks = article_tokens(articles)
     if rows is not None:
-        choices = F.array(
-            *[
-                F.struct(
-                    F.lit(r["keyword_rank"]).cast("long").alias("keyword_rank"),
-                    F.lit(r["disaster_type"]).alias("disaster_type"),
-                )
-                for r in sorted(rows, key=lambda r: r["keyword_rank"])
-            ]
-        ) if rows else F.array().cast("array<struct<keyword_rank:bigint,disaster_type:string>>")
-        toks = article_tokens(articles)
-        tagged = articles.withColumn(
-            "_tags",
-            F.filter(choices, lambda k: F.array_contains(toks, F.lower(k["disaster_type"]))),
-        )
-        return (
-            tagged.where(F.size("_tags") > 0)
-            .select("*", F.inline("_tags"))
-            .drop("_tags")
-        )
-    # A large keyword list: explode each article's distinct tokens and join.
-    lookup = broadcast_if_small(
-        keywords.select(
-            "keyword_rank", "disaster_type", F.lower("disaster_type").alias("_token")
-        )
-    )
-    exploded = articles.withColumn("_token", F.explode(article_tokens(articles)))
-    return exploded.join(lookup, "_token").drop("_token")
+        if not rows:
+            return articles.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
+                                          (("keyword_rank", "bigint"), ("disaster_type", "string"))]).where("false")
+        exploded = articles.withColumn("_token", F.explode(found_keywords(toks, rows)))
+        return exploded.join(F.broadcast(lookup), "_token").drop("_token")
+    exploded = articles.withColumn("_token", F.explode(F.array_distinct(toks)))
+    return exploded.join(broadcast_if_small(lookup), "_token").drop("_token")
 
 
 def window_prefilter(published: Column, first_day: datetime, last_day: datetime) -> Column:
