@@ -14,17 +14,20 @@ def spark():
         shuffle_partitions=8,
         extra={"spark.driver.memory": "4g"},
     )
+    session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hazardgeo-tests-"))
+        configured = session.conf.get("spark.checkpoint.dir", None)
+        session.sparkContext.setCheckpointDir(
+            configured or tempfile.mkdtemp(prefix="hazardgeo-tests-")
+        )
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
-    root = os.environ["TEST_DATA_DIR"]
-    return root
+def data_root():
+    """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture()
