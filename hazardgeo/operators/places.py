@@ -52,23 +52,22 @@ def longest_name(gazetteer: DataFrame) -> int:
     return int(row["k"] or 0)
 
 
-def extract_locations(
+def place_spans(
     docs: DataFrame,
     gazetteer: DataFrame,
     keys: list[str] | tuple[str, ...] = ("article_id",),
     title: str = "title",
     description: str = "description",
 ) -> DataFrame:
-    """Distinct (keys..., name) for every GPE or LOC place the text names.
-
-    Text is title and description joined by a space, null parts skipped;
-    matching is case-sensitive with no Unicode normalisation. Names are spelled
-    as in the gazetteer. Exact duplicate documents give the same rows once.
-    """
+    """(keys..., start, n, name) of every GPE or LOC occurrence that no longer
+    occurrence of any label contains; start is the token index from 0 and n
+    the token count. Duplicate documents give duplicate rows."""
     keys = list(keys)
     k = longest_name(gazetteer)
     if k == 0:
-        return docs.select(*keys, F.lit(None).cast("string").alias("name")).where("false")
+        return docs.select(
+            *keys, F.lit(0).alias("start"), F.lit(0).alias("n"), F.lit(None).cast("string").alias("name")
+        ).where("false")
     text_tokens = tokens(analysis_text(F.col(title), F.col(description)))
     words = docs.select(*keys, F.posexplode(text_tokens).alias("pos", "token"))
     name_tokens = broadcast_if_small(gazetteer_tokens(gazetteer))
@@ -99,11 +98,25 @@ def extract_locations(
         F.col("_covered_until").isNull()
         | (F.col("_covered_until") < F.col("start") + F.col("n"))
     )
-    return (
-        outermost.where(F.col("label").isin(*PLACE_LABELS))
-        .select(*keys, "name")
-        .dropDuplicates()
-    )
+    return outermost.where(F.col("label").isin(*PLACE_LABELS)).select(*keys, "start", "n", "name")
+
+
+def extract_locations(
+    docs: DataFrame,
+    gazetteer: DataFrame,
+    keys: list[str] | tuple[str, ...] = ("article_id",),
+    title: str = "title",
+    description: str = "description",
+) -> DataFrame:
+    """Distinct (keys..., name) for every GPE or LOC place the text names.
+
+    Text is title and description joined by a space, null parts skipped;
+    matching is case-sensitive with no Unicode normalisation. Names are spelled
+    as in the gazetteer. Exact duplicate documents give the same rows once.
+    """
+    keys = list(keys)
+    spans = place_spans(docs, gazetteer, keys, title, description)
+    return spans.select(*keys, "name").dropDuplicates()
 
 
 def resolved_gazetteer(gazetteer: DataFrame) -> DataFrame:

@@ -235,6 +235,15 @@ def run_keep_located(spark: SparkSession, folder: str) -> DataFrame:
     return P.keep_located(_t(spark, folder, "articles"), _nested(spark, folder))
 
 
+def run_place_entity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Places recognised by the statistical model trained on the corpus, one
+    row per recognised span of every article."""
+    from hazardgeo.operators import place_model
+
+    fitted = place_model.train_place_model(_t(spark, folder, "articles"), _t(spark, folder, "gazetteer"))
+    return place_model.recognised_places(fitted)
+
+
 def run_ungeocoded_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return P.ungeocoded_mentions(_mentions(spark, folder), _t(spark, folder, "gazetteer"))
 
