@@ -8,13 +8,15 @@ Entity recognition and remote geocoding are restated as joins:
    all gazetteer names. A name occurs at start s when all of its n tokens
    meet at s, so "NATION_1" never matches inside "NATION_12", no n-gram
    strings are built and no substring (nested-loop) join is needed.
-2. The matched rows - a small share of all tokens - are shuffled once, by
-   document. Counting complete matches, dropping occurrences that lie inside a
-   longer occurrence of any label (one ranged window: order spans by start
-   ascending and length descending; a span is covered when an earlier span
-   ends at or after its end) and the final distinct all reuse that
-   partitioning. Only then are labels GPE and LOC kept, so an ORG entry such
-   as "Chile Herald" hides "Chile".
+2. The matched rows - a small share of all tokens - are counted per
+   (document, start, name) with map-side partial aggregation, so many copies
+   of one document cost one row per task. The complete matches are shuffled
+   by document once more; dropping occurrences that lie inside a longer
+   occurrence of any label (one ranged window: order spans by start ascending
+   and length descending; a span is covered when an earlier span ends at or
+   after its end) and the final distinct reuse that partitioning. Only then
+   are labels GPE and LOC kept, so an ORG entry such as "Chile Herald" hides
+   "Chile".
 3. Each name resolves to its best gazetteer row (GPE or LOC with both
    coordinates; highest priority, then smallest address, latitude, longitude).
 
@@ -75,13 +77,21 @@ def place_spans(
         words.join(name_tokens, "token")
         .select(*keys, (F.col("pos") - F.col("j")).alias("start"), "n", "j", "name", "label")
         .where(F.col("start") >= 0)
-        .repartition(*keys)
     )
     # A name occurs at ``start`` when every one of its n token indexes met there.
+    # The aggregation combines map-side, so copies of one document shrink to
+    # one row per task before they are shuffled.
+    if k < 63:
+        # Token indexes as bits of one long: a plain (code-generated) hash aggregate.
+        met = F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), j)"))
+        full = F.expr("shiftleft(CAST(1 AS BIGINT), n)") - 1
+    else:
+        met = F.size(F.collect_set("j"))
+        full = F.col("n")
     matches = (
         hits.groupBy(*keys, "start", "name", "label")
-        .agg(F.first("n").alias("n"), F.size(F.collect_set("j")).alias("met"))
-        .where(F.col("met") == F.col("n"))
+        .agg(F.max("n").alias("n"), met.alias("met"))
+        .where(F.col("met") == full)
     )
     # Strictly increasing in (start asc, n desc); equal spans share a value, so
     # the frame "all smaller values" holds only other, earlier spans.

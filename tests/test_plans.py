@@ -38,12 +38,17 @@ def test_no_python_or_cartesian_work(spark, data_root):
         assert not any(word in plan for word in FORBIDDEN), job.__name__
 
 
-def test_place_matching_shuffles_articles_once(spark, data_root):
+def test_place_matching_shuffles_only_matches(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     plan = plan_text(P.extract_locations(read_table(spark, folder, "articles"),
                                          read_table(spark, folder, "gazetteer")))
-    assert plan.count("hashpartitioning(article_id") == 1
     assert "BroadcastHashJoin" in plan
+    # Matched tokens are combined per (article, start, name) before the first
+    # shuffle; the complete matches are shuffled by article once more.
+    exchanges = [line for line in plan.splitlines() if "Arguments: hashpartitioning(" in line]
+    by_article = [line for line in exchanges if "hashpartitioning(article_id" in line]
+    assert len(by_article) == 2
+    assert any("start" in line and "name" in line for line in by_article)
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_root):
