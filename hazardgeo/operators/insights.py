@@ -8,12 +8,14 @@ reports should persist the facts first (see ``plans.reports``).
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgeo.functions.display import location_count
 from hazardgeo.functions.text import country_of, country_sql
-from hazardgeo.functions.time import date_parts, parse_published, published_ts_sql
+from hazardgeo.functions.time import as_utc, date_parts, parse_published, published_ts_sql, utc_literal
 from hazardgeo.sources.tables import bounded_rows
 
 # The seven weekdays, Monday first, as (day_index, weekday).
@@ -72,7 +74,8 @@ def event_facts(events: DataFrame) -> DataFrame:
 
 
 def event_countries(facts: DataFrame) -> DataFrame:
-    """One row per event and distinct country, with the event's type and month.
+    """One row per event and distinct country, with the event's type, month and
+    publication instant.
 
     Countries are distinct per event and doc_id is the store's key, so counting
     rows of this table counts distinct events.
@@ -82,6 +85,7 @@ def event_countries(facts: DataFrame) -> DataFrame:
         F.explode("countries").alias("country"),
         "disaster_type",
         "month_year",
+        "published_ts",
     )
 
 
@@ -268,6 +272,73 @@ def approx_distinct_places(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def event_heatmap_cells(events: DataFrame, cell_degrees: float = 1.0) -> DataFrame:
+    """Events per map grid cell and type, for a heat layer.
+
+    A location falls in the cell whose south-west corner is its latitude and
+    longitude rounded down to a multiple of ``cell_degrees``; locations without
+    both coordinates are left out. event_count counts an event once per cell
+    however many of its locations fall there; mention_count counts locations.
+    Both steps aggregate map-side, so a cell holding a large share of all
+    locations is reduced before the shuffle.
+    """
+    size = float(cell_degrees)
+    points = events.select(
+        "doc_id", "disaster_type", F.explode("locations").alias("loc")
+    ).where(F.col("loc.latitude").isNotNull() & F.col("loc.longitude").isNotNull())
+    cells = points.select(
+        "doc_id",
+        "disaster_type",
+        (F.floor(F.col("loc.latitude") / size) * size).alias("cell_lat"),
+        (F.floor(F.col("loc.longitude") / size) * size).alias("cell_lon"),
+    )
+    per_event = cells.groupBy("cell_lat", "cell_lon", "disaster_type", "doc_id").agg(
+        F.count(F.lit(1)).alias("mentions")
+    )
+    return per_event.groupBy("cell_lat", "cell_lon", "disaster_type").agg(
+        F.count(F.lit(1)).cast("long").alias("event_count"),
+        F.sum("mentions").cast("long").alias("mention_count"),
+    )
+
+
+def emerging_hotspots(
+    countries: DataFrame,
+    as_of,
+    recent_days: int = 7,
+    baseline_weeks: int = 4,
+    min_events: int = 3,
+    factor: float = 2.0,
+) -> DataFrame:
+    """Countries whose events of the last ``recent_days`` outrun their rate of
+    the ``baseline_weeks`` weeks before.
+
+    ``countries`` holds event_countries rows with published_ts. recent_count
+    counts events published in [as_of - recent_days, as_of); baseline_count
+    those in the ``baseline_weeks`` * 7 days before that. baseline_rate is the
+    baseline per ``recent_days``. emerging is true when recent_count is at
+    least ``min_events`` and at least ``factor`` times the baseline rate. One
+    row per country with a recent event.
+    """
+    end = as_utc(as_of)
+    recent_start = end - timedelta(days=recent_days)
+    base_start = recent_start - timedelta(days=7 * baseline_weeks)
+    ts = F.col("published_ts")
+    is_recent = (ts >= utc_literal(recent_start)) & (ts < utc_literal(end))
+    is_base = (ts >= utc_literal(base_start)) & (ts < utc_literal(recent_start))
+    counts = countries.where(ts >= utc_literal(base_start)).groupBy("country").agg(
+        F.count_if(is_recent).cast("long").alias("recent_count"),
+        F.count_if(is_base).cast("long").alias("baseline_count"),
+    )
+    rate = F.col("baseline_count") * F.lit(recent_days / (7.0 * baseline_weeks))
+    return counts.where(F.col("recent_count") > 0).select(
+        "country",
+        "recent_count",
+        "baseline_count",
+        rate.alias("baseline_rate"),
+        ((F.col("recent_count") >= min_events) & (F.col("recent_count") >= rate * factor)).alias("emerging"),
+    )
+
+
 # ---- reference SQL (DuckDB), each over the table disaster_events -----------
 
 EVENT_FACTS_SQL = f"""
@@ -368,3 +439,28 @@ STORED_DUPLICATE_URLS_SQL = """
 SELECT url, CAST(count(*) AS BIGINT) AS copies, min(doc_id) AS first_doc_id, max(doc_id) AS last_doc_id
 FROM disaster_events GROUP BY url HAVING count(*) >= 2
 """
+
+EVENT_HEATMAP_CELLS_SQL = """
+SELECT cell_lat, cell_lon, disaster_type, CAST(count(*) AS BIGINT) AS event_count,
+       CAST(sum(m) AS BIGINT) AS mention_count
+FROM (SELECT floor(l.latitude / 1.0) * 1.0 AS cell_lat, floor(l.longitude / 1.0) * 1.0 AS cell_lon,
+             disaster_type, doc_id, count(*) AS m
+      FROM (SELECT doc_id, disaster_type, unnest(locations) AS l FROM disaster_events)
+      WHERE l.latitude IS NOT NULL AND l.longitude IS NOT NULL
+      GROUP BY ALL)
+GROUP BY cell_lat, cell_lon, disaster_type
+"""
+
+EMERGING_HOTSPOTS_SQL = f"""
+WITH c AS (SELECT e.country, f.published_ts AS ts
+           FROM ({EVENT_COUNTRIES_SQL}) e JOIN ({EVENT_FACTS_SQL}) f ON f.doc_id = e.doc_id),
+     n AS (SELECT country,
+                  CAST(count(*) FILTER (WHERE ts >= TIMESTAMP '2024-03-01' AND ts < TIMESTAMP '2024-03-08')
+                       AS BIGINT) AS recent_count,
+                  CAST(count(*) FILTER (WHERE ts >= TIMESTAMP '2024-02-02' AND ts < TIMESTAMP '2024-03-01')
+                       AS BIGINT) AS baseline_count
+           FROM c GROUP BY country)
+SELECT country, recent_count, baseline_count, CAST(baseline_count AS DOUBLE) * 0.25 AS baseline_rate,
+       recent_count >= 3 AND recent_count >= CAST(baseline_count AS DOUBLE) * 0.25 * 2.0 AS emerging
+FROM n WHERE recent_count > 0
+"""

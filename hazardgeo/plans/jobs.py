@@ -113,6 +113,14 @@ def run_events_by_place(spark: SparkSession, folder: str) -> DataFrame:
     return I.events_by_place(_events(spark, folder))
 
 
+def run_event_heatmap_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return I.event_heatmap_cells(_events(spark, folder))
+
+
+def run_emerging_hotspots(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return I.emerging_hotspots(_countries(spark, folder), as_of)
+
+
 def run_stored_duplicate_urls(spark: SparkSession, folder: str) -> DataFrame:
     return I.stored_duplicate_urls(_events(spark, folder))
 
