@@ -339,7 +339,7 @@ def emerging_hotspots(
     )
 
 
-# ---- reference SQL (DuckDB), each over the table disaster_events -----------
+# ---- the same results in SQL (DuckDB), each over the table disaster_events -----------
 
 EVENT_FACTS_SQL = f"""
 SELECT doc_id, disaster_type, source, published_ts,

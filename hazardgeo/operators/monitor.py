@@ -270,7 +270,7 @@ def most_named_place(events: DataFrame) -> str | None:
     return None if row is None else row["name"]
 
 
-# ---- reference SQL (DuckDB) over disaster_events, with the page defaults:
+# ---- the same results in SQL (DuckDB) over disaster_events, with the page defaults:
 # reporting instant 2024-03-08T00:00:00Z, type 'All', dates 2024-03-01 to
 # 2024-03-08 compared as strings.
 

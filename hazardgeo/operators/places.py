@@ -228,7 +228,7 @@ def gazetteer_coverage(mentions: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB) --------------------------------------------------
+# ---- the same results in SQL (DuckDB) --------------------------------------------------
 
 
 def place_mentions_sql(docs: str) -> str:

@@ -515,7 +515,7 @@ def process_raw_news_file(
     return RawFileResult(written, skipped, counts)
 
 
-# ---- reference SQL (DuckDB); stored tables: disaster_events -----------------
+# ---- the same results in SQL (DuckDB); stored tables: disaster_events -----------------
 
 AS_OF_SQL = "TIMESTAMP '2024-03-08 00:00:00'"
 LAST_SQL = "9223372036854775807"

@@ -143,7 +143,7 @@ def latest_per_keyword(tagged: DataFrame, limit: int | None = 100) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB): a search at 2024-03-08T00:00:00Z ---------------
+# ---- the same results in SQL (DuckDB): a search at 2024-03-08T00:00:00Z ---------------
 
 
 def tagged_articles_sql(window: str) -> str:

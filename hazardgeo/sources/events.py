@@ -156,7 +156,7 @@ def write_quarantine(rejected: DataFrame, path: str, batch_id: int | None = None
     rejected.select("origin", "item", "reason").write.mode("overwrite").parquet(target)
 
 
-# ---- reference SQL (DuckDB) over disaster_events ----------------------------
+# ---- the same results in SQL (DuckDB) over disaster_events ----------------------------
 
 READ_EVENTS_SQL = """
 SELECT doc_id, url, title, publishedAt, source, disaster_type, locations, added_to_db,

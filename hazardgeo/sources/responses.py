@@ -109,7 +109,7 @@ def response_error_report(responses: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB) over search_responses --------------------------
+# ---- the same results in SQL (DuckDB) over search_responses --------------------------
 
 RESPONSE_ELEMENTS_SQL = """
 SELECT response_id, CAST(pos - 1 AS BIGINT) AS position, requested_at, keyword AS disaster_type, e

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same tables.
+"""Compare a Spark result with SQL of the same result run by DuckDB over the same tables.
 
 Rows are compared as multisets. Nested rows and arrays become tuples; doubles
 match within a relative 1e-9, since summation order differs between engines.
