@@ -27,7 +27,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``name`` from a folder of Parquet tables, with its declared schema."""
+    """Read ``name`` from a folder of Parquet tables, with its declared schema.
+
+    Every date rule of the jobs is in UTC (publication dates, weekdays,
+    look-back windows, bare dates at midnight), so reading pins the session
+    time zone to UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
