@@ -76,7 +76,7 @@ def insight_reports(events: DataFrame, top_sources_k: int = 10, top_countries_k:
     """Derive the facts once (checkpointed) and build all six reports from two
     aggregation scans."""
     facts = I.event_facts(events).select(
-        "doc_id", "disaster_type", "source", "month_year", "weekday", "countries"
+        "doc_id", "disaster_type", "source", "published_ts", "month_year", "weekday", "countries"
     ).checkpoint()
 
     # One scan: counts per type, per source, per (month, type) and per weekday.
