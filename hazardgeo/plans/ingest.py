@@ -206,7 +206,9 @@ def ingest_corpus_batch(
         articles, hazard_terms, as_of, days_back, collected_bound=collected_bound
     )
     kept = latest_per_keyword(tagged, per_keyword) if per_keyword is not None else tagged
-    working = with_places(kept, gazetteer).checkpoint()
+    # Cut once: places are matched on these rows and joined back to them, and a
+    # checkpoint keeps their partitioning by article, so neither side shuffles.
+    working = with_places(kept.checkpoint(), gazetteer).checkpoint()
     order = [F.col("keyword_rank"), newest_first(F.col("published_ts")), F.col("article_id")]
     winners = first_per_url(working.where("located"), order)
     new = exclude_stored(winners, store.urls(exclude_batch=batch_id))

@@ -97,8 +97,13 @@ def search_articles(
     the given language, and its publication instant falls on a UTC date from
     date(as_of) minus ``days_back`` to date(as_of), both included.
     ``days_back=None`` drops the date window. Rows keep every corpus column and
-    gain published_ts, keyword_rank and disaster_type. Exact copies of an
-    article are not removed here.
+    gain published_ts, keyword_rank and disaster_type.
+
+    Exact copies share an article_id and are dropped first, after the scan
+    filters. That aggregation combines copies map-side, so an article copied
+    into a third of all rows costs one row per task, and it leaves the rows
+    hash-partitioned by article_id: place matching, nesting and the join of
+    places back to articles then need no further shuffle.
     """
     df = articles
     if language is not None:
@@ -113,7 +118,7 @@ def search_articles(
         df = df.where(window_prefilter(F.col("publishedAt"), first, last)).where(
             day.between(F.lit(first.date()), F.lit(last.date()))
         )
-    return tag_articles(df, hazard_terms)
+    return tag_articles(df.dropDuplicates(["article_id"]), hazard_terms)
 
 
 def distinct_tagged(tagged: DataFrame) -> DataFrame:

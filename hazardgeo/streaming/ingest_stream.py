@@ -73,7 +73,7 @@ class StreamIngest:
         """The work of one micro-batch; safe to run again for the same epoch."""
         batch_id = self.batch_base + int(epoch_id)
         tagged = search_articles(batch, self.hazard_terms, None, None, collected_bound=False)
-        working = with_places(tagged, self.gazetteer).checkpoint()
+        working = with_places(tagged.checkpoint(), self.gazetteer).checkpoint()
         order = [F.col("collected_at"), F.col("keyword_rank"), F.col("article_id")]
         winners = first_per_url(working.where("located"), order)
         new = exclude_stored(winners, self.store.urls(exclude_batch=batch_id))
