@@ -356,8 +356,10 @@ def scheduled_ingest_series(
     """
     if first_batch_id is None:
         first_batch_id = store.next_batch_id()
-    english = articles.where(F.col("language") == F.lit("en")).withColumn(
-        "published_ts", parse_published(F.col("publishedAt"))
+    english = (
+        articles.where(F.col("language") == F.lit("en"))
+        .dropDuplicates(["article_id"])
+        .withColumn("published_ts", parse_published(F.col("publishedAt")))
     )
     pub_day = F.to_date(F.col("published_ts"))
     landed_day = F.to_date(F.col("collected_at"))
@@ -384,7 +386,7 @@ def scheduled_ingest_series(
         .drop("_rank")
         .dropDuplicates(["run_day", "disaster_type", "article_id"])
     )
-    working = with_places(kept, gazetteer).withColumn(
+    working = with_places(kept.checkpoint(), gazetteer).withColumn(
         "batch_id",
         (F.lit(first_batch_id) + F.datediff(F.col("run_day"), F.lit(first_day))).cast("long"),
     ).checkpoint()

@@ -120,10 +120,12 @@ class EventStore:
         """Write several batches at once; ``events`` carries batch_id.
 
         Each batch lands in its own folder; other batches are left untouched
-        (dynamic partition overwrite).
+        (dynamic partition overwrite). Rows are clustered by batch first, so
+        each folder gets files from one task instead of one per task.
         """
         (
             events.select(*STORE_COLUMNS)
+            .repartition("batch_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
