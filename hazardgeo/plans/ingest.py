@@ -436,11 +436,6 @@ def scheduled_ingest_series(
     return events, metrics
 
 
-def series_days(first_day: date, last_day: date) -> list[date]:
-    """Every day from ``first_day`` to ``last_day`` inclusive."""
-    return [first_day + timedelta(days=i) for i in range((last_day - first_day).days + 1)]
-
-
 def replay_ingest_batch(
     articles: DataFrame,
     hazard_terms: DataFrame,

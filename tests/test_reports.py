@@ -44,3 +44,15 @@ def test_home_dashboard_summary_matches_its_parts(spark, data_root):
     assert got["marker_count"] == got["affected_locations"]
     ticker = jobs.run_active_ticker(spark, folder).collect()[0]
     assert (got["ticker"], got["ticker_items"]) == tuple(ticker)
+
+
+def test_type_month_and_weekday_totals_agree(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    facts = jobs.run_event_facts(spark, folder)
+    typed = facts.where(facts.disaster_type.isNotNull()).count()
+    assert sum(r["event_count"] for r in jobs.run_type_distribution(spark, folder).collect()) == typed
+    assert sum(r["event_count"] for r in jobs.run_monthly_trends(spark, folder).collect()) == typed
+    weekdays = jobs.run_weekday_distribution(spark, folder).collect()
+    assert sum(r["event_count"] or 0 for r in weekdays) == facts.count()
+    assert [r["weekday"] for r in weekdays] == ["Monday", "Tuesday", "Wednesday", "Thursday",
+                                                 "Friday", "Saturday", "Sunday"]
