@@ -37,7 +37,7 @@ from hazardgeo import schemas
 from hazardgeo.sources.events import EventStore, stamp_events, write_quarantine
 from hazardgeo.sources.json_files import read_json_arrays, write_json_lines
 from hazardgeo.sources.responses import RESPONSE_ELEMENTS_SQL, unpack_responses
-from hazardgeo.sources.tables import keyword_table
+from hazardgeo.sources.tables import is_small, keyword_table
 
 LAST = (1 << 63) - 1
 
@@ -116,8 +116,22 @@ def first_per_url(rows: DataFrame, order: list[Column]) -> DataFrame:
 
 
 def exclude_stored(rows: DataFrame, stored_urls: DataFrame) -> DataFrame:
-    """Rows whose URL is not stored yet; null equals a stored null URL."""
+    """Rows whose URL is not stored yet; null equals a stored null URL.
+
+    When the rows carry a proven-small set of URLs, that set is broadcast and
+    the store's URLs are first cut down to the ones it holds, so the store is
+    only scanned and probed, never shuffled; the final anti-join then runs
+    against that short list. Otherwise the store's URLs are shuffled once.
+    """
     stored = stored_urls.select(F.col("url").alias("_stored_url"))
+    candidates = rows.select(F.col("url").alias("_candidate_url")).distinct()
+    if is_small(candidates):
+        hits = stored.join(
+            F.broadcast(candidates),
+            stored["_stored_url"].eqNullSafe(candidates["_candidate_url"]),
+            "left_semi",
+        ).distinct()
+        return rows.join(F.broadcast(hits), rows["url"].eqNullSafe(hits["_stored_url"]), "left_anti")
     return rows.join(stored, rows["url"].eqNullSafe(stored["_stored_url"]), "left_anti")
 
 

@@ -81,8 +81,9 @@ class EventStore:
         return out
 
     def urls(self, exclude_batch: int | None = None) -> DataFrame:
-        """Distinct stored URLs, null included (partial aggregation first)."""
-        return self.read(exclude_batch).select("url").distinct()
+        """Stored URLs, null included; a URL stored twice appears twice. Left
+        unaggregated so a check against a few URLs only scans the column."""
+        return self.read(exclude_batch).select("url")
 
     def batch(self, batch_id: int) -> DataFrame:
         """Events appended by one batch."""
