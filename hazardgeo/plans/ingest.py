@@ -115,16 +115,21 @@ def first_per_url(rows: DataFrame, order: list[Column]) -> DataFrame:
     return keyed.groupBy("_url").agg(F.min_by("_row", "_key").alias("_w")).select("_w.*")
 
 
-def exclude_stored(rows: DataFrame, stored_urls: DataFrame) -> DataFrame:
+def exclude_stored(
+    rows: DataFrame, stored_urls: DataFrame, candidate_urls: DataFrame | None = None
+) -> DataFrame:
     """Rows whose URL is not stored yet; null equals a stored null URL.
 
     When the rows carry a proven-small set of URLs, that set is broadcast and
     the store's URLs are first cut down to the ones it holds, so the store is
     only scanned and probed, never shuffled; the final anti-join then runs
     against that short list. Otherwise the store's URLs are shuffled once.
+    ``candidate_urls`` may give a cheaper superset of the rows' URLs (for
+    example from a checkpointed working set) to size and broadcast.
     """
     stored = stored_urls.select(F.col("url").alias("_stored_url"))
-    candidates = rows.select(F.col("url").alias("_candidate_url")).distinct()
+    source = rows if candidate_urls is None else candidate_urls
+    candidates = source.select(F.col("url").alias("_candidate_url")).distinct()
     if is_small(candidates):
         hits = stored.join(
             F.broadcast(candidates),
@@ -225,7 +230,7 @@ def ingest_corpus_batch(
     working = with_places(kept.checkpoint(), gazetteer).checkpoint()
     order = [F.col("keyword_rank"), newest_first(F.col("published_ts")), F.col("article_id")]
     winners = first_per_url(working.where("located"), order)
-    new = exclude_stored(winners, store.urls(exclude_batch=batch_id))
+    new = exclude_stored(winners, store.urls(exclude_batch=batch_id), working.where("located"))
     rows = stamp_events(flatten_event(new), utc_literal(as_of))
     store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
     events = corpus_events_from_store(store, batch_id)
@@ -308,7 +313,9 @@ def ingest_responses_batch(
     items = response_items(responses, hazard_terms)
     working = with_places(items, gazetteer, keys=("response_id", "position")).checkpoint()
     winners = dedupe_by_url(flatten_event(working.where("located")))
-    new = exclude_stored(winners, store.urls(exclude_batch=batch_id)).checkpoint()
+    new = exclude_stored(
+        winners, store.urls(exclude_batch=batch_id), working.where("located")
+    ).checkpoint()
     rows = stamp_events(new, utc_literal(as_of), id_column="item_id").withColumn(
         "article_id", F.lit(None).cast("long")
     )
@@ -411,7 +418,7 @@ def scheduled_ingest_series(
         F.col("article_id"),
     ]
     winners = first_per_url(working.where("located"), order)
-    new = exclude_stored(winners, store.urls(exclude_batch=None))
+    new = exclude_stored(winners, store.urls(exclude_batch=None), working.where("located"))
     rows = stamp_events(flatten_event(new), midnight(F.col("run_day")))
     store.append_partitioned(rows)
     series_batches = store.read().where(

@@ -76,7 +76,7 @@ class StreamIngest:
         working = with_places(tagged.checkpoint(), self.gazetteer).checkpoint()
         order = [F.col("collected_at"), F.col("keyword_rank"), F.col("article_id")]
         winners = first_per_url(working.where("located"), order)
-        new = exclude_stored(winners, self.store.urls(exclude_batch=batch_id))
+        new = exclude_stored(winners, self.store.urls(exclude_batch=batch_id), working.where("located"))
         rows = stamp_events(flatten_event(new), F.current_timestamp())
         self.store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
         (
