@@ -62,70 +62,87 @@ def _filtered(spark, folder, disaster_type=DEFAULT_TYPE, from_date=DEFAULT_FROM,
 
 
 def run_event_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored event with a parseable publication time: UTC date parts, distinct countries and location count."""
     return _facts(spark, folder)
 
 
 def run_event_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per stored event and distinct country it names, with the event's type."""
     return _countries(spark, folder).select("doc_id", "country", "disaster_type")
 
 
 def run_type_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored events per hazard type (null types left out)."""
     return I.type_distribution(_facts(spark, folder))
 
 
 def run_top_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten news sources with the most stored events, ranked."""
     return I.top_sources(_facts(spark, folder))
 
 
 def run_monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per month and type over the months and types that occur, zero-filled."""
     return I.monthly_trends(_facts(spark, folder))
 
 
 def run_weekday_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per UTC weekday, seven rows from Monday; null for a weekday without events."""
     return I.weekday_distribution(_facts(spark, folder))
 
 
 def run_top_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifteen countries named by the most events, ranked; an event counts once per country."""
     return I.top_countries(_countries(spark, folder))
 
 
 def run_top_country_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Event and country pairs for the five most-named countries."""
     return I.top_country_events(_countries(spark, folder))
 
 
 def run_country_type_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Which hazard types affect the five most-named countries: events per country and type."""
     return I.country_type_breakdown(_countries(spark, folder))
 
 
 def run_country_monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per country and month, to follow where hazards cluster over time."""
     return I.country_monthly_trends(_countries(spark, folder))
 
 
 def run_source_type_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per news source and hazard type."""
     return I.source_type_matrix(_facts(spark, folder))
 
 
 def run_daily_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per UTC publication day and type, with a running total per type."""
     return I.daily_event_counts(_facts(spark, folder))
 
 
 def run_events_by_place(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location name: events naming it, mentions and mean stored coordinates."""
     return I.events_by_place(_events(spark, folder))
 
 
 def run_event_heatmap_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and mentions per 1-degree map cell and type, for a heat layer."""
     return I.event_heatmap_cells(_events(spark, folder))
 
 
 def run_emerging_hotspots(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Countries whose last week of events outruns their rate of the four weeks before."""
     return I.emerging_hotspots(_countries(spark, folder), as_of)
 
 
 def run_stored_duplicate_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """URLs the event store holds more than once, with first and last doc_id."""
     return I.stored_duplicate_urls(_events(spark, folder))
 
 
 def run_approx_distinct_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Per type: estimated distinct place names (HyperLogLog++) and exact event count."""
     return I.approx_distinct_places(_events(spark, folder))
 
 
@@ -141,16 +158,19 @@ def run_insights_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_filter_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored events of the page's default filter: all types, the seven days before the reporting date, end day excluded."""
     return _filtered(spark, folder).select("doc_id", "disaster_type", "publishedAt", "url")
 
 
 def run_recent_events(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Stored events published in the seven days before the reporting instant, no upper bound."""
     return M.recent_events(_events(spark, folder), as_of).select(
         "doc_id", "publishedAt", "disaster_type", "title"
     )
 
 
 def run_event_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The monitoring page's event listing, place names joined into one text."""
     return M.event_table(_filtered(spark, folder))
 
 
@@ -160,35 +180,43 @@ def details_request(events: DataFrame) -> DataFrame:
 
 
 def run_event_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail cards for a requested set of doc_ids (those ending in hex digit 0)."""
     events = _events(spark, folder)
     return M.event_details(events, details_request(events))
 
 
 def run_map_markers(spark: SparkSession, folder: str) -> DataFrame:
+    """One map point per stored event and location, with colour, tooltip and popup fields."""
     return M.map_markers(_events(spark, folder))
 
 
 def run_total_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of events matching the page's default filter."""
     return M.total_events(_filtered(spark, folder))
 
 
 def run_most_common_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The most frequent type among filtered events, capitalised, first-stored type winning ties."""
     return M.most_common_type(_filtered(spark, folder))
 
 
 def run_affected_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Location mentions summed over filtered events."""
     return M.affected_locations(_filtered(spark, folder))
 
 
 def run_most_recent_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The capitalised type of the filtered event with the greatest publication text."""
     return M.most_recent_type(_filtered(spark, folder))
 
 
 def run_dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The four headline figures of the monitoring page in one row."""
     return M.dashboard_kpis(_filtered(spark, folder))
 
 
 def run_active_ticker(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Ticker text of the first ten recent events in storage order."""
     return M.active_ticker(M.recent_events(_events(spark, folder), as_of))
 
 
@@ -201,6 +229,7 @@ def run_home_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_filter_events_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored events naming the most-mentioned place, by name or as their country."""
     events = _events(spark, folder)
     place = M.most_named_place(events)
     if place is None:
@@ -217,14 +246,17 @@ def _mentions(spark, folder):
 
 
 def run_extract_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Gazetteer places (GPE, LOC) each corpus article names in title and description."""
     return _mentions(spark, folder)
 
 
 def run_distinct_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per article, its distinct place names, sorted."""
     return P.distinct_mentions(_mentions(spark, folder))
 
 
 def run_geocode_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each found place name resolved to one coordinate pair and address."""
     return P.geocode_locations(_mentions(spark, folder), _t(spark, folder, "gazetteer")).select(
         "article_id", "name", "latitude", "longitude", "address"
     )
@@ -236,10 +268,12 @@ def _nested(spark, folder):
 
 
 def run_nest_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per article, its resolved places as one name-sorted array."""
     return _nested(spark, folder)
 
 
 def run_keep_located(spark: SparkSession, folder: str) -> DataFrame:
+    """Every corpus article with whether it has a resolved place, and how many."""
     return P.keep_located(_t(spark, folder, "articles"), _nested(spark, folder))
 
 
@@ -253,10 +287,12 @@ def run_place_entity_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ungeocoded_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Found place names that no gazetteer row can resolve, with article counts."""
     return P.ungeocoded_mentions(_mentions(spark, folder), _t(spark, folder, "gazetteer"))
 
 
 def run_gazetteer_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles naming each resolvable gazetteer place, zero included."""
     return P.gazetteer_coverage(_mentions(spark, folder), _t(spark, folder, "gazetteer"))
 
 
@@ -269,24 +305,28 @@ def _search(spark, folder, as_of=DEFAULT_AS_OF, days_back=7):
 
 
 def run_search_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """English corpus articles of the seven-day search window, one row per keyword they mention."""
     return distinct_tagged(_search(spark, folder)).select(
         "article_id", "disaster_type", "keyword_rank", "url", "publishedAt"
     )
 
 
 def run_latest_per_keyword(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 newest search results per keyword, ranked, as one result page of a search service."""
     return latest_per_keyword(_search(spark, folder), 100).select(
         "disaster_type", "rank", "article_id", "publishedAt"
     )
 
 
 def run_unpack_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Article elements of successful landed search responses, tagged with the searched keyword."""
     return unpack_responses(_t(spark, folder, "search_responses"), _t(spark, folder, "hazard_terms")).select(
         "response_id", "position", "disaster_type", "keyword_rank", "url", "title", "publishedAt"
     )
 
 
 def run_union_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus search results followed by landed response elements, duplicates kept."""
     corpus = distinct_tagged(_search(spark, folder)).select(
         F.lit("corpus").alias("origin"),
         F.col("article_id").alias("item_id"),
@@ -301,10 +341,12 @@ def run_union_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_response_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per searched keyword: responses, failures, articles returned, full pages and distinct URLs."""
     return response_error_report(_t(spark, folder, "search_responses"))
 
 
 def run_process_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed response elements turned into located events, before any URL deduplication."""
     return G.process_articles(
         _t(spark, folder, "search_responses"), _t(spark, folder, "hazard_terms"), _t(spark, folder, "gazetteer")
     ).select(
@@ -314,6 +356,7 @@ def run_process_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_dedupe_by_url(spark: SparkSession, folder: str) -> DataFrame:
+    """Within the landed responses, the first located element per URL in arrival order."""
     processed = G.process_articles(
         _t(spark, folder, "search_responses"), _t(spark, folder, "hazard_terms"), _t(spark, folder, "gazetteer")
     )
@@ -324,30 +367,37 @@ def run_dedupe_by_url(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_normalize_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus articles flattened to the stored fields, source reduced to its name."""
     return C.normalize_articles(_t(spark, folder, "articles"))
 
 
 def run_new_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus articles whose URL the event store does not hold yet."""
     return C.new_events(_t(spark, folder, "articles"), _events(spark, folder).select("url"))
 
 
 def run_duplicate_url_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus URLs carried by two or more distinct articles, such as syndicated copies."""
     return C.duplicate_url_report(_t(spark, folder, "articles"))
 
 
 def run_late_article_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source: articles landing more than two days after publication, which scheduled runs miss."""
     return C.late_article_report(_t(spark, folder, "articles"))
 
 
 def run_approx_ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source: approximate median, 90th and 99th percentile of landing delay."""
     return C.approx_ingest_lag_quantiles(_t(spark, folder, "articles"))
 
 
 def run_approx_distinct_urls_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source: exact article count and estimated distinct URLs."""
     return C.approx_distinct_urls_by_source(_t(spark, folder, "articles"))
 
 
 def run_keyword_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many articles mention both keywords of each keyword pair."""
     return C.keyword_overlap(_t(spark, folder, "articles"), _t(spark, folder, "hazard_terms"))
 
 
@@ -358,6 +408,7 @@ READ_EVENTS_COLUMNS = [
 
 
 def run_read_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored event collection with its declared schema and location counts."""
     return read_events(spark, table_path(folder, "disaster_events")).select(*READ_EVENTS_COLUMNS)
 
 
@@ -410,6 +461,7 @@ def username_request(signups: DataFrame) -> DataFrame:
 
 
 def run_lookup_subscribers(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered users looked up by name (the names of even request ids), defaults filled in."""
     signups = _t(spark, folder, "signups")
     return S.lookup_subscribers(_subscribers(spark, folder), username_request(signups))
 
@@ -419,6 +471,7 @@ def _cleaned(spark, folder):
 
 
 def run_normalize_preferences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every alert-settings form cleaned: known types in keyword order, tidy regions, a valid method."""
     return _cleaned(spark, folder)
 
 
@@ -437,16 +490,19 @@ def run_save_alert_preferences(spark: SparkSession, folder: str, subscriber_path
 
 
 def run_match_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriber and stored event pairs matching a chosen type and region."""
     return S.match_alerts(_settings(spark, folder), _events(spark, folder))
 
 
 def run_subscriber_alert_digest(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per subscriber: matching events of the week before the reporting instant, and the latest."""
     settings = _settings(spark, folder)
     events = _events(spark, folder)
     return S.subscriber_alert_digest(settings, S.match_alerts(settings, events), events, as_of)
 
 
 def run_subscribers_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers per followed hazard type and delivery method."""
     return S.subscribers_by_type(_settings(spark, folder), _t(spark, folder, "hazard_terms"))
 
 
@@ -545,6 +601,7 @@ def run_scheduled_ingest_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_replay_ingest_batch(spark: SparkSession, folder: str, store_path: str | None = None,
                             as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Runs one scheduled batch twice into one store: the second run adds nothing."""
     articles, terms, gazetteer = _ingest_inputs(spark, folder)
     store = event_store(spark, folder, store_path)
     return G.replay_ingest_batch(articles, terms, gazetteer, store, as_of)
