@@ -419,15 +419,15 @@ def located_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_rejected_rows(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
-    """Skipped articles and events with reasons; written to ``quarantine_path``
-    when given, without failing on any row."""
+    """Skipped articles and events with reasons, written to a quarantine table
+    (a fresh shared folder when none is given) and read back; no row fails
+    the job."""
     rejected = C.rejected_rows(
         _t(spark, folder, "articles"), located_articles(spark, folder), _events(spark, folder)
     )
-    if quarantine_path:
-        write_quarantine(rejected, quarantine_path)
-        return spark.read.parquet(quarantine_path)
-    return rejected
+    target = quarantine_path or new_work_path(spark, "quarantine")
+    write_quarantine(rejected, target)
+    return spark.read.schema(rejected.schema).parquet(target)
 
 
 # ---- subscribers ---------------------------------------------------------
@@ -444,15 +444,14 @@ def run_load_subscribers(
     subscriber_path: str | None = None,
     rejected_path: str | None = None,
 ) -> DataFrame:
-    """Register sign-ups; appends accepted users and writes rejected requests
-    when output folders are given."""
+    """Register sign-ups: append accepted users to the subscriber table, write
+    rejected requests with their reason, and read the subscriber table back.
+    Folders default to fresh shared folders."""
     accepted, rejected = S.load_subscribers(_t(spark, folder, "signups"))
-    if rejected_path:
-        rejected.write.mode("overwrite").parquet(rejected_path)
-    if subscriber_path:
-        accepted.write.mode("append").parquet(subscriber_path)
-        return spark.read.parquet(subscriber_path)
-    return accepted
+    rejected.write.mode("overwrite").parquet(rejected_path or new_work_path(spark, "rejected-signups"))
+    target = subscriber_path or new_work_path(spark, "subscribers")
+    accepted.write.mode("append").parquet(target)
+    return spark.read.schema(accepted.schema).parquet(target)
 
 
 def username_request(signups: DataFrame) -> DataFrame:
@@ -480,13 +479,13 @@ def _settings(spark, folder):
 
 
 def run_save_alert_preferences(spark: SparkSession, folder: str, subscriber_path: str | None = None) -> DataFrame:
-    """Merge the latest settings per user; rewrites ``subscriber_path`` when
-    given, so a rerun with the same forms leaves it unchanged."""
+    """Merge each subscriber's latest cleaned settings by username and write
+    the settings table (a fresh shared folder when none is given); rerunning
+    with the same forms writes the same rows. Returns the table read back."""
     settings = _settings(spark, folder)
-    if subscriber_path:
-        settings.write.mode("overwrite").parquet(subscriber_path)
-        return spark.read.parquet(subscriber_path)
-    return settings
+    target = subscriber_path or new_work_path(spark, "subscriber-settings")
+    settings.write.mode("overwrite").parquet(target)
+    return spark.read.schema(settings.schema).parquet(target)
 
 
 def run_match_alerts(spark: SparkSession, folder: str) -> DataFrame:
