@@ -57,3 +57,21 @@ def test_stream_restarts_and_never_stores_a_url_twice(spark, work_dir):
     assert metrics == {"earthquake": (1, 1, 0), "flood": (4, 3, 2)}
     assert second.batch_metrics().count() == 3
     assert second.ticker().collect()[0]["ticker"] == "FLOOD: Flood in Lyon | FLOOD: Flood in Lyon"
+
+
+def test_replayed_micro_batch_adds_nothing(spark, work_dir):
+    terms = spark.createDataFrame([(0, "earthquake"), (1, "flood")], HAZARD_TERMS)
+    gaz = spark.createDataFrame([("Lyon", "GPE", 45.7, 4.8, "Lyon", 1)], GAZETTEER)
+    store = EventStore(spark, f"{work_dir}/store")
+    stream = StreamIngest(spark, f"{work_dir}/landing", terms, gaz, store, f"{work_dir}/state")
+    batch = spark.createDataFrame([
+        article(1, "Flood in Lyon", "https://a.example/1", 1),
+        article(2, "Earthquake in Lyon", "https://a.example/2", 1),
+    ], CORPUS)
+    stream.process_batch(batch, 0)
+    first = sorted(tuple(r)[:3] for r in stream.stored_events().collect())
+    stream.process_batch(batch, 0)
+    assert sorted(tuple(r)[:3] for r in stream.stored_events().collect()) == first
+    assert len(first) == 2
+    stream.process_batch(batch, 1)
+    assert sorted(tuple(r)[:3] for r in stream.stored_events().collect()) == first
