@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,30 @@ def tokens(text: Column) -> Column:
     )
 
 
+def _base_letters() -> tuple[str, str]:
+    """Accented Latin letters (U+00C0-U+024F and U+1E00-U+1EFF) and the base
+    letter each decomposes to, built from the Unicode decompositions."""
+    accented, base = [], []
+    for code in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
+        letter = chr(code)
+        first = unicodedata.normalize("NFD", letter)[0]
+        if first != letter and first.isalpha():
+            accented.append(letter)
+            base.append(first)
+    return "".join(accented), "".join(base)
+
+
+ACCENTED_LETTERS, BASE_LETTERS = _base_letters()
+
+
+def fold_text(text: Column) -> Column:
+    """Text lower-cased, with combining marks removed and accented Latin
+    letters replaced by their base letter, so that 'SÃO', 'são' and a
+    decomposed 'São' all read 'sao'."""
+    no_marks = F.regexp_replace(F.lower(text), r"\p{M}+", "")
+    return F.translate(no_marks, ACCENTED_LETTERS, BASE_LETTERS)
+
+
 def lower_tokens(text: Column) -> Column:
     """Tokens lower-cased one by one, so case folding cannot move a boundary.
 
@@ -93,3 +119,8 @@ def capitalize_sql(s: str) -> str:
 def tokens_sql(text: str) -> str:
     """DuckDB SQL for ``tokens``: maximal runs of letters, digits or underscore."""
     return f"coalesce(regexp_extract_all({text}, '[\\p{{L}}\\p{{N}}_]+'), []::VARCHAR[])"
+
+
+def fold_text_sql(text: str) -> str:
+    """DuckDB SQL for ``fold_text``."""
+    return f"strip_accents(lower({text}))"

@@ -28,17 +28,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardgeo.functions.text import analysis_text, tokens, tokens_sql
+from hazardgeo.functions.text import analysis_text, fold_text, fold_text_sql, tokens, tokens_sql
 from hazardgeo.sources.tables import broadcast_if_small
 
 PLACE_LABELS = ("GPE", "LOC")
 
 
-def gazetteer_tokens(gazetteer: DataFrame) -> DataFrame:
+def gazetteer_tokens(gazetteer: DataFrame, fold: bool = False) -> DataFrame:
     """One row per distinct (name, label) and token of the name: token, its
-    index j from 0 and the name's token count n."""
+    index j from 0 and the name's token count n. With ``fold`` the name is
+    case- and accent-folded first (``fold_text``)."""
+    spelled = fold_text(F.col("name")) if fold else F.col("name")
     named = gazetteer.select("name", "label").dropDuplicates().select(
-        "name", "label", tokens(F.col("name")).alias("toks")
+        "name", "label", tokens(spelled).alias("toks")
     )
     return named.where(F.size("toks") > 0).select(
         "name",
@@ -48,9 +50,10 @@ def gazetteer_tokens(gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def longest_name(gazetteer: DataFrame) -> int:
+def longest_name(gazetteer: DataFrame, fold: bool = False) -> int:
     """Largest number of tokens in a gazetteer name (a one-row aggregate)."""
-    row = gazetteer.select(F.max(F.size(tokens(F.col("name")))).alias("k")).first()
+    spelled = fold_text(F.col("name")) if fold else F.col("name")
+    row = gazetteer.select(F.max(F.size(tokens(spelled))).alias("k")).first()
     return int(row["k"] or 0)
 
 
@@ -60,19 +63,23 @@ def place_spans(
     keys: list[str] | tuple[str, ...] = ("article_id",),
     title: str = "title",
     description: str = "description",
+    fold: bool = False,
 ) -> DataFrame:
     """(keys..., start, n, name) of every GPE or LOC occurrence that no longer
     occurrence of any label contains; start is the token index from 0 and n
-    the token count. Duplicate documents give duplicate rows."""
+    the token count. Duplicate documents give duplicate rows. With ``fold``
+    text and names are compared after ``fold_text`` (any case, accents
+    precomposed, decomposed or left out)."""
     keys = list(keys)
-    k = longest_name(gazetteer)
+    k = longest_name(gazetteer, fold)
     if k == 0:
         return docs.select(
             *keys, F.lit(0).alias("start"), F.lit(0).alias("n"), F.lit(None).cast("string").alias("name")
         ).where("false")
-    text_tokens = tokens(analysis_text(F.col(title), F.col(description)))
+    text = analysis_text(F.col(title), F.col(description))
+    text_tokens = tokens(fold_text(text) if fold else text)
     words = docs.select(*keys, F.posexplode(text_tokens).alias("pos", "token"))
-    name_tokens = broadcast_if_small(gazetteer_tokens(gazetteer))
+    name_tokens = broadcast_if_small(gazetteer_tokens(gazetteer, fold))
     hits = (
         words.join(name_tokens, "token")
         .select(*keys, (F.col("pos") - F.col("j")).alias("start"), "n", "j", "name", "label")
@@ -129,6 +136,24 @@ def extract_locations(
     return spans.select(*keys, "name").dropDuplicates()
 
 
+def folded_place_mentions(
+    docs: DataFrame,
+    gazetteer: DataFrame,
+    keys: list[str] | tuple[str, ...] = ("article_id",),
+) -> DataFrame:
+    """Distinct (keys..., name, exact) for every GPE or LOC place the text
+    names in any case or accent spelling; exact tells whether case-sensitive
+    matching finds the same name too, so rows with exact false are the places
+    only folding finds. Both matchers keep their results partitioned by
+    document, so the final join adds no shuffle of the texts."""
+    keys = list(keys)
+    folded = place_spans(docs, gazetteer, keys, fold=True).select(*keys, "name").dropDuplicates()
+    exact = extract_locations(docs, gazetteer, keys).withColumn("exact", F.lit(True))
+    return folded.join(exact, [*keys, "name"], "left").select(
+        *keys, "name", F.coalesce("exact", F.lit(False)).alias("exact")
+    )
+
+
 def resolved_gazetteer(gazetteer: DataFrame) -> DataFrame:
     """One geocoding winner per name: GPE or LOC with both coordinates, highest
     priority, then smallest address, latitude and longitude."""
@@ -231,20 +256,24 @@ def gazetteer_coverage(mentions: DataFrame, gazetteer: DataFrame) -> DataFrame:
 # ---- the same results in SQL (DuckDB) --------------------------------------------------
 
 
-def place_mentions_sql(docs: str) -> str:
+def place_mentions_sql(docs: str, fold: bool = False) -> str:
     """(doc, name) of every GPE or LOC gazetteer name a document names.
 
     ``docs`` yields (doc, title, description). Every token run is compared with
     every gazetteer token sequence of the same length, and an occurrence
     strictly inside a longer occurrence of any label is dropped before labels
-    are filtered.
+    are filtered. With ``fold`` text and names are lower-cased and stripped of
+    accents first.
     """
     text = "concat_ws(' ', title, description)"
+    name = "name"
+    if fold:
+        text, name = fold_text_sql(text), fold_text_sql(name)
     return f"""
 WITH docs AS ({docs}),
      toks AS (SELECT DISTINCT doc, {tokens_sql(text)} AS t FROM docs),
      g AS (SELECT name, label, array_to_string(tk, ' ') AS key, len(tk) AS n
-           FROM (SELECT name, label, {tokens_sql('name')} AS tk FROM gazetteer) WHERE len(tk) > 0),
+           FROM (SELECT DISTINCT name, label, {tokens_sql(name)} AS tk FROM gazetteer) WHERE len(tk) > 0),
      lens AS (SELECT DISTINCT n FROM g),
      starts AS (SELECT doc, t, unnest(generate_series(1, len(t))) AS i FROM toks),
      grams AS (SELECT doc, i AS start, lens.n AS n, array_to_string(t[i : i + lens.n - 1], ' ') AS key
@@ -272,6 +301,12 @@ EXTRACT_LOCATIONS_SQL = f"""
 SELECT doc AS article_id, name FROM ({place_mentions_sql(ARTICLE_DOCS_SQL)})
 """
 
+FOLDED_PLACE_MENTIONS_SQL = f"""
+SELECT f.doc AS article_id, f.name, e.doc IS NOT NULL AS exact
+FROM ({place_mentions_sql(ARTICLE_DOCS_SQL, fold=True)}) f
+LEFT JOIN ({place_mentions_sql(ARTICLE_DOCS_SQL)}) e ON e.doc = f.doc AND e.name = f.name
+"""
+
 DISTINCT_MENTIONS_SQL = f"""
 SELECT article_id, list(name ORDER BY name) AS names, CAST(count(*) AS BIGINT) AS name_count
 FROM ({EXTRACT_LOCATIONS_SQL}) GROUP BY article_id

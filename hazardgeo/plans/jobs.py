@@ -250,6 +250,12 @@ def run_extract_locations(spark: SparkSession, folder: str) -> DataFrame:
     return _mentions(spark, folder)
 
 
+def run_folded_place_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Places each corpus article names in any case or accent spelling, and
+    whether exact matching finds them too."""
+    return P.folded_place_mentions(_t(spark, folder, "articles"), _t(spark, folder, "gazetteer"))
+
+
 def run_distinct_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Per article, its distinct place names, sorted."""
     return P.distinct_mentions(_mentions(spark, folder))

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from hazardgeo.operators.places import (
     extract_locations,
+    folded_place_mentions,
     geocode_locations,
     locate,
     resolved_gazetteer,
@@ -122,3 +123,22 @@ def test_matches_brute_force(spark, docs):
         if names:
             want[i] = names
     assert got == want
+
+
+def test_folded_matching_finds_other_spellings(spark):
+    import unicodedata
+
+    rows = [
+        (1, unicodedata.normalize("NFD", "Quake in São Tomé"), None),
+        (2, "SAO TOME and PARIS, TEXAS", None),
+        (3, "Paris and Sao Tome", None),
+    ]
+    got = {(r["article_id"], r["name"], r["exact"])
+           for r in folded_place_mentions(articles(spark, rows), gazetteer(spark)).collect()}
+    assert got == {
+        (1, "São Tomé", False),
+        (2, "São Tomé", False),
+        (2, "Paris, Texas", False),
+        (3, "Paris", True),
+        (3, "São Tomé", False),
+    }
