@@ -387,6 +387,12 @@ def run_duplicate_url_report(spark: SparkSession, folder: str) -> DataFrame:
     return C.duplicate_url_report(_t(spark, folder, "articles"))
 
 
+def run_canonical_url_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus URLs equal after dropping a query suffix or trailing slash, with
+    how many stored events carry them."""
+    return C.canonical_url_groups(_t(spark, folder, "articles"), _events(spark, folder))
+
+
 def run_late_article_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per source: articles landing more than two days after publication, which scheduled runs miss."""
     return C.late_article_report(_t(spark, folder, "articles"))
