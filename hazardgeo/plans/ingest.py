@@ -6,13 +6,17 @@ The chain for one run is
       -> drop null sources and unlocated rows -> first row per URL
       -> drop URLs already stored -> stamp -> append one batch
 
+Candidates are deduplicated by article first (copies collapse map-side) and
+cut with a checkpoint that keeps their partitioning by article, so place
+matching and the join of places back to the candidates shuffle nothing more.
 The location filter runs before the per-URL choice, so a copy without a place
 never blocks a later copy that has one. The per-URL choice is an aggregate
 (``min_by`` over an order key), which Spark combines map-side, so one URL
-holding a large share of rows - null URLs form one group - is reduced before the
-shuffle. The URL check is a null-safe anti-join against the store's distinct
-URLs. The working set of a run is check-pointed once, so storing, metrics and
-quarantine reuse it instead of recomputing the search and place joins.
+holding a large share of rows - null URLs form one group - is reduced before
+the shuffle. The URL check is a null-safe anti-join against the store; when
+the batch's URLs are proven few they are broadcast and the store column is
+only scanned. The located working set is checkpointed too, so storing, metrics
+and quarantine reuse it instead of recomputing the search and place joins.
 """
 
 from __future__ import annotations
