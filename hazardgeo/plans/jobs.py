@@ -636,13 +636,20 @@ def run_append_events(spark: SparkSession, folder: str, store_path: str | None =
     )
 
 
+# Column order of the exported events when read back.
+EXPORT_COLUMNS = [
+    "doc_id", "url", "title", "description", "content", "urlToImage", "publishedAt", "source",
+    "disaster_type", "locations", "added_to_db",
+]
+
+
 def run_write_json(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
     """Export stored events as JSON Lines (nulls kept) and read them back."""
     from hazardgeo import schemas
 
     target = output_path or new_work_path(spark, "events-json")
     write_json_lines(_events(spark, folder).select(*[f.name for f in schemas.EVENTS.fields]), target)
-    return read_json_lines(spark, target, schemas.EVENTS)
+    return read_json_lines(spark, target, schemas.EVENTS).select(*EXPORT_COLUMNS)
 
 
 def run_export_raw_news(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:

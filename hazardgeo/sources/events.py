@@ -168,7 +168,7 @@ FROM disaster_events
 """
 
 WRITE_JSON_SQL = """
-SELECT doc_id, title, description, content, url, urlToImage, publishedAt, source, disaster_type,
+SELECT doc_id, url, title, description, content, urlToImage, publishedAt, source, disaster_type,
        locations, added_to_db
 FROM disaster_events
 """
