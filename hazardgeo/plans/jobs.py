@@ -24,7 +24,8 @@ from hazardgeo.operators import places as P
 from hazardgeo.operators import subscribers as S
 from hazardgeo.plans import ingest as G
 from hazardgeo.sources.corpus import latest_per_keyword, search_articles, distinct_tagged
-from hazardgeo.sources.events import EventStore, read_events, write_quarantine
+from hazardgeo.schemas import SUBSCRIBERS
+from hazardgeo.sources.events import EventStore, path_exists, read_events, write_quarantine
 from hazardgeo.sources.json_files import read_json_lines, write_json_lines
 from hazardgeo.sources.responses import RAW_NEWS, raw_news, response_error_report, unpack_responses
 from hazardgeo.session import new_work_path
@@ -459,11 +460,13 @@ def run_load_subscribers(
     """Register sign-ups: append accepted users to the subscriber table, write
     rejected requests with their reason, and read the subscriber table back.
     Folders default to fresh shared folders."""
-    accepted, rejected = S.load_subscribers(_t(spark, folder, "signups"))
-    rejected.write.mode("overwrite").parquet(rejected_path or new_work_path(spark, "rejected-signups"))
     target = subscriber_path or new_work_path(spark, "subscribers")
+    registered = spark.read.schema(SUBSCRIBERS).parquet(target) if path_exists(spark, target) else None
+    accepted, rejected = S.load_subscribers(_t(spark, folder, "signups"), registered)
+    accepted = accepted.checkpoint()
+    rejected.write.mode("overwrite").parquet(rejected_path or new_work_path(spark, "rejected-signups"))
     accepted.write.mode("append").parquet(target)
-    return spark.read.schema(accepted.schema).parquet(target)
+    return spark.read.schema(SUBSCRIBERS).parquet(target)
 
 
 def username_request(signups: DataFrame) -> DataFrame:

@@ -61,3 +61,19 @@ def test_preferences_and_matching(spark):
     ], EVENTS)
     pairs = {(r["username"], r["doc_id"]) for r in S.match_alerts(settings, events).collect()}
     assert pairs == {("ana", "e1")}
+
+
+def test_loading_again_registers_nobody_twice(spark, work_dir, data_root):
+    import os
+
+    from hazardgeo.plans import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    target = os.path.join(work_dir, "subscribers")
+    first = jobs.run_load_subscribers(spark, folder, subscriber_path=target).count()
+    again = jobs.run_load_subscribers(spark, folder, subscriber_path=target,
+                                      rejected_path=os.path.join(work_dir, "rejected"))
+    assert first > 0 and again.count() == first
+    assert again.select("username").distinct().count() == first
+    reasons = {r["reason"] for r in spark.read.parquet(os.path.join(work_dir, "rejected")).collect()}
+    assert reasons <= {"taken", "empty_field"} and "taken" in reasons
