@@ -10,8 +10,10 @@ every micro-batch, and late articles are accepted whenever they land.
 
 Restarts resume from the checkpoint. A replayed epoch keeps its batch id and
 overwrites its own store folder, and its URL check reads the store without
-that folder, so replays add nothing. Per-batch logs (tagged articles and type
-counts) are written the same way and summed at read time.
+that folder, so replays add nothing. Per-batch logs (tagged articles, type
+counts and one metrics row per micro-batch) are written the same way and
+summed at read time. The URL check broadcasts the micro-batch's URLs when they
+are proven few, so the store's URL column is scanned, not shuffled.
 """
 
 from __future__ import annotations
