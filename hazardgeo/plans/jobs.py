@@ -16,7 +16,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardgeo.functions.time import date_text
+from hazardgeo.functions.time import date_text, utc_literal
 from hazardgeo.operators import corpus_reports as C
 from hazardgeo.operators import insights as I
 from hazardgeo.operators import monitor as M
@@ -508,6 +508,22 @@ def run_match_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return S.match_alerts(_settings(spark, folder), _events(spark, folder))
 
 
+def run_alert_deliveries(
+    spark: SparkSession, folder: str, log_path: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Alert messages for matches not delivered yet, appended to the delivery
+    log (a fresh shared folder when none is given) so a rerun sends nothing
+    twice. Returns the messages of this run."""
+    target = log_path or new_work_path(spark, "alert-deliveries")
+    delivered = spark.read.parquet(target) if path_exists(spark, target) else None
+    events = _events(spark, folder)
+    messages = S.alert_messages(S.match_alerts(_settings(spark, folder), events), events, delivered).checkpoint()
+    messages.select("username", "doc_id", "notification_method", utc_literal(as_of).alias("delivered_at")).write.mode(
+        "append"
+    ).parquet(target)
+    return messages
+
+
 def run_subscriber_alert_digest(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per subscriber: matching events of the week before the reporting instant, and the latest."""
     settings = _settings(spark, folder)

@@ -77,3 +77,16 @@ def test_loading_again_registers_nobody_twice(spark, work_dir, data_root):
     assert again.select("username").distinct().count() == first
     reasons = {r["reason"] for r in spark.read.parquet(os.path.join(work_dir, "rejected")).collect()}
     assert reasons <= {"taken", "empty_field"} and "taken" in reasons
+
+
+def test_alerts_are_delivered_once(spark, work_dir, data_root):
+    import os
+
+    from hazardgeo.plans import jobs
+
+    folder = os.path.join(data_root, "sf0.01")
+    log = os.path.join(work_dir, "deliveries")
+    first = jobs.run_alert_deliveries(spark, folder, log_path=log).count()
+    second = jobs.run_alert_deliveries(spark, folder, log_path=log).count()
+    assert first > 0 and second == 0
+    assert spark.read.parquet(log).count() == first
