@@ -1,4 +1,5 @@
-"""Column expressions on small built rows, odd values included."""
+"""Column expressions on small built rows, odd values included. Texts and
+place names are made up for the tests."""
 
 import datetime as dt
 
