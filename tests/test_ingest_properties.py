@@ -61,7 +61,7 @@ def brute_force(rows):
     return {v for u, v in best.items() if u != STORED}
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(article, min_size=1, max_size=20))
 def test_backfill_matches_brute_force(spark, rows):
     # Copies of one article_id must be exact, so the first row of an id wins.

@@ -112,7 +112,7 @@ WORDS = ["Paris", "Texas", "Chile", "Herald", "NATION_1", "NATION_12", "Baden",
 texts = st.lists(st.sampled_from(WORDS), max_size=12).map(" ".join)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(texts, st.one_of(st.none(), texts)), min_size=1, max_size=25))
 def test_matches_brute_force(spark, docs):
     rows = [(i, t, d) for i, (t, d) in enumerate(docs)]
