@@ -28,3 +28,28 @@ def test_json_lines_round_trip_keeps_nulls(spark, work_dir):
     text = "".join(open(os.path.join(target, p)).read() for p in os.listdir(target) if p.endswith(".json"))
     assert '"title":null' in text and '"source":null' in text
     assert read_json_lines(spark, target, RAW_ARTICLE).collect() == df.collect()
+
+
+def test_raw_news_file_reports_counts_and_skips(spark, work_dir):
+    from hazardgeo.plans.ingest import process_raw_news_file
+    from hazardgeo.schemas import GAZETTEER
+
+    folder = os.path.join(work_dir, "raw-news")
+    os.makedirs(folder)
+    elements = [
+        {"title": "Flood in Lyon", "source": {"id": None, "name": "W"}, "disaster_type": "flood", "url": "u1"},
+        {"title": "Flood in Lyon", "source": None, "disaster_type": "flood", "url": "u2"},
+        {"title": "Quiet day", "source": {"id": None, "name": "W"}, "disaster_type": "flood", "url": "u3"},
+        {"title": "Flood in Lyon", "source": {"id": None, "name": "W"}, "disaster_type": "flood", "url": "u1"},
+    ]
+    with open(os.path.join(folder, "dump.json"), "w") as f:
+        json.dump(elements, f)
+    with open(os.path.join(folder, "broken.json"), "w") as f:
+        f.write("[{")
+    gaz = spark.createDataFrame([("Lyon", "GPE", 45.7, 4.8, "Lyon", 1)], GAZETTEER)
+    result = process_raw_news_file(spark, folder, gaz, os.path.join(work_dir, "processed"))
+    kept = sorted((r["position"], r["url"], r["source"]) for r in result.processed.collect())
+    assert kept == [(0, "u1", "W"), (3, "u1", "W")]
+    assert [tuple(r) for r in result.counts.collect()] == [(4, 2)]
+    skipped = {(r["position"], r["reason"]) for r in result.skipped.collect()}
+    assert skipped == {(1, "null_source"), (2, "no_location"), (None, "not_a_json_array")}
