@@ -236,7 +236,7 @@ def ingest_corpus_batch(
     winners = first_per_url(working.where("located"), order)
     new = exclude_stored(winners, store.urls(exclude_batch=batch_id), working.where("located"))
     rows = stamp_events(flatten_event(new), utc_literal(as_of))
-    store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+    store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, count=False)
     events = corpus_events_from_store(store, batch_id)
     added = events.count()
     rejected = rejected_sources(working, F.col("article_id"))

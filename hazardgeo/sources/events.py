@@ -105,8 +105,9 @@ class EventStore:
         )
         return 0 if row["m"] is None else int(row["m"]) + 1
 
-    def append(self, events: DataFrame, batch_id: int) -> int:
-        """Write one batch of new events (STORE columns) and return how many.
+    def append(self, events: DataFrame, batch_id: int, count: bool = True) -> int | None:
+        """Write one batch of new events (STORE columns) and return how many
+        (read back from the written folder; None when ``count`` is False).
 
         Overwrites only this batch's folder, so a replay is idempotent.
         """
@@ -115,7 +116,7 @@ class EventStore:
             .write.mode("overwrite")
             .parquet(self.batch_path(batch_id))
         )
-        return self.batch(batch_id).count()
+        return self.batch(batch_id).count() if count else None
 
     def append_partitioned(self, events: DataFrame) -> None:
         """Write several batches at once; ``events`` carries batch_id.

@@ -80,7 +80,7 @@ class StreamIngest:
         winners = first_per_url(working.where("located"), order)
         new = exclude_stored(winners, self.store.urls(exclude_batch=batch_id), working.where("located"))
         rows = stamp_events(flatten_event(new), F.current_timestamp())
-        self.store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        self.store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, count=False)
         (
             working.select("article_id", "disaster_type", "keyword_rank", "located", "collected_at")
             .dropDuplicates(["article_id", "disaster_type"])
