@@ -106,10 +106,10 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
+def words(data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray = IS_SPACE) -> Words:
     """Find and hash the words of texts that lie one after the other in ``data``."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~IS_SPACE[data]
+    inside[1:-1] = ~is_gap[data]
     opens = inside[1:-1] & ~inside[:-2]
     closes = inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1]
