@@ -87,9 +87,13 @@ def scan_secrets(docs: DataFrame, ledger_path: str | None = None) -> DataFrame:
     return joined.withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast("array<string>")))
 
 
+def span_count(kind: str) -> Column:
+    return F.size(F.filter("secret_spans", lambda span: span.startswith(f"{kind}:"))).cast("long")
+
+
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of the secrets in each of the folder's documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     spans = F.array_join("secret_spans", ",")
-    counts = [F.size(F.filter("secret_spans", lambda x, k=kind: x.startswith(f"{k}:"))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [span_count(kind).alias(f"n_{kind}") for kind in KINDS]
     return scan_secrets(docs).select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
