@@ -87,6 +87,25 @@ def scan_secrets(docs: DataFrame, ledger_path: str | None = None) -> DataFrame:
     return joined.withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast("array<string>")))
 
 
+def mask_secrets(docs: DataFrame, ledger_path: str | None = None) -> DataFrame:
+    """``docs`` with ``<kind>`` in place of each secret in ``text``; overlapping ones become one."""
+    found = scan_secrets(docs, ledger_path)
+    parts = F.transform("secret_spans", lambda span: F.split(span, ":"))
+    spans = F.transform(parts, lambda p: F.struct(p[0].alias("kind"), p[1].cast("int").alias("start"), p[2].cast("int").alias("end")))
+    # Walk the spans with the text so far and the place it reaches; the rest follows at the end.
+    begun = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+
+    def take(done: Column, span: Column) -> Column:
+        gap = F.substring(docs["text"], done["at"] + 1, span["start"] - done["at"])
+        masked = F.concat(done["text"], gap, F.lit("<"), span["kind"], F.lit(">"))
+        text = F.when(span["start"] >= done["at"], masked).otherwise(done["text"])
+        return F.struct(text.alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
+
+    rest = lambda done: F.concat(done["text"], F.substring(docs["text"], done["at"] + 1, F.length(docs["text"])))
+    text = F.when(F.size("secret_spans") > 0, F.aggregate(spans, begun, take, rest)).otherwise(docs["text"])
+    return found.withColumn("text", text).select(docs.columns)
+
+
 def span_count(kind: str) -> Column:
     return F.size(F.filter("secret_spans", lambda span: span.startswith(f"{kind}:"))).cast("long")
 

@@ -2,7 +2,7 @@
 
 import hashlib
 
-from hazardgeo.llm.secret_scan import find_secrets, scan_secrets, scan_unseen
+from hazardgeo.llm.secret_scan import find_secrets, mask_secrets, scan_secrets, scan_unseen
 
 # Made-up credentials.
 KEY = "AKIA" + "Q7" * 8
@@ -36,3 +36,14 @@ def test_each_text_is_scanned_once_and_found_in_every_row(spark, work_dir):
 
 def test_no_rows(spark):
     assert scan_secrets(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_masks_replace_secrets_only(spark):
+    docs = spark.createDataFrame(list(enumerate([*TEXTS, f"{KEY} and {KEY}, é"])), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in mask_secrets(docs).collect()}
+    assert masked[2] == "é <assign>'"
+    assert masked[3] == "x<access> y"
+    assert masked[6] == "<assign>"
+    assert masked[7] == "<hex>g" + "0" * 15
+    assert masked[9] == "<access> and <access>, é"
+    assert [masked[i] for i in (0, 1, 4, 5, 8)] == [TEXTS[i] for i in (0, 1, 4, 5, 8)]
