@@ -320,7 +320,7 @@ def ingest_responses_batch(
     new = exclude_stored(
         winners, store.urls(exclude_batch=batch_id), working.where("located")
     ).checkpoint()
-    rows = stamp_events(new, utc_literal(as_of), id_column="item_id").withColumn(
+    rows = stamp_events(new, utc_literal(as_of), id_column="item_id", origin=1).withColumn(
         "article_id", F.lit(None).cast("long")
     )
     added = store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)

@@ -10,12 +10,17 @@ updated.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardgeo import schemas
 from hazardgeo.functions.display import location_count
 
+# Batch ids that each stream has to itself; ids below belong to batch runs.
+STREAM_IDS = 1 << 40
+
 EVENT_COLUMNS = [f.name for f in schemas.EVENTS.fields]
 STORE_COLUMNS = [f.name for f in schemas.STORE.fields]
 
@@ -95,15 +100,28 @@ class EventStore:
             .where(F.col("batch_id") == F.lit(int(batch_id)))
         )
 
-    def next_batch_id(self) -> int:
-        """One more than the largest appended batch id (0 for an empty store)."""
+    def batch_ids(self) -> list[int]:
+        """Ids of all batches written so far, those that stored nothing included."""
         if not path_exists(self.spark, self.path):
-            return 0
-        row = (
-            self.spark.read.schema(schemas.STORE).parquet(self.path)
-            .agg(F.max("batch_id").alias("m")).first()
-        )
-        return 0 if row["m"] is None else int(row["m"]) + 1
+            return []
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        entries = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(folder)
+        names = [entry.getPath().getName() for entry in entries]
+        return [int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id=")]
+
+    def next_batch_id(self) -> int:
+        """One more than the largest id of a batch run (0 for an empty store).
+
+        Streams number their batches from ``STREAM_IDS`` up and are left out.
+        """
+        return max((i for i in self.batch_ids() if i < STREAM_IDS), default=-1) + 1
+
+    def new_stream_base(self) -> int:
+        """The first of ``STREAM_IDS`` batch ids that no other stream uses."""
+        used = {i // STREAM_IDS for i in self.batch_ids()}
+        while (stream := 1 + uuid.uuid4().int % (1 << 20)) in used:
+            continue
+        return stream * STREAM_IDS
 
     def append(self, events: DataFrame, batch_id: int, count: bool = True) -> int | None:
         """Write one batch of new events (STORE columns) and return how many
@@ -135,18 +153,22 @@ class EventStore:
         )
 
 
-def stamp_events(events: DataFrame, instant: Column, id_column: str = "article_id") -> DataFrame:
+def stamp_events(
+    events: DataFrame, instant: Column, id_column: str = "article_id", origin: int = 0
+) -> DataFrame:
     """Store rows for new events: insert-time text and a 24-hex-digit doc_id.
 
     ``instant`` is the insert time (a timestamp column or literal). doc_id is the
     insert second (8 hex digits) followed by the item id (16 hex digits), so ids
-    sort in insertion order across batches. added_to_db is written
+    sort in insertion order across batches. The first of the 16 digits is the
+    ``origin``, so articles and response items never share an id. added_to_db is written
     yyyy-MM-ddTHH:mm:ss.SSSSSS in UTC, like the exported collection.
     """
     doc_id = F.lower(
         F.concat(
             F.lpad(F.hex(F.unix_seconds(instant)), 8, "0"),
-            F.lpad(F.hex(F.col(id_column).cast("long")), 16, "0"),
+            F.lit(f"{origin:x}"),
+            F.lpad(F.hex(F.col(id_column).cast("long")), 15, "0"),
         )
     )
     return events.withColumn("doc_id", doc_id).withColumn(

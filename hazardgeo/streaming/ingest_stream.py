@@ -18,6 +18,8 @@ are proven few, so the store's URL column is scanned, not shuffled.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ from hazardgeo.plans.ingest import (
     with_places,
 )
 from hazardgeo.sources.corpus import search_articles
-from hazardgeo.sources.events import EventStore, path_exists, stamp_events
+from hazardgeo.sources.events import STREAM_IDS, EventStore, path_exists, stamp_events
 from hazardgeo.sources.tables import keyword_table
 
 LOG_SCHEMA = "article_id bigint, disaster_type string, keyword_rank bigint, located boolean, collected_at timestamp"
@@ -51,7 +53,6 @@ class StreamIngest:
         gazetteer: DataFrame,
         store: EventStore,
         work_path: str,
-        batch_base: int = 1_000_000,
         max_files_per_trigger: int | None = None,
     ):
         self.spark = spark
@@ -60,9 +61,22 @@ class StreamIngest:
         self.gazetteer = gazetteer
         self.store = store
         self.work_path = work_path.rstrip("/")
-        self.batch_base = batch_base
         self.max_files_per_trigger = max_files_per_trigger
 
+    @cached_property
+    def batch_base(self) -> int:
+        """The stream's first batch id, drawn once and kept beside its checkpoint."""
+        path = self._table("batch_base")
+        if not path_exists(self.spark, path):
+            self.spark.range(1).select(F.lit(self.store.new_stream_base()).alias("batch_base")).write.parquet(path)
+        return self.spark.read.parquet(path).first()["batch_base"]
+
+    def _stored(self) -> DataFrame:
+        """Events that this stream stored."""
+        return self.store.read().where(
+            F.col("batch_id").between(self.batch_base, self.batch_base + STREAM_IDS - 1)
+        )
+
     @property
     def checkpoint_path(self) -> str:
         return f"{self.work_path}/checkpoint"
@@ -132,7 +146,7 @@ class StreamIngest:
 
     def events(self) -> DataFrame:
         """Events stored by the stream, with the winner's landing time and rank."""
-        stored = self.store.read().where(F.col("batch_id") >= F.lit(self.batch_base))
+        stored = self._stored()
         log = self._read("tag_log", LOG_SCHEMA).dropDuplicates(["article_id", "disaster_type"])
         return stored.join(
             log.select("article_id", "disaster_type", "keyword_rank", "collected_at"),
@@ -142,7 +156,7 @@ class StreamIngest:
 
     def stored_events(self) -> DataFrame:
         """Events stored by the stream: the winner's fields and the insert time."""
-        return self.store.read().where(F.col("batch_id") >= F.lit(self.batch_base)).select(
+        return self._stored().select(
             *EVENT_COLUMNS, F.try_to_timestamp(F.col("added_to_db")).alias("added_to_db")
         )
 

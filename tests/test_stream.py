@@ -3,7 +3,7 @@ hosts and places are made up for the tests."""
 
 import datetime as dt
 
-from hazardgeo.schemas import CORPUS, EVENTS, GAZETTEER, HAZARD_TERMS
+from hazardgeo.schemas import CORPUS, EVENTS, GAZETTEER, HAZARD_TERMS, STORE
 from hazardgeo.sources.events import EventStore
 from hazardgeo.streaming.ingest_stream import StreamIngest
 
@@ -75,3 +75,18 @@ def test_replayed_micro_batch_adds_nothing(spark, work_dir):
     assert len(first) == 2
     stream.process_batch(batch, 1)
     assert sorted(tuple(r)[:3] for r in stream.stored_events().collect()) == first
+
+
+def test_streams_and_batch_runs_share_a_store(spark, work_dir):
+    store = EventStore(spark, f"{work_dir}/store")
+    nothing = spark.createDataFrame([], STORE)
+
+    def stream_base(state):
+        return StreamIngest(spark, f"{work_dir}/landing", None, None, store, f"{work_dir}/{state}").batch_base
+
+    first, second = stream_base("first"), stream_base("second")
+    assert first == stream_base("first") != second
+    store.append(nothing, first + 1, count=False)
+    assert store.next_batch_id() == 0
+    store.append(nothing, 0, count=False)  # stores nothing, but uses up its id
+    assert store.next_batch_id() == 1
