@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from hazardgeo.functions.display import location_count
 from hazardgeo.functions.text import country_of, country_sql
 from hazardgeo.functions.time import as_utc, date_parts, parse_published, published_ts_sql, utc_literal
-from hazardgeo.sources.tables import bounded_rows
 
 # The seven weekdays, Monday first, as (day_index, weekday).
 WEEKDAYS = [
@@ -29,8 +28,6 @@ WEEKDAYS = [
     (7, "Sunday"),
 ]
 
-# Largest number of distinct types the month-by-type grid is built for.
-MAX_GRID_TYPES = 10_000
 
 
 def event_countries_array(locations) -> F.Column:
@@ -125,30 +122,17 @@ def zero_filled_grid(counts: DataFrame) -> DataFrame:
     """A (month_year, disaster_type, event_count) table completed to the full
     grid of the months and types it holds, missing cells as 0.
 
-    The distinct types are a bounded list, so the grid is a pivot on them and an
-    unpivot back: no cross join, and a month without rows gets no row.
+    Each month keeps its counts as a map and looks up every type in it, so types
+    may have any name, and a month without rows gets no row.
     """
-    rows = bounded_rows(counts.select("disaster_type").distinct(), MAX_GRID_TYPES)
-    if rows is None:
-        raise ValueError("too many distinct disaster types for a month-by-type grid")
-    types = sorted(r["disaster_type"] for r in rows)
-    spark = counts.sparkSession
-    if not types:
-        return spark.createDataFrame([], "month_year string, disaster_type string, event_count bigint")
-    grid = counts.groupBy("month_year").pivot("disaster_type", types).agg(F.sum("event_count"))
-    aliases = [f"_t{i}" for i in range(len(types))]
-    renamed = grid.select(
-        "month_year",
-        *[F.coalesce(F.col(f"`{t}`"), F.lit(0)).cast("long").alias(a) for t, a in zip(types, aliases)],
-    )
-    stacked = renamed.select(
-        "month_year",
-        F.explode(
-            F.array(*[F.struct(F.lit(t).alias("disaster_type"), F.col(a).alias("event_count"))
-                      for t, a in zip(types, aliases)])
-        ).alias("cell"),
+    cells = counts.groupBy("month_year", "disaster_type").agg(F.sum("event_count").alias("event_count"))
+    months = cells.groupBy("month_year").agg(
+        F.map_from_entries(F.collect_list(F.struct("disaster_type", "event_count"))).alias("by_type")
     )
-    return stacked.select("month_year", "cell.disaster_type", "cell.event_count")
+    types = counts.select(F.collect_set("disaster_type")).scalar()
+    grid = months.withColumn("types", types).select("month_year", "by_type", F.explode("types").alias("disaster_type"))
+    count = F.coalesce(F.try_element_at("by_type", F.col("disaster_type")), F.lit(0))
+    return grid.select("month_year", "disaster_type", count.cast("long").alias("event_count"))
 
 
 def monthly_trends(facts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 
+from hazardgeo.operators.insights import zero_filled_grid
 from hazardgeo.plans import jobs
 
 
@@ -56,3 +57,14 @@ def test_type_month_and_weekday_totals_agree(spark, data_root):
     assert sum(r["event_count"] or 0 for r in weekdays) == facts.count()
     assert [r["weekday"] for r in weekdays] == ["Monday", "Tuesday", "Wednesday", "Thursday",
                                                  "Friday", "Saturday", "Sunday"]
+
+
+def test_month_grid_takes_any_type_names(spark):
+    counts = spark.createDataFrame(
+        [("2024-01", "flood", 2), ("2024-01", "Flood", 1), ("2024-02", "a`b.c", 3), ("2024-02", "month_year", 4)],
+        "month_year string, disaster_type string, event_count bigint",
+    )
+    grid = {tuple(r)[:2]: r["event_count"] for r in zero_filled_grid(counts).collect()}
+    assert len(grid) == 8
+    assert {k: v for k, v in grid.items() if v} == {(m, t): n for m, t, n in map(tuple, counts.collect())}
+    assert zero_filled_grid(counts.limit(0)).collect() == []
