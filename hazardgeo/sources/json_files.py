@@ -25,10 +25,13 @@ def read_json_arrays(spark: SparkSession, path: str, element: T.StructType) -> t
     """
     text = spark.read.text(path, wholetext=True)
     extra = [c for c in text.columns if c != "value"]
+    # Parsing with a schema alone would also take a single object, or an array followed by other text.
+    enclosed = F.concat(F.lit('{"items":'), "value", F.lit("}"))
+    is_array = F.ltrim("value").startswith("[") & F.try_parse_json(enclosed).isNotNull()
     files = text.select(
         F.input_file_name().alias("file"),
         *extra,
-        F.from_json(F.col("value"), T.ArrayType(element)).alias("items"),
+        F.when(is_array, F.from_json(F.col("value"), T.ArrayType(element))).alias("items"),
     )
     rows = files.where(F.col("items").isNotNull()).select(
         "file", *extra, F.posexplode("items").alias("position", "item")

@@ -15,10 +15,13 @@ def test_read_arrays_keeps_order_and_reports_malformed(spark, work_dir):
         json.dump([{"title": "first", "source": {"id": None, "name": "W"}}, {"title": "second", "source": None}], f)
     with open(os.path.join(folder, "b.json"), "w") as f:
         f.write('{"title": "not an array"')
+    for name, text in [("c", '{"title": "one object"}'), ("d", '[{"title": "then junk"}] more'), ("e", '[{"title": "cut"}, {"ti')]:
+        with open(os.path.join(folder, f"{name}.json"), "w") as f:
+            f.write(text)
     rows, malformed = read_json_arrays(spark, folder, RAW_ARTICLE)
     got = sorted((r["position"], r["title"], r["source"] is None) for r in rows.collect())
     assert got == [(0, "first", False), (1, "second", True)]
-    assert [r["reason"] for r in malformed.collect()] == ["not_a_json_array"]
+    assert [r["reason"] for r in malformed.collect()] == ["not_a_json_array"] * 4
 
 
 def test_json_lines_round_trip_keeps_nulls(spark, work_dir):
