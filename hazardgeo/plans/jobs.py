@@ -527,8 +527,7 @@ def run_alert_deliveries(
 def run_subscriber_alert_digest(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per subscriber: matching events of the week before the reporting instant, and the latest."""
     settings = _settings(spark, folder)
-    events = _events(spark, folder)
-    return S.subscriber_alert_digest(settings, S.match_alerts(settings, events), events, as_of)
+    return S.subscriber_alert_digest(settings, _events(spark, folder), as_of)
 
 
 def run_subscribers_by_type(spark: SparkSession, folder: str) -> DataFrame:
