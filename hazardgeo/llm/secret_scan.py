@@ -83,7 +83,8 @@ def scan_secrets(docs: DataFrame, ledger_path: str | None = None) -> DataFrame:
         ledger.where((F.col("rules_version") == RULES_VERSION) & (F.size("spans") > 0))
         .select(F.col("blob").alias("secret_blob"), F.col("spans").alias("secret_spans")).dropDuplicates(["secret_blob"])
     )
-    joined = docs.join(found, F.sha2(text_of(docs), 256) == found["secret_blob"], "left").drop("secret_blob")
+    # The digest is a column before the join, so that the text itself only moves where it is asked for.
+    joined = docs.withColumn("secret_blob", F.sha2(text_of(docs), 256)).join(found, "secret_blob", "left").drop("secret_blob")
     return joined.withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast("array<string>")))
 
 
