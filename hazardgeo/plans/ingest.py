@@ -6,7 +6,7 @@ The chain for one run is
       -> drop null sources and unlocated rows -> first row per URL
       -> drop URLs already stored -> stamp -> append one batch
 
-Candidates are deduplicated by article first (copies collapse map-side) and
+Articles that mention a keyword are deduplicated (copies collapse map-side) and
 cut with a checkpoint that keeps their partitioning by article, so place
 matching and the join of places back to the candidates shuffle nothing more.
 The location filter runs before the per-URL choice, so a copy without a place
@@ -21,6 +21,7 @@ and quarantine reuse it instead of recomputing the search and place joins.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -144,17 +145,25 @@ def exclude_stored(
     return rows.join(stored, rows["url"].eqNullSafe(stored["_stored_url"]), "left_anti")
 
 
-def rejected_sources(rows: DataFrame, id_column: Column) -> DataFrame:
-    """Quarantine rows for articles whose source struct is null."""
-    return (
-        rows.where(F.col("source").isNull())
-        .select(
-            F.lit("article").alias("origin"),
-            id_column.cast("string").alias("item"),
-            F.lit("null_source").alias("reason"),
-        )
-        .dropDuplicates()
+def rejected_articles(rows: DataFrame, unlocated: bool = False) -> DataFrame:
+    """Quarantine rows for articles whose source struct is null and, with
+    ``unlocated``, for those without a resolved place."""
+    reason = F.when(F.col("source").isNull(), F.lit("null_source"))
+    if unlocated:
+        reason = reason.when(~F.col("located"), F.lit("no_location"))
+    items = rows.select(
+        F.lit("article").alias("origin"), F.col("article_id").cast("string").alias("item"), reason.alias("reason")
     )
+    return items.where(F.col("reason").isNotNull()).dropDuplicates()
+
+
+def stored_report(rows: DataFrame, path: str) -> DataFrame:
+    """Write a run's report to a new folder below ``path`` and read it back.
+
+    A replayed run leaves the reports of earlier tries as they are."""
+    target = f"{path.rstrip('/')}/run={uuid.uuid4()}"
+    rows.write.parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 
 def flatten_event(rows: DataFrame) -> DataFrame:
@@ -213,6 +222,8 @@ def ingest_corpus_batch(
     quarantine_path: str | None = None,
     collected_bound: bool = True,
     with_metrics: bool = True,
+    metrics_path: str | None = None,
+    quarantine_unlocated: bool = False,
 ) -> IngestResult:
     """One scheduled run over the corpus; appends one batch to ``store``.
 
@@ -221,7 +232,8 @@ def ingest_corpus_batch(
     capped to the ``per_keyword`` newest per keyword. Per URL the first by
     keyword_rank, newer publication, article_id wins. ``days_back=None`` and
     ``per_keyword=None`` give the uncapped, undated backfill, where unparseable
-    publication texts rank after every parseable one.
+    publication texts rank after every parseable one. The per-keyword metrics
+    are kept below ``metrics_path`` if it is given, one folder per batch.
     """
     if batch_id is None:
         batch_id = store.next_batch_id()
@@ -239,10 +251,12 @@ def ingest_corpus_batch(
     store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, count=False)
     events = corpus_events_from_store(store, batch_id)
     added = events.count()
-    rejected = rejected_sources(working, F.col("article_id"))
+    rejected = rejected_articles(working, quarantine_unlocated)
     if quarantine_path:
         write_quarantine(rejected, quarantine_path, batch_id)
     metrics = keyword_metrics(working, events, hazard_terms) if with_metrics else None
+    if metrics is not None and metrics_path:
+        metrics = stored_report(metrics, f"{metrics_path.rstrip('/')}/batch_id={int(batch_id)}")
     return IngestResult(batch_id, added, events, metrics, rejected)
 
 
@@ -255,7 +269,9 @@ def backfill_corpus(
     batch_id: int | None = None,
     quarantine_path: str | None = None,
 ) -> IngestResult:
-    """The whole English corpus at once: no date window, landing bound or cap."""
+    """The whole English corpus at once: no date window, landing bound or cap.
+
+    Articles without a source or a place are quarantined."""
     return ingest_corpus_batch(
         articles,
         hazard_terms,
@@ -268,6 +284,7 @@ def backfill_corpus(
         quarantine_path=quarantine_path,
         collected_bound=False,
         with_metrics=False,
+        quarantine_unlocated=True,
     )
 
 
@@ -366,6 +383,7 @@ def scheduled_ingest_series(
     days_back: int = 2,
     per_keyword: int = 100,
     first_batch_id: int | None = None,
+    metrics_path: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Daily runs at 00:00 UTC of every day from ``first_day`` to ``last_day``.
 
@@ -377,14 +395,13 @@ def scheduled_ingest_series(
     stored by the first run that locates it, with that run's winner. Every
     run's events land in their own store batch in one write.
 
-    Returns (events with the storing run's as_of, one metrics row per run).
+    Returns (events with the storing run's as_of, one metrics row per run); the
+    metrics are kept below ``metrics_path`` if it is given.
     """
     if first_batch_id is None:
         first_batch_id = store.next_batch_id()
-    english = (
-        articles.where(F.col("language") == F.lit("en"))
-        .dropDuplicates(["article_id"])
-        .withColumn("published_ts", parse_published(F.col("publishedAt")))
+    english = articles.where(F.col("language") == F.lit("en")).withColumn(
+        "published_ts", parse_published(F.col("publishedAt"))
     )
     pub_day = F.to_date(F.col("published_ts"))
     landed_day = F.to_date(F.col("collected_at"))
@@ -458,6 +475,8 @@ def scheduled_ingest_series(
             *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("found", "located", "added")],
         )
     )
+    if metrics_path:
+        metrics = stored_report(metrics, f"{metrics_path.rstrip('/')}/first_batch={int(first_batch_id)}")
     return events, metrics
 
 
@@ -513,7 +532,7 @@ class RawFileResult:
 
 
 def process_raw_news_file(
-    spark, input_path: str, gazetteer: DataFrame, output_path: str
+    spark, input_path: str, gazetteer: DataFrame, output_path: str, report_path: str | None = None
 ) -> RawFileResult:
     """Read raw news files (each one JSON array), keep located elements, write
     them as JSON Lines with nulls kept and report kept and total counts.
@@ -522,6 +541,7 @@ def process_raw_news_file(
     with a null source is skipped with reason null_source, one without a
     resolved place with reason no_location; a file that is not an array is
     reported as not_a_json_array. Positions are array indexes within a file.
+    The skipped elements and the counts are kept below ``report_path`` if given.
     """
     rows, malformed = read_json_arrays(spark, input_path, TAGGED_RAW)
     located = with_places(rows, gazetteer, keys=("file", "position")).checkpoint()
@@ -535,6 +555,9 @@ def process_raw_news_file(
         F.count(F.lit(1)).cast("long").alias("total"),
         F.count_if(F.col("located")).cast("long").alias("kept"),
     )
+    if report_path:
+        skipped = stored_report(skipped, f"{report_path.rstrip('/')}/skipped")
+        counts = stored_report(counts, f"{report_path.rstrip('/')}/counts")
     written = spark.read.schema(processed.schema).json(output_path)
     return RawFileResult(written, skipped, counts)
 

@@ -24,7 +24,7 @@ from hazardgeo.operators import places as P
 from hazardgeo.operators import subscribers as S
 from hazardgeo.plans import ingest as G
 from hazardgeo.sources.corpus import latest_per_keyword, search_articles, distinct_tagged
-from hazardgeo.schemas import SUBSCRIBERS
+from hazardgeo.schemas import SUBSCRIBER_SETTINGS, SUBSCRIBERS
 from hazardgeo.sources.events import EventStore, path_exists, read_events, write_quarantine
 from hazardgeo.sources.json_files import read_json_lines, write_json_lines
 from hazardgeo.sources.responses import RAW_NEWS, raw_news, response_error_report, unpack_responses
@@ -222,7 +222,8 @@ def run_active_ticker(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
 
 
 def run_home_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole monitoring page from one filtered scan (one summary row)."""
+    """The whole monitoring page from one filtered scan, one row per element:
+    figures, map markers, listing rows, detail cards and ticker."""
     from hazardgeo.plans.reports import home_dashboard
 
     events = _events(spark, folder)
@@ -493,14 +494,22 @@ def _settings(spark, folder):
     return S.save_alert_preferences(_cleaned(spark, folder), _subscribers(spark, folder))
 
 
-def run_save_alert_preferences(spark: SparkSession, folder: str, subscriber_path: str | None = None) -> DataFrame:
-    """Merge each subscriber's latest cleaned settings by username and write
-    the settings table (a fresh shared folder when none is given); rerunning
-    with the same forms writes the same rows. Returns the table read back."""
-    settings = _settings(spark, folder)
-    target = subscriber_path or new_work_path(spark, "subscriber-settings")
-    settings.write.mode("overwrite").parquet(target)
-    return spark.read.schema(settings.schema).parquet(target)
+def run_save_alert_preferences(
+    spark: SparkSession, folder: str, subscriber_path: str | None = None, output_path: str | None = None
+) -> DataFrame:
+    """Merge each subscriber's latest cleaned settings into the subscriber table.
+
+    The table is read from ``subscriber_path`` (the accepted sign-ups when none
+    is given), and its next version is written to ``output_path``, a new folder
+    (a fresh shared one when none is given). Merging the same forms again gives
+    the same rows. Returns the settings in the written table."""
+    table = _subscribers(spark, folder)
+    if subscriber_path:
+        table = spark.read.schema(SUBSCRIBER_SETTINGS).parquet(subscriber_path)
+    merged = S.merge_alert_preferences(_cleaned(spark, folder), table)
+    target = output_path or new_work_path(spark, "subscribers")
+    merged.write.parquet(target)
+    return spark.read.schema(SUBSCRIBER_SETTINGS).parquet(target).select(*S.SETTINGS_COLUMNS)
 
 
 def run_match_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -559,13 +568,15 @@ def event_store(spark: SparkSession, folder: str, store_path: str | None = None)
 def ingest_corpus_run(
     spark: SparkSession, folder: str, store_path: str | None = None,
     quarantine_path: str | None = None, as_of: datetime = DEFAULT_AS_OF, days_back: int = 2,
+    metrics_path: str | None = None,
 ) -> G.IngestResult:
     """One scheduled corpus run (look-back ``days_back``, 100 per keyword)."""
     articles, terms, gazetteer = _ingest_inputs(spark, folder)
     store = event_store(spark, folder, store_path)
     quarantine = quarantine_path or new_work_path(spark, "quarantine")
     return G.ingest_corpus_batch(articles, terms, gazetteer, store, as_of, days_back, 100,
-                                 quarantine_path=quarantine)
+                                 quarantine_path=quarantine,
+                                 metrics_path=metrics_path or new_work_path(spark, "run-metrics"))
 
 
 def run_ingest_corpus_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -614,11 +625,13 @@ def run_ingest_responses_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scheduled_series_run(spark: SparkSession, folder: str, store_path: str | None = None,
-                         first_day: date = SERIES_FIRST_DAY, last_day: date = SERIES_LAST_DAY):
+                         first_day: date = SERIES_FIRST_DAY, last_day: date = SERIES_LAST_DAY,
+                         metrics_path: str | None = None):
     """Daily runs from ``first_day`` to ``last_day``: (events, metrics per run)."""
     articles, terms, gazetteer = _ingest_inputs(spark, folder)
     store = event_store(spark, folder, store_path)
-    return G.scheduled_ingest_series(articles, terms, gazetteer, store, first_day, last_day)
+    return G.scheduled_ingest_series(articles, terms, gazetteer, store, first_day, last_day,
+                                     metrics_path=metrics_path or new_work_path(spark, "run-metrics"))
 
 
 def run_scheduled_ingest_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -168,6 +169,26 @@ class HomePage:
         ticker = self.ticker.select("ticker", F.col("item_count").alias("ticker_items"))
         return M.combine_single_rows([self.kpis, counts, rows, cards, ticker])
 
+    def elements(self) -> DataFrame:
+        """One row per element of the page: its section, the event it shows (null
+        for figures and ticker) and its fields as a JSON object."""
+        sections = {
+            "figures": self.kpis,
+            "marker": self.markers,
+            "table_row": self.table,
+            "detail_card": self.details,
+            "ticker": self.ticker,
+        }
+        parts = [
+            rows.select(
+                F.lit(section).alias("section"),
+                (F.col("doc_id") if "doc_id" in rows.columns else F.lit(None).cast("string")).alias("doc_id"),
+                F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("fields"),
+            )
+            for section, rows in sections.items()
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
 
 def home_page(
     events: DataFrame,
@@ -198,5 +219,5 @@ def home_page(
 
 
 def home_dashboard(events: DataFrame, as_of: datetime, detail_ids: DataFrame) -> DataFrame:
-    """The monitoring page job's one-row summary (see ``HomePage.summary``)."""
-    return home_page(events, as_of, detail_ids).summary()
+    """All elements of the monitoring page (see ``HomePage.elements``)."""
+    return home_page(events, as_of, detail_ids).elements()

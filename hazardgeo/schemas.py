@@ -135,6 +135,9 @@ SUBSCRIBERS = T.StructType(
     ]
 )
 
+# The subscriber table once alert settings were merged in, with the form they came from.
+SUBSCRIBER_SETTINGS = T.StructType([*SUBSCRIBERS.fields, T.StructField("form_id", T.LongType())])
+
 ALERT_PREFS = T.StructType(
     [
         T.StructField("form_id", T.LongType()),

@@ -47,13 +47,17 @@ def found_keywords(toks: Column, rows: list) -> Column:
 
 
 def tag_articles(articles: DataFrame, hazard_terms: DataFrame) -> DataFrame:
-    """One row per article and keyword it mentions, with keyword_rank and type.
+    """One row per distinct article and keyword it mentions, with keyword_rank and type.
 
     Articles that mention no keyword give no row; an article mentioning two
     keywords gives two rows. A bounded keyword list is inlined: each article
     keeps the lower-cased keywords its token set holds (a hash-based array
     intersection), and only those are exploded and joined to the broadcast
     keyword table. A larger list is joined against the exploded tokens.
+
+    Exact copies share an article_id and are dropped by an aggregation that
+    combines them map-side. With an inlined list only articles that mention a
+    keyword get that far, so the rest of a corpus is never shuffled.
     """
     keywords = keyword_table(hazard_terms)
     lookup = keywords.select(
@@ -65,9 +69,10 @@ def tag_articles(articles: DataFrame, hazard_terms: DataFrame) -> DataFrame:
         if not rows:
             return articles.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
                                           (("keyword_rank", "bigint"), ("disaster_type", "string"))]).where("false")
-        exploded = articles.withColumn("_token", F.explode(found_keywords(toks, rows)))
-        return exploded.join(F.broadcast(lookup), "_token").drop("_token")
-    exploded = articles.withColumn("_token", F.explode(F.array_distinct(toks)))
+        mentioning = articles.withColumn("_found", found_keywords(toks, rows)).where(F.size("_found") > 0)
+        exploded = mentioning.dropDuplicates(["article_id"]).withColumn("_token", F.explode("_found"))
+        return exploded.join(F.broadcast(lookup), "_token").drop("_token", "_found")
+    exploded = articles.dropDuplicates(["article_id"]).withColumn("_token", F.explode(F.array_distinct(toks)))
     return exploded.join(broadcast_if_small(lookup), "_token").drop("_token")
 
 
@@ -99,11 +104,9 @@ def search_articles(
     ``days_back=None`` drops the date window. Rows keep every corpus column and
     gain published_ts, keyword_rank and disaster_type.
 
-    Exact copies share an article_id and are dropped first, after the scan
-    filters. That aggregation combines copies map-side, so an article copied
-    into a third of all rows costs one row per task, and it leaves the rows
-    hash-partitioned by article_id: place matching, nesting and the join of
-    places back to articles then need no further shuffle.
+    Dropping copies (see ``tag_articles``) leaves the rows hash-partitioned by
+    article_id: place matching, nesting and the join of places back to
+    articles then need no further shuffle.
     """
     df = articles
     if language is not None:
@@ -118,7 +121,7 @@ def search_articles(
         df = df.where(window_prefilter(F.col("publishedAt"), first, last)).where(
             day.between(F.lit(first.date()), F.lit(last.date()))
         )
-    return tag_articles(df.dropDuplicates(["article_id"]), hazard_terms)
+    return tag_articles(df, hazard_terms)
 
 
 def distinct_tagged(tagged: DataFrame) -> DataFrame:

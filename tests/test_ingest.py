@@ -54,7 +54,7 @@ ROWS = [
 def test_batch_rules(spark, work_dir):
     terms, gaz, store = setup(spark, work_dir, ["https://a.example/stored"])
     result = G.ingest_corpus_batch(corpus(spark, ROWS), terms, gaz, store, AS_OF, 2, 100,
-                                   quarantine_path=f"{work_dir}/quarantine")
+                                   quarantine_path=f"{work_dir}/quarantine", metrics_path=f"{work_dir}/metrics")
     got = {(r["url"], r["article_id"], r["disaster_type"]) for r in result.events.collect()}
     assert got == {
         ("https://a.example/1", 1, "flood"),
@@ -68,6 +68,8 @@ def test_batch_rules(spark, work_dir):
     metrics = {r["disaster_type"]: (r["found"], r["located"], r["added"]) for r in result.metrics.collect()}
     assert metrics["earthquake"] == (1, 1, 1)
     assert metrics[None] == tuple(a + b for a, b in zip(metrics["earthquake"], metrics["flood"]))
+    kept = spark.read.parquet(f"{work_dir}/metrics").where("disaster_type is null").collect()
+    assert [(r["batch_id"], r["found"], r["located"], r["added"]) for r in kept] == [(result.batch_id, *metrics[None])]
 
 
 def test_replay_adds_nothing(spark, work_dir):
@@ -93,7 +95,9 @@ def test_cap_keeps_newest_per_keyword(spark, work_dir):
 
 def test_store_url_uniqueness_holds(spark, work_dir):
     terms, gaz, store = setup(spark, work_dir)
-    G.backfill_corpus(corpus(spark, ROWS), terms, gaz, store, AS_OF)
+    G.backfill_corpus(corpus(spark, ROWS), terms, gaz, store, AS_OF, quarantine_path=f"{work_dir}/quarantine")
+    quarantined = spark.read.parquet(f"{work_dir}/quarantine").collect()
+    assert sorted((r["item"], r["reason"]) for r in quarantined) == [("2", "no_location"), ("5", "null_source")]
     stored = store.read()
     assert stored.count() == stored.select("url").distinct().count()
     assert stored.where(F.size("locations") == 0).count() == 0

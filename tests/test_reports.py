@@ -1,9 +1,14 @@
 """The whole-page jobs agree with the single reports they bundle."""
 
+import json
 import os
+from collections import Counter
 
 from hazardgeo.operators.insights import zero_filled_grid
 from hazardgeo.plans import jobs
+from hazardgeo.plans.reports import home_dashboard, home_page
+from hazardgeo.schemas import EVENTS
+from hazardgeo.sources.tables import read_table
 
 
 def rows(df):
@@ -36,7 +41,8 @@ def test_insights_report_bundles_the_six_reports(spark, data_root):
 
 def test_home_dashboard_summary_matches_its_parts(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
-    summary = jobs.run_home_dashboard(spark, folder).collect()
+    events = read_table(spark, folder, "disaster_events")
+    summary = home_page(events, jobs.DEFAULT_AS_OF, jobs.details_request(events)).summary().collect()
     assert len(summary) == 1
     got = summary[0]
     kpis = jobs.run_dashboard_kpis(spark, folder).collect()[0]
@@ -45,6 +51,23 @@ def test_home_dashboard_summary_matches_its_parts(spark, data_root):
     assert got["marker_count"] == got["affected_locations"]
     ticker = jobs.run_active_ticker(spark, folder).collect()[0]
     assert (got["ticker"], got["ticker_items"]) == tuple(ticker)
+    sections = {"marker": got["marker_count"], "table_row": got["table_rows"], "detail_card": got["detail_cards"]}
+    elements = jobs.run_home_dashboard(spark, folder).collect()
+    assert Counter(r["section"] for r in elements) == Counter({"figures": 1, "ticker": 1, **sections})
+
+
+def test_home_dashboard_holds_the_page_content(spark):
+    # An event made up for the test.
+    event = ("a0", "Flood in Lyon", "High water", None, "https://x.example/a0", None, "2024-03-05T00:00:00Z", "Wire",
+             "flood", [("Lyon", 45.7, 4.8, "Lyon")], "x")
+    events = spark.createDataFrame([event], EVENTS)
+    page = home_dashboard(events, jobs.DEFAULT_AS_OF, events.select("doc_id"))
+    fields = {r["section"]: json.loads(r["fields"]) for r in page.collect()}
+    assert fields["marker"]["color"] == "blue" and fields["marker"]["latitude"] == 45.7
+    assert fields["detail_card"]["description"] == "High water" and fields["detail_card"]["type_label"] == "Flood"
+    assert fields["table_row"]["places"] == "Lyon"
+    assert fields["ticker"]["ticker"] == "FLOOD: Flood in Lyon"
+    assert fields["figures"]["total_events"] == 1
 
 
 def test_type_month_and_weekday_totals_agree(spark, data_root):

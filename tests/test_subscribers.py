@@ -90,3 +90,20 @@ def test_alerts_are_delivered_once(spark, work_dir, data_root):
     second = jobs.run_alert_deliveries(spark, folder, log_path=log).count()
     assert first > 0 and second == 0
     assert spark.read.parquet(log).count() == first
+
+
+def test_merging_settings_keeps_the_rest_of_the_table(spark, work_dir, data_root):
+    import os
+
+    from hazardgeo.plans import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    table, merged, again = (os.path.join(work_dir, name) for name in ("registered", "merged", "again"))
+    jobs.run_load_subscribers(spark, folder, subscriber_path=table)
+    settings = jobs.run_save_alert_preferences(spark, folder, subscriber_path=table, output_path=merged)
+    assert settings.where("form_id is not null").count() > 0
+    jobs.run_save_alert_preferences(spark, folder, subscriber_path=merged, output_path=again)
+    assert sorted(spark.read.parquet(again).collect(), key=str) == sorted(spark.read.parquet(merged).collect(), key=str)
+    unchanged = ["username", "request_id", "email", "created_at"]
+    before, after = (sorted(spark.read.parquet(path).select(unchanged).collect(), key=str) for path in (table, merged))
+    assert before == after
