@@ -5,11 +5,13 @@ are kept, so ``PERMUTATIONS`` passes give twice as many signature values. Values
 banded, and sets that agree in a band share a bucket. With a Jaccard similarity of 0.85
 two sets share none of the 20 buckets once in 2.5 million pairs.
 
-Equal sets are one node. In a bucket, every node is compared with the few members that
-meet most others in their buckets, not with all: a round compares with ``HUBS`` of them,
-and rounds go on with the next ones while buckets hold nodes that are still apart and the
-last round linked any. Buckets of up to ``HUBS + 1`` nodes are thereby compared in full.
-Every link is confirmed on the full sets. Groups are the connected components of links.
+Equal sets are one node. In a bucket, every node is first compared with the few members
+that meet most others in their buckets: a round compares with ``HUBS`` of them, and rounds
+go on with the next ones while the last round linked any. This joins large groups of copies
+without comparing all their pairs. What is then still apart in buckets that weren't compared
+in full is matched exactly: two sets can only be alike if they share one of their rarest
+shingles. Every link is confirmed on the full sets. Groups are the connected components of
+links.
 
 Words are runs of anything but ASCII white space, with A-Z lower-cased. A text of one to
 four words is a set of one sequence. A null, empty or blank text has an empty set and is
@@ -35,6 +37,8 @@ PERMUTATIONS = 40
 BAND_VALUES = 4
 BANDS = 2 * PERMUTATIONS // BAND_VALUES
 HUBS = 3
+# Shingles are counted by their hash's remainder; the counts only decide which come first.
+COUNTERS = 1 << 18
 MULTIPLIERS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 SIGNATURE_SCHEMA = "row_key long, doc_id long, n_shingles long, node long, bands array<long>"
 
@@ -125,13 +129,67 @@ def linked_nodes(rows: DataFrame, signed: DataFrame, percent: int) -> DataFrame
             able &= F.col("root") != F.col("hub_root")
         pairs = apart.join(hubs, "bucket").where(able).select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
         found = stored(confirmed(pairs, sets, percent), "links")
-        if found.isEmpty():
-            return roots
-        links = found if links is None else links.union(found)
-        roots = stored(connected_components(links), "roots")
         seen += HUBS
-        if central.where(F.col("members") > seen + 1).isEmpty():
-            return roots
+        linked = not found.isEmpty()
+        if linked:
+            links = found if links is None else links.union(found)
+            roots = stored(connected_components(links), "roots")
+        if not linked or central.where(F.col("members") > seen + 1).isEmpty():
+            break
+    rest = stored(nodes_apart(central.where(F.col("members") > seen + 1), roots), "nodes-apart")
+    if rest.isEmpty():
+        return roots
+    found = stored(confirmed(pairs_by_rare_shingles(rest.join(sets, "node"), percent), sets, percent), "links")
+    if found.isEmpty():
+        return roots
+    return stored(connected_components(found if links is None else links.union(found)), "roots")
+
+
+def nodes_apart(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``node, root`` of the members of all buckets that hold more than one group."""
+    if roots is None:
+        members = members.withColumn("root", F.col("node"))
+    else:
+        members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = members.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("greatest")).where("least < greatest")
+    return members.join(split, "bucket", "left_semi").select("node", "root").distinct()
+
+
+def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of different roots in (node, root, shingles) that can be alike by their rarest shingles.
+
+    With all sets in one order, rare shingles first, the first shingle that two alike sets
+    share has a place near the start of both: enough of either set must follow it.
+    """
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(F.pmod("shingle", F.lit(COUNTERS)).alias("counter")).count().toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted.column(0).to_numpy()] = counted.column(1).to_numpy()
+
+    def rarest(record_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in record_batches:
+            firsts = []
+            for shingles in batch.column(2):
+                values = shingles.values.to_numpy()
+                order = np.lexsort((values, counts[values % COUNTERS]))
+                firsts.append(values[order[: len(values) * (100 - percent) // 100 + 1]])
+            lengths = np.array([len(x) for x in firsts])
+            rows = np.repeat(np.arange(len(firsts)), lengths)
+            places = np.arange(len(rows)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            sizes = np.array([len(x) for x in batch.column(2)])[rows]
+            columns = [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)), pa.array(sizes), pa.array(places), pa.array(np.concatenate(firsts))]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "root", "size", "place", "shingle"])
+
+    rare = sets.select("node", "root", "shingles").mapInArrow(rarest, "node long, root long, size long, place long, shingle long")
+    rare = stored(rare, "rare-shingles")
+    longer = rare.select("shingle", *[F.col(name).alias(f"longer_{name}") for name in ("node", "root", "size", "place")])
+    # Of two alike sets the one that isn't longer has their first common shingle nearer to its start.
+    shorter = rare.where(F.col("place") * (100 + percent) <= F.col("size") * (100 - percent))
+    # Roots are paired before nodes, as the nodes of one large group needn't meet each other.
+    apart = shorter.select("shingle", "root").distinct().join(longer.select("shingle", "longer_root").distinct(), "shingle").where("root != longer_root")
+    both = apart.join(shorter, ["shingle", "root"]).join(longer, ["shingle", "longer_root"])
+    left = F.least(F.col("size") - F.col("place"), F.col("longer_size") - F.col("longer_place"))
+    able = (F.col("size") <= F.col("longer_size")) & (left * (100 + percent) >= percent * (F.col("size") + F.col("longer_size")))
+    return both.where(able).select(F.least("node", "longer_node").alias("a"), F.greatest("node", "longer_node").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:

@@ -47,5 +47,20 @@ def test_groups_equal_brute_force(spark):
     assert kept.count() == len(least)
 
 
+def test_pairs_within_a_family_of_less_alike_texts(spark):
+    """Texts with one long passage in common are alike to 0.82; only some have a partner at 0.87."""
+    passage, texts = [f"w{i}" for i in range(270)], []
+    for i in range(240):
+        own = [f"x{i}-{j}" for j in range(30)]
+        texts.append(" ".join(passage + own))
+        if i % 40 == 0:
+            texts.append(" ".join(passage + own[:10] + [f"y{i}-{j}" for j in range(20)]))
+    rows = [(i, each) for i, each in enumerate(texts)]
+    want, least = brute_force([(*row, "x") for row in rows])
+    assert len(least) == len(rows) - 6
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
