@@ -2,12 +2,15 @@
 
 Texts are canonicalised to templates: numbers, units after them and capitalised names
 become typed slots. Windows of ``WINDOW`` template words are hashed and joined with those
-of the benchmark. The slot values under all windows that a document shares with a
-question must then correspond one to one (every "Anna" became "Maria"); otherwise the
-match is chance and is dropped.
+of the benchmark; a shorter question is one window of its whole length. Windows with fewer
+than ``PLAIN`` plain words say too little as templates and must agree word for word.
 
-Everything is built-in column functions. Windows with more slots than words say too
-little to count, and questions or documents below ``WINDOW`` words have none. Null and
+A document can hold a question several times, also with other values. Each run of
+successive shared windows is an occurrence of its own, and its slot values must correspond
+one to one (every "Anna" became "Maria"); otherwise it is chance. One such occurrence is
+enough.
+
+Everything is built-in column functions. Null and
 empty texts match nothing; repeated rows get equal results; an empty benchmark finds
 nothing.
 """
@@ -15,6 +18,7 @@ nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from hazardgeo.sources.tables import read_table
 
 WINDOW = 10
+PLAIN = 5
 # Benchmarks of more windows than this are joined by a shuffle instead of a broadcast.
 MAX_BROADCAST_WINDOWS = 200_000
 TOKEN = r"\p{Nd}+(?:[.,]\p{Nd}+)*|\p{L}+"
@@ -64,32 +69,67 @@ def is_slot(form: Column) -> Column:
     return form.startswith("0")
 
 
-def windows_of(template: Column) -> Column:
-    """The hash of each window of a template."""
-    starts = F.sequence(F.lit(0), F.size(template) - WINDOW)
-    # Reading single elements costs the same anywhere; a slice would copy the whole array each time.
-    hashes = F.transform(starts, lambda at: F.xxhash64(*[F.get(template, at + i) for i in range(WINDOW)]))
-    return F.when(F.size(template) >= WINDOW, hashes).otherwise(F.array().cast("array<bigint>"))
+def spans(parts: Column, length: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """At each place, the ``length`` parts from there combined; undefined where fewer follow."""
+    if length == 1:
+        return parts
+    half = length // 2 if length % 2 == 0 else length - 1
+    rest = half if length % 2 == 0 else 1
+    # Longer spans are made of shorter ones, which reads far fewer elements than combining each anew.
+    return let(spans(parts, half, combine), lambda firsts: F.transform(
+        firsts, lambda first, at: combine(first, F.get(firsts if rest == half else parts, at + half))
+    ))
+
+
+def windows_of(tokens: Column, template: Column, length: int) -> Column:
+    """The hash of the window of ``length`` tokens at each place, null where fewer follow."""
+    hashes = spans(F.transform(template, lambda form: F.xxhash64(form)), length, lambda a, b: F.xxhash64(a, b))
+    slots = spans(F.transform(template, lambda form: is_slot(form).cast("int")), length, lambda a, b: a + b)
+
+    def window(template_hash: Column, at: Column, slots: Column) -> Column:
+        exact = F.xxhash64(*[F.get(tokens, at + i) for i in range(length)])
+        whole = F.when(F.get(slots, at) <= length - PLAIN, template_hash).otherwise(exact)
+        return F.when(at <= F.size(tokens) - length, whole)
 
+    return let(slots, lambda slots: F.transform(hashes, lambda template_hash, at: window(template_hash, at, slots)))
 
-def slot_values(tokens: Column, template: Column, start: Column) -> Column:
+
+def slot_values(tokens: Column, template: Column, start: Column, length: Column) -> Column:
     """The texts under the slots of the window that begins at ``start`` (from 0)."""
-    window = F.arrays_zip(F.slice(tokens, start + 1, WINDOW).alias("value"), F.slice(template, start + 1, WINDOW).alias("form"))
+    window = F.arrays_zip(F.slice(tokens, start + 1, length).alias("value"), F.slice(template, start + 1, length).alias("form"))
     return F.transform(F.filter(window, lambda x: is_slot(x["form"])), lambda x: x["value"])
 
 
-def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """``window, item_id, item_values`` of all windows that hold enough plain words."""
+def benchmark_windows(benchmark: DataFrame, lengths: list[int]) -> DataFrame:
+    """``window, item_id, question, item_start, length, item_values`` of all windows."""
+    questions = benchmark.select("item_id", F.xxhash64("text").alias("question"), tokens_of(F.col("text")).alias("tokens"))
 
-    def of_tokens(tokens: Column) -> Column:
-        return let(template_of(tokens), lambda template: F.transform(
-            windows_of(template),
-            lambda window, start: F.struct(window.alias("window"), slot_values(tokens, template, start).alias("item_values")),
-        ))
+    def of_length(length: int) -> DataFrame:
+        def of_template(template: Column) -> Column:
+            return F.transform(windows_of(F.col("tokens"), template, length), lambda window, start: F.struct(
+                window.alias("window"), start.alias("item_start"), F.lit(length).alias("length"),
+                slot_values(F.col("tokens"), template, start, F.lit(length)).alias("item_values"),
+            ))
+
+        fitting = questions.where(F.least(F.size("tokens"), F.lit(WINDOW)) == length)
+        return fitting.select("item_id", "question", F.explode(let(template_of(F.col("tokens")), of_template)).alias("each"))
 
-    windows = benchmark.select("item_id", F.explode(let(tokens_of(F.col("text")), of_tokens)).alias("each"))
-    windows = windows.select("item_id", "each.*")
-    return windows.where(F.size("item_values") <= WINDOW // 2).dropDuplicates()
+    windows = reduce(DataFrame.union, map(of_length, lengths)).select("item_id", "question", "each.*")
+    return windows.where("window is not null").dropDuplicates()
+
+
+def occurrences(windows: Column) -> Column:
+    """The sorted shared windows, parted into runs that go on in the document as in the question."""
+
+    def begins(at: Column) -> Column:
+        last, this = F.get(windows, at - 1), F.get(windows, at)
+        same = [last[name].eqNullSafe(this[name]) for name in ("item_id", "question", "shift")]
+        return ~(same[0] & same[1] & same[2] & (last["start"] + 1).eqNullSafe(this["start"]))
+
+    firsts = F.filter(F.sequence(F.lit(0), F.size(windows) - 1), begins)
+    return let(firsts, lambda firsts: F.transform(
+        firsts, lambda first, i: F.slice(windows, first + 1, F.coalesce(F.get(firsts, i + 1), F.size(windows)) - first)
+    ))
 
 
 def one_to_one(distinct: Column) -> Column:
@@ -101,29 +141,39 @@ def one_to_one(distinct: Column) -> Column:
 
 def with_leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with ``leaked_items``, the ids of the benchmark questions each row repeats."""
-    theirs = benchmark_windows(benchmark)
+    sizes = benchmark.select(F.least(F.size(tokens_of(F.col("text"))), F.lit(WINDOW)).alias("length")).where("length > 0").distinct()
+    lengths = sorted(row.length for row in sizes.collect()) or [WINDOW]
+    theirs = benchmark_windows(benchmark, lengths)
     if theirs.count() <= MAX_BROADCAST_WINDOWS:
         theirs = F.broadcast(theirs)
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
     row_key = F.xxhash64("doc_id", text)
-    ours = docs.select(row_key.alias("row_key"), let(let(tokens_of(text), template_of), windows_of).alias("windows"))
+
+    def all_windows(tokens: Column) -> Column:
+        # One window of each length for every token, so that a place tells the start.
+        return let(template_of(tokens), lambda template: F.struct(
+            F.size(tokens).alias("n_tokens"), F.concat(*[windows_of(tokens, template, length) for length in lengths]).alias("windows")
+        ))
+
+    ours = docs.select(row_key.alias("row_key"), let(tokens_of(text), all_windows).alias("ours"))
     # The outer form, as Spark would compute the windows again to filter empty arrays before the plain one.
-    shared = ours.select("row_key", F.posexplode_outer("windows").alias("start", "window")).join(theirs, "window")
+    placed = ours.select("row_key", F.col("ours.n_tokens").alias("n_tokens"), F.posexplode_outer("ours.windows").alias("place", "window"))
+    start = F.expr("place % n_tokens")
+    shared = placed.join(theirs, "window").withColumn("start", start).withColumn("shift", F.col("start") - F.col("item_start"))
     # Only equal rows share a key, so copies of a text are spread over tasks.
-    hits = shared.groupBy("row_key").agg(F.collect_set(F.struct("start", "item_id", "item_values")).alias("shared_windows"))
+    hits = shared.groupBy("row_key").agg(F.collect_set(F.struct("item_id", "question", "shift", "start", "length", "item_values")).alias("shared_windows"))
     joined = docs.withColumn("row_key", row_key).join(hits, "row_key", "left")
-    items = F.array_distinct(F.transform("shared_windows", lambda x: x["item_id"]))
 
     def matching(tokens: Column, template: Column) -> Column:
         def pairs(window: Column) -> Column:
-            ours = slot_values(tokens, template, window["start"])
+            ours = slot_values(tokens, template, window["start"], window["length"])
             return F.arrays_zip(ours.alias("ours"), window["item_values"].alias("theirs"))
 
-        def values_match(item: Column) -> Column:
-            windows = F.filter("shared_windows", lambda x: x["item_id"] == item)
+        def values_match(windows: Column) -> Column:
             return let(F.array_distinct(F.flatten(F.transform(windows, pairs))), one_to_one)
 
-        return F.array_sort(F.filter(items, values_match))
+        found = F.filter(let(F.array_sort("shared_windows"), occurrences), values_match)
+        return F.array_sort(F.array_distinct(F.transform(found, lambda windows: F.get(windows, F.lit(0))["item_id"])))
 
     leaked = let(tokens_of(text), lambda tokens: let(template_of(tokens), lambda template: matching(tokens, template)))
     leaked = F.when(F.col("shared_windows").isNotNull(), leaked)
