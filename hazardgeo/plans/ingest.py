@@ -540,10 +540,14 @@ def process_raw_news_file(
     Each element is processed on its own (no URL deduplication). An element
     with a null source is skipped with reason null_source, one without a
     resolved place with reason no_location; a file that is not an array is
-    reported as not_a_json_array. Positions are array indexes within a file.
+    reported as not_a_json_array. Positions are array indexes within a file; an
+    array too long for one file can lie in folders ``first_position=N``, which
+    tell the index of their file's first element.
     The skipped elements and the counts are kept below ``report_path`` if given.
     """
     rows, malformed = read_json_arrays(spark, input_path, TAGGED_RAW)
+    if "first_position" in rows.columns:
+        rows = rows.withColumn("position", F.col("first_position") + F.col("position")).drop("first_position")
     located = with_places(rows, gazetteer, keys=("file", "position")).checkpoint()
     processed = flatten_event(located.where("located")).select(*PROCESSED_COLUMNS)
     write_json_lines(processed, output_path)

@@ -26,8 +26,8 @@ def read_json_arrays(spark: SparkSession, path: str, element: T.StructType) -> t
     text = spark.read.text(path, wholetext=True)
     extra = [c for c in text.columns if c != "value"]
     # Parsing with a schema alone would also take a single object, or an array followed by other text.
-    enclosed = F.concat(F.lit('{"items":'), "value", F.lit("}"))
-    is_array = F.ltrim("value").startswith("[") & F.try_parse_json(enclosed).isNotNull()
+    parts = F.from_json(F.concat(F.lit("["), "value", F.lit(',"end"]')), "array<string>")
+    is_array = (F.size(parts) == 2) & F.get(parts, F.lit(0)).startswith("[") & (F.get(parts, F.lit(1)) == "end")
     files = text.select(
         F.input_file_name().alias("file"),
         *extra,

@@ -24,6 +24,14 @@ def test_read_arrays_keeps_order_and_reports_malformed(spark, work_dir):
     assert [r["reason"] for r in malformed.collect()] == ["not_a_json_array"] * 4
 
 
+def test_a_repeated_key_does_not_reject_the_file(spark, work_dir):
+    with open(os.path.join(work_dir, "a.json"), "w") as f:
+        f.write('\n[{"title": "one", "url": "u", "url": "u"}, {"title": "two"}]\n')
+    rows, malformed = read_json_arrays(spark, work_dir, RAW_ARTICLE)
+    assert [r["title"] for r in rows.orderBy("position").collect()] == ["one", "two"]
+    assert malformed.count() == 0
+
+
 def test_json_lines_round_trip_keeps_nulls(spark, work_dir):
     df = spark.createDataFrame([(None, "t", None, None, None, None, None, None)], RAW_ARTICLE)
     target = os.path.join(work_dir, "out")
