@@ -2,7 +2,8 @@
 
 Each batch of changes (new, revised and deleted documents) becomes signed counts: what a
 document adds now less what it added before. Deltas lie in one folder per batch and
-version, so a batch that is committed again replaces itself, and totals are plain sums.
+version, and totals are plain sums. The last batch replaces itself when it is committed
+again; an earlier one is left as it is, since later ones build on it.
 
 Texts are only read when they change. In a batch, an id's last row by ``revision`` (0
 where the column is missing) counts, and of equal ones the longest text. A null id can't
@@ -28,7 +29,7 @@ from hazardgeo.sources.tables import read_table
 
 # How the tokenizer's rank files split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-DELTA_SCHEMA = "doc_id long, source string, lang string, n_docs long, n_tokens long, batch string, version string"
+DELTA_SCHEMA = "doc_id long, source string, lang string, n_docs long, n_tokens long, place long, batch string, version string"
 
 
 @cache
@@ -73,8 +74,13 @@ class TokenTotals:
     def commit(self, batch: str, changes: DataFrame) -> None:
         """Add changes (doc_id, source, lang, text and, if wanted, deleted and revision).
 
-        Batches are committed in order; only the last one may be committed again.
+        New batches are committed in order. Any batch may be committed again at any time.
         """
+        places = {row.batch: row.place or 0 for row in self.deltas().groupBy("batch").agg(F.max("place").alias("place")).collect()}
+        latest = max(places.values(), default=0)
+        place = places.get(batch, latest + 1)
+        if place < latest:
+            return
         deleted = F.coalesce("deleted", F.lit(False)) if "deleted" in changes.columns else F.lit(False)
         revision = F.col("revision").cast("long") if "revision" in changes.columns else F.lit(0)
         rows = with_token_counts(
@@ -95,7 +101,12 @@ class TokenTotals:
         columns = ["doc_id", "source", "lang", "n_docs", "n_tokens"]
         signed = now.select(columns).union(before.select(columns)).union(unnamed.select(columns))
         changed = summed(signed, ["doc_id", "source", "lang"])
-        labelled = changed.withColumns({"batch": F.lit(batch), "version": F.lit(self.version)})
+        # A row that counts nothing, so that a batch without any change is known as committed too.
+        mark = self.spark.range(1).select(
+            F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("lang"),
+            F.lit(0).cast("long").alias("n_docs"), F.lit(0).cast("long").alias("n_tokens"),
+        )
+        labelled = changed.select(columns).union(mark).withColumns({"place": F.lit(place).cast("long"), "batch": F.lit(batch), "version": F.lit(self.version)})
         writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("version", "batch").parquet(self.path)
 
@@ -105,8 +116,19 @@ class TokenTotals:
 
 
 def token_totals_report(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
-    """Token totals of the folder's documents, committed as one batch to a new store."""
+    """Token totals of the folder's documents, after revisions, deletions and repeated batches.
+
+    A tenth of the documents first arrives with half its text and is revised; another tenth
+    is deleted and comes back. The totals are those of the documents as they are.
+    """
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     store = TokenTotals(spark, new_work_path(spark, "token-totals"), rank_file)
-    store.commit("first", read_table(spark, folder, "documents"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
+    tenth = F.pmod(F.col("doc_id").cast("long"), F.lit(10))
+    half = F.expr("left(text, char_length(text) div 2)")
+    arrived = docs.withColumn("text", F.when(tenth == 1, half).otherwise(F.col("text")))
+    changed = docs.where(tenth.isin(1, 2)).withColumn("deleted", tenth == 2)
+    batches = {"arrived": arrived, "changed": changed, "restored": docs.where(tenth == 2)}
+    for batch in [*batches, "arrived", "changed"]:
+        store.commit(batch, batches[batch])
     return store.totals()
