@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardgeo.llm.boosted_trees import Tree, fit, log_odds
-from hazardgeo.llm.page_tree import Block, features, parse, text_of
+from hazardgeo.llm.page_tree import LOOSE, Block, features, parse, text_of
 from hazardgeo.llm.text_arrays import slices
 from hazardgeo.sources.tables import read_table
 
@@ -38,6 +38,7 @@ FURNITURE = [
     ("nav", "links"), ("header", "links"), ("aside", "text"), ("footer", "text"), ('div class="ad"', "text"), ('div class="sidebar"', "links"), ('div class="menu"', "links"),
     ('div class="comments"', "text"), ('section id="comments"', "text"), ('div class="cookie-notice"', "text"), ('div class="related"', "links"), ("form", "text"),
     ('div class="share"', "links"), ('div class="newsletter signup"', "text"), ('div id="footer"', "text"), ('div class="alert"', "text"),
+    ("p", "row"),
 ]
 
 
@@ -49,18 +50,22 @@ def made_page(rng: random.Random, texts: list[str]) -> str:
         words = rng.choice(texts).split()
         if kind == "links":
             inner = "<ul>" + "".join(f'<li><a href="/">{" ".join(words[i : i + 2])}</a></li>' for i in range(rng.randrange(2, 9))) + "</ul>"
+        elif kind == "row":
+            inner = " | ".join(f'<a href="/">{" ".join(words[i : i + 2])}</a>' for i in range(rng.randrange(2, 9)))
         else:
             said = [" ".join(words[: rng.randrange(3, 40)]) for _ in range(rng.randrange(1, 4))]
             inner = "".join(f"<p>{text}</p>" for text in said) if rng.random() < 0.5 else said[0]
         return f"<{frame}>{inner}</{frame.split()[0]}>"
 
-    frame = rng.choice(TEXT_FRAMES)
+    frame = rng.choice([*TEXT_FRAMES, ""])
     body = [f"<p {MARK}>{rng.choice(texts)}</p>" for _ in range(rng.randrange(1, 9))]
     if rng.random() < 0.8:
         body.insert(0, f"<h1 {MARK}>{' '.join(rng.choice(texts).split()[: rng.randrange(1, 12)])}</h1>")
     if rng.random() < 0.3:
         body.insert(rng.randrange(1, len(body) + 1), furniture())
-    text = f"<{frame} {MARK}>{''.join(body)}</{frame.split()[0]}>"
+    text = "".join(body)
+    if frame:
+        text = f"<{frame} {MARK}>{text}</{frame.split()[0]}>"
     if rng.random() < 0.3:
         text = f"<div {MARK}>{furniture()}{text}{furniture()}</div>"
     before, after = ("".join(furniture() for _ in range(rng.randrange(4))) for _ in range(2))
@@ -109,9 +114,11 @@ def main_texts(pages: list[str], model: list[Tree]) -> list[str]:
     cuts, out = np.cumsum([len(blocks) for blocks in parsed]), []
     for blocks, own in zip(parsed, np.split(odds, cuts[:-1]), strict=True):
         decide(blocks, own)
-        # Text outside any block counts as main text only when the page has no blocks.
-        texts = text_of(blocks[0]) if len(blocks) == 1 else [x for child in blocks[0].children if child.score > 0 for x in text_of(child)]
-        out.append("\n\n".join(texts))
+        # A page of nothing but loose text has no furniture to tell it from.
+        if all(block.tag == LOOSE for block in blocks[1:]):
+            for block in blocks[1:]:
+                block.score = 1.0
+        out.append("\n\n".join(text_of(blocks[0])))
     return out
 
 

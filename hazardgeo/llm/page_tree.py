@@ -18,7 +18,8 @@ INLINE = {
 # An element that ends when the next of its kind begins.
 ENDS_WITH_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-TAG_GROUPS = [{"nav"}, {"header"}, {"footer"}, {"aside"}, {"form", "button", "fieldset"}, {"ul", "ol", "dl"}, {"li"}, {"p"}, HEADINGS, {"article", "main"}, {"div", "section"}, {"table"}]
+LOOSE = "#text"  # a run of text that stands directly in the page, as a block of its own
+TAG_GROUPS = [{"nav"}, {"header"}, {"footer"}, {"aside"}, {"form", "button", "fieldset"}, {"ul", "ol", "dl"}, {"li"}, {"p", LOOSE}, HEADINGS, {"article", "main"}, {"div", "section"}, {"table"}]
 ATTRIBUTE_WORD = re.compile(r"[a-z]+")
 FURNITURE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "sponsor", "sponsored", "promo", "nav", "navbar", "menu", "breadcrumb", "breadcrumbs", "header", "masthead",
@@ -49,11 +50,26 @@ def parse(html: str) -> list[Block]:
     """All blocks of a page, parents first; the first is the page."""
     top = Block("body", set(), None)
     blocks, open_blocks, links, at = [top], [top], 0, 0
+
+    def text_block(begin: bool) -> Block:
+        """The block that text now belongs to; directly in the page, a run of text begins one."""
+        if len(open_blocks) > 1:
+            return open_blocks[-1]
+        if top.items and top.items[-1].tag == LOOSE:
+            return top.items[-1]
+        if not begin:
+            return top
+        block = Block(LOOSE, set(), top)
+        block.place = len(top.items)
+        top.items.append(block)
+        blocks.append(block)
+        return block
+
     while at < len(html):
         tag = TAG.search(html, at)
         text = unescape(html[at : tag.start() if tag else len(html)])
-        if text:
-            block = open_blocks[-1]
+        block = text_block(begin=bool(text.strip()))
+        if text and block is not top:
             block.items.append(text)
             size = len(text) - text.count(" ")
             block.size += size
@@ -67,9 +83,10 @@ def parse(html: str) -> list[Block]:
         if name == "a":
             links = 0 if tag[1] else 1
         if name in INLINE or name in EMPTY:
-            open_blocks[-1].tags += not tag[1]
-            if name == "br":
-                open_blocks[-1].items.append(" ")
+            block = text_block(begin=False)
+            block.tags += not tag[1]
+            if name == "br" and block is not top:
+                block.items.append(" ")
             elif name == "hr":
                 open_blocks[-1].items.append(Block("hr", set(), open_blocks[-1]))
         elif tag[1]:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from hazardgeo.llm.boosted_trees import fit, log_odds
-from hazardgeo.llm.main_text import extract_main_text, made_page
+from hazardgeo.llm.main_text import extract_main_text, made_page, main_texts, train
 from hazardgeo.llm.page_tree import parse, text_of
 
 ARTICLE = "The river rose by two metres overnight &amp; the lower town was cleared before dawn. Nobody was hurt."
@@ -33,6 +33,12 @@ def test_article_is_kept_and_the_rest_dropped(spark):
     assert len(got) == len(rows)
 
 
+def test_loose_text_beside_blocks_is_judged_too():
+    text = " ".join([ARTICLE.replace("&amp;", "and")] * 3)
+    page = f'<body><div class="menu">{FURNITURE}</div>{text}<br><br>{text}<div id="footer">All rights reserved.</div><a href="/">Home</a> | <a href="/w">World</a></body>'
+    assert main_texts([page], train(sample_pages(80))) == [f"{text} {text}"]
+
+
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
