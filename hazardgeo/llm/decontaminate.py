@@ -83,8 +83,9 @@ def spans(parts: Column, length: int, combine: Callable[[Column, Column], Column
 
 def windows_of(tokens: Column, template: Column, length: int) -> Column:
     """The hash of the window of ``length`` tokens at each place, null where fewer follow."""
-    hashes = spans(F.transform(template, lambda form: F.xxhash64(form)), length, lambda a, b: F.xxhash64(a, b))
-    slots = spans(F.transform(template, lambda form: is_slot(form).cast("int")), length, lambda a, b: a + b)
+    # Bound first: inside the lambdas of longer spans an unbound array would be computed for every place.
+    hashes = let(F.transform(template, lambda form: F.xxhash64(form)), lambda parts: spans(parts, length, lambda a, b: F.xxhash64(a, b)))
+    slots = let(F.transform(template, lambda form: is_slot(form).cast("int")), lambda parts: spans(parts, length, lambda a, b: a + b))
 
     def window(template_hash: Column, at: Column, slots: Column) -> Column:
         exact = F.xxhash64(*[F.get(tokens, at + i) for i in range(length)])
