@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hazardgeo.functions.time import parse_published, utc_literal, utc_sql
-from hazardgeo.operators.places import locate, located_sql
+from hazardgeo.operators.places import RESOLVED_GAZETTEER_SQL, geocode_locations, locate, located_sql, nest_locations
 from hazardgeo.sources.corpus import (
     latest_per_keyword,
     search_articles,
@@ -89,17 +89,26 @@ def newest_first(published_ts: Column) -> Column:
     return F.coalesce(-F.unix_micros(published_ts), F.lit(LAST))
 
 
-def with_places(rows: DataFrame, gazetteer: DataFrame, keys=("article_id",)) -> DataFrame:
+def with_places(
+    rows: DataFrame, gazetteer: DataFrame, keys=("article_id",), mentions: DataFrame | None = None
+) -> DataFrame:
     """Add locations, location_count and located to raw article rows.
 
     Places come from title and description of rows whose source struct is not
     null; located is true when at least one place resolved and the source is
     present. A row may repeat (copies, several keywords); each distinct key is
     located once.
+
+    ``mentions`` (keys..., name) replaces the gazetteer matcher by a recogniser of the
+    caller's: the gazetteer then only resolves its names. Null names and names it lacks
+    drop out alone, and repeats count once.
     """
     keys = list(keys)
-    docs = rows.where(F.col("source").isNotNull()).select(*keys, "title", "description")
-    nested = locate(docs, gazetteer, keys)
+    if mentions is None:
+        docs = rows.where(F.col("source").isNotNull()).select(*keys, "title", "description")
+        nested = locate(docs, gazetteer, keys)
+    else:
+        nested = nest_locations(geocode_locations(mentions.select(*keys, "name"), gazetteer), keys)
     joined = rows.join(nested, keys, "left")
     return joined.withColumn(
         "located", F.col("source").isNotNull() & F.col("locations").isNotNull()
@@ -224,6 +233,7 @@ def ingest_corpus_batch(
     with_metrics: bool = True,
     metrics_path: str | None = None,
     quarantine_unlocated: bool = False,
+    mentions: DataFrame | None = None,
 ) -> IngestResult:
     """One scheduled run over the corpus; appends one batch to ``store``.
 
@@ -234,6 +244,8 @@ def ingest_corpus_batch(
     ``per_keyword=None`` give the uncapped, undated backfill, where unparseable
     publication texts rank after every parseable one. The per-keyword metrics
     are kept below ``metrics_path`` if it is given, one folder per batch.
+    ``mentions`` (article_id, name) are the places each article names, if the
+    caller has a recogniser of its own.
     """
     if batch_id is None:
         batch_id = store.next_batch_id()
@@ -243,7 +255,7 @@ def ingest_corpus_batch(
     kept = latest_per_keyword(tagged, per_keyword) if per_keyword is not None else tagged
     # Cut once: places are matched on these rows and joined back to them, and a
     # checkpoint keeps their partitioning by article, so neither side shuffles.
-    working = with_places(kept.checkpoint(), gazetteer).checkpoint()
+    working = with_places(kept.checkpoint(), gazetteer, mentions=mentions).checkpoint()
     order = [F.col("keyword_rank"), newest_first(F.col("published_ts")), F.col("article_id")]
     winners = first_per_url(working.where("located"), order)
     new = exclude_stored(winners, store.urls(exclude_batch=batch_id), working.where("located"))
@@ -268,10 +280,12 @@ def backfill_corpus(
     as_of: datetime,
     batch_id: int | None = None,
     quarantine_path: str | None = None,
+    mentions: DataFrame | None = None,
 ) -> IngestResult:
     """The whole English corpus at once: no date window, landing bound or cap.
 
-    Articles without a source or a place are quarantined."""
+    Articles without a source or a place are quarantined. ``mentions`` are as in
+    ``ingest_corpus_batch``."""
     return ingest_corpus_batch(
         articles,
         hazard_terms,
@@ -285,6 +299,7 @@ def backfill_corpus(
         collected_bound=False,
         with_metrics=False,
         quarantine_unlocated=True,
+        mentions=mentions,
     )
 
 
@@ -572,9 +587,11 @@ AS_OF_SQL = "TIMESTAMP '2024-03-08 00:00:00'"
 LAST_SQL = "9223372036854775807"
 
 
-def corpus_events_sql(window: str, cap: int | None, order: str, stamp: str) -> str:
+def corpus_events_sql(window: str, cap: int | None, order: str, stamp: str, located: str | None = None) -> str:
     """Stored events of one corpus run: tagged candidates in ``window``, at most
-    ``cap`` per keyword, located, first per URL by ``order``, new URLs only."""
+    ``cap`` per keyword, located (by ``located``, rows (doc, locations), if given),
+    first per URL by ``order``, new URLs only."""
+    located = located or located_sql("SELECT article_id AS doc, title, description FROM capped WHERE source IS NOT NULL")
     capped = "SELECT * FROM tagged"
     if cap is not None:
         capped = f"""SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY disaster_type
@@ -582,7 +599,7 @@ def corpus_events_sql(window: str, cap: int | None, order: str, stamp: str) -> s
     return f"""
 WITH tagged AS ({tagged_articles_sql(window)}),
      capped AS ({capped}),
-     loc AS ({located_sql("SELECT article_id AS doc, title, description FROM capped WHERE source IS NOT NULL")}),
+     loc AS ({located}),
      ok AS (SELECT c.*, l.locations FROM capped c JOIN loc l ON l.doc = c.article_id
             WHERE c.source IS NOT NULL),
      win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY {order}) AS r1 FROM ok)
@@ -601,6 +618,16 @@ INGEST_CORPUS_BATCH_SQL = corpus_events_sql(search_window_sql(2), 100, SCHEDULED
 
 BACKFILL_CORPUS_SQL = corpus_events_sql("language = 'en'", None, SCHEDULED_ORDER_SQL, AS_OF_SQL)
 
+MARKED_PLACES_SQL = f"""
+SELECT doc, list({{'name': m.name, 'latitude': latitude, 'longitude': longitude, 'address': address}} ORDER BY m.name) AS locations
+FROM (SELECT DISTINCT article_id AS doc, s.text AS name FROM (SELECT article_id, unnest(spans) AS s FROM entity_annotations)
+      WHERE s.label IN ('GPE', 'LOC')) m JOIN ({RESOLVED_GAZETTEER_SQL}) r ON r.name = m.name GROUP BY doc
+"""
+
+INGEST_SUPPLIED_MENTIONS_SQL = corpus_events_sql(
+    "language = 'en'", None, SCHEDULED_ORDER_SQL, "TIMESTAMP '2024-07-01 00:00:00'", MARKED_PLACES_SQL
+)
+
 INGEST_METRICS_SQL = f"""
 WITH tagged AS ({tagged_articles_sql(search_window_sql(2))}),
      capped AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY disaster_type

@@ -21,8 +21,13 @@ from hazardgeo.operators import corpus_reports as C
 from hazardgeo.operators import insights as I
 from hazardgeo.operators import monitor as M
 from hazardgeo.operators import places as P
+from hazardgeo.operators.country_situation import country_situation_report
+from hazardgeo.operators.first_reports import source_first_reports
+from hazardgeo.operators.incidents import disaster_incidents
+from hazardgeo.operators.keyword_suggestions import suggest_search_keywords
 from hazardgeo.operators import subscribers as S
 from hazardgeo.plans import ingest as G
+from hazardgeo.plans.refresh import refresh_event_locations
 from hazardgeo.sources.corpus import latest_per_keyword, search_articles, distinct_tagged
 from hazardgeo.schemas import SUBSCRIBER_SETTINGS, SUBSCRIBERS
 from hazardgeo.sources.events import EventStore, path_exists, read_events, write_quarantine
@@ -37,6 +42,9 @@ DEFAULT_FROM = date_text(DEFAULT_AS_OF, 7)
 DEFAULT_TO = date_text(DEFAULT_AS_OF)
 SERIES_FIRST_DAY = date(2024, 1, 2)
 SERIES_LAST_DAY = date(2024, 7, 1)
+LABELLED_AS_OF = datetime(2024, 7, 1, tzinfo=timezone.utc)
+SITUATION_FROM = date(2024, 3, 1)
+SITUATION_TO = date(2024, 3, 31)
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -137,6 +145,27 @@ def run_emerging_hotspots(spark: SparkSession, folder: str, as_of: datetime = DE
     return I.emerging_hotspots(_countries(spark, folder), as_of)
 
 
+def run_disaster_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored events grouped into incidents: one hazard at one place, no pause above 48 hours."""
+    return disaster_incidents(_events(spark, folder))
+
+
+def run_country_situation_report(spark: SparkSession, folder: str, from_date: date = SITUATION_FROM,
+                                 to_date: date = SITUATION_TO) -> DataFrame:
+    """Per country: events of the period and of the one before, main hazard, places and latest news."""
+    return country_situation_report(_events(spark, folder), from_date, to_date)
+
+
+def run_source_first_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Per news source: how many stored events it was the first to publish."""
+    return source_first_reports(_events(spark, folder), *_ingest_inputs(spark, folder))
+
+
+def run_suggest_search_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Words typical of each hazard type that find English articles today's keywords miss."""
+    return suggest_search_keywords(_events(spark, folder), _t(spark, folder, "articles"), _t(spark, folder, "hazard_terms"))
+
+
 def run_stored_duplicate_urls(spark: SparkSession, folder: str) -> DataFrame:
     """URLs the event store holds more than once, with first and last doc_id."""
     return I.stored_duplicate_urls(_events(spark, folder))
@@ -602,6 +631,33 @@ def backfill_run(
     return G.backfill_corpus(articles, terms, gazetteer, store, as_of, quarantine_path=quarantine)
 
 
+def marked_mentions(annotations: DataFrame) -> DataFrame:
+    """(article_id, name) of the places that readers marked in articles."""
+    marked = annotations.select("article_id", F.explode("spans").alias("span")).where(F.col("span.label").isin(*P.PLACE_LABELS))
+    return marked.select("article_id", F.col("span.text").alias("name"))
+
+
+def run_ingest_supplied_mentions(
+    spark: SparkSession, folder: str, mentions: DataFrame | None = None, store_path: str | None = None,
+    quarantine_path: str | None = None, as_of: datetime = LABELLED_AS_OF,
+) -> DataFrame:
+    """Events stored by the backfill when the places come from the caller's own recogniser,
+    as rows (article_id, name); by default, the places that readers marked."""
+    if mentions is None:
+        mentions = marked_mentions(_t(spark, folder, "entity_annotations"))
+    return G.backfill_corpus(
+        *_ingest_inputs(spark, folder), event_store(spark, folder, store_path), as_of,
+        quarantine_path=quarantine_path or new_work_path(spark, "quarantine"), mentions=mentions,
+    ).events
+
+
+def run_refresh_event_locations(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """A new version of the event table with places found anew, and what changed in each event."""
+    return refresh_event_locations(
+        _events(spark, folder), _t(spark, folder, "gazetteer"), output_path or new_work_path(spark, "events-refreshed")
+    )
+
+
 def run_backfill_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Events stored by processing the whole English corpus at once."""
     return backfill_run(spark, folder).events

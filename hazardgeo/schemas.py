@@ -149,6 +149,29 @@ ALERT_PREFS = T.StructType(
     ]
 )
 
+# Place names that a reader marked in an article; start and end count characters of the field.
+ENTITY_ANNOTATIONS = T.StructType(
+    [
+        T.StructField("annotation_id", T.LongType()),
+        T.StructField("article_id", T.LongType()),
+        T.StructField("annotator", T.StringType()),
+        T.StructField(
+            "spans",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("field", T.StringType()),
+                        T.StructField("start", T.LongType()),
+                        T.StructField("end", T.LongType()),
+                        T.StructField("text", T.StringType()),
+                        T.StructField("label", T.StringType()),
+                    ]
+                )
+            ),
+        ),
+    ]
+)
+
 # Rows an ingest or report skipped, with the reason.
 QUARANTINE = T.StructType(
     [

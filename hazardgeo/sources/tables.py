@@ -16,6 +16,7 @@ TABLE_SCHEMAS = {
     "disaster_events": schemas.EVENTS,
     "signups": schemas.SIGNUPS,
     "alert_prefs": schemas.ALERT_PREFS,
+    "entity_annotations": schemas.ENTITY_ANNOTATIONS,
 }
 
 # Largest dimension table this library broadcasts or brings to the driver.

@@ -21,6 +21,7 @@ TABLES = [
     "disaster_events",
     "signups",
     "alert_prefs",
+    "entity_annotations",
 ]
 
 
