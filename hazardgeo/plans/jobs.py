@@ -323,6 +323,19 @@ def run_place_entity_model(spark: SparkSession, folder: str) -> DataFrame:
     return place_model.recognised_places(fitted)
 
 
+def run_compare_place_finders(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
+    """Names that readers labelled in articles beside those that gazetteer matching and a
+    recogniser trained on readers' labels find. Precision, recall and F1 of both finders are
+    written to ``report_path`` (a fresh shared folder when none is given)."""
+    from hazardgeo.operators import place_tagger
+
+    compared = place_tagger.compare_place_finders(
+        _t(spark, folder, "articles"), _t(spark, folder, "entity_annotations"), _t(spark, folder, "gazetteer")
+    ).checkpoint()
+    place_tagger.finder_scores(compared).write.parquet(report_path or new_work_path(spark, "finder-scores"))
+    return compared
+
+
 def run_ungeocoded_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Found place names that no gazetteer row can resolve, with article counts."""
     return P.ungeocoded_mentions(_mentions(spark, folder), _t(spark, folder, "gazetteer"))
