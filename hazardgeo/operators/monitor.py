@@ -10,7 +10,7 @@ returns exactly one row even when nothing matches.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,27 +35,46 @@ def filter_condition(
     disaster_type: str | None = None,
     from_date: str | None = None,
     to_date: str | None = None,
+    include_end_day: bool = False,
 ) -> Column:
     """AND of the optional type and string date bounds; unset values and the
-    type 'All' add no condition."""
+    type 'All' add no condition. With ``include_end_day``, ``to_date`` is a date
+    (yyyy-MM-dd) and texts of that whole day count."""
     cond = F.lit(True)
     if _given(disaster_type) and disaster_type != "All":
         cond = cond & (F.col("disaster_type") == F.lit(disaster_type))
     if _given(from_date):
         cond = cond & (F.col("publishedAt") >= F.lit(from_date))
-    if _given(to_date):
+    if _given(to_date) and include_end_day:
+        next_day = date.fromisoformat(to_date) + timedelta(days=1)
+        cond = cond & (F.col("publishedAt") < F.lit(next_day.isoformat()))
+    elif _given(to_date):
         cond = cond & (F.col("publishedAt") <= F.lit(to_date))
     return cond
 
 
+def month_condition(from_date: str | None, to_date: str | None) -> Column:
+    """The months that texts within the bounds can begin with, and events without a month."""
+    cond = F.lit(True)
+    if _given(from_date):
+        cond = cond & (F.col("month") >= F.lit(from_date[:7]))
+    if _given(to_date):
+        cond = cond & (F.col("month") <= F.lit(to_date[:7]))
+    return cond | F.col("month").isNull()
+
+
 def filter_events(
     events: DataFrame,
     disaster_type: str | None = None,
     from_date: str | None = None,
     to_date: str | None = None,
+    include_end_day: bool = False,
 ) -> DataFrame:
-    """Stored events matching the optional type and publication-date bounds."""
-    return events.where(filter_condition(disaster_type, from_date, to_date))
+    """Stored events matching the optional type and publication-date bounds.
+
+    Of a table stored by month only the months in question are read."""
+    found = events.where(filter_condition(disaster_type, from_date, to_date, include_end_day))
+    return found.where(month_condition(from_date, to_date)) if "month" in events.columns else found
 
 
 def recent_events(events: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:

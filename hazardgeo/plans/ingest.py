@@ -310,6 +310,11 @@ def response_items(responses: DataFrame, hazard_terms: DataFrame) -> DataFrame:
     )
 
 
+def element_number() -> Column:
+    """A number for each response element that holds for up to a million in one response."""
+    return F.shiftleft("response_id", 20) + F.col("position")
+
+
 def arrival_order() -> list[Column]:
     """Arrival order of response elements: requested_at, keyword_rank (unlisted
     keywords last), array position, response_id."""
@@ -352,7 +357,8 @@ def ingest_responses_batch(
     new = exclude_stored(
         winners, store.urls(exclude_batch=batch_id), working.where("located")
     ).checkpoint()
-    rows = stamp_events(new, utc_literal(as_of), id_column="item_id", origin=1).withColumn(
+    numbered = new.withColumn("element", element_number())
+    rows = stamp_events(numbered, utc_literal(as_of), id_column="element", origin=1).withColumn(
         "article_id", F.lit(None).cast("long")
     )
     added = store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
@@ -415,6 +421,7 @@ def scheduled_ingest_series(
     """
     if first_batch_id is None:
         first_batch_id = store.next_batch_id()
+    last_batch_id = first_batch_id + (last_day - first_day).days
     english = articles.where(F.col("language") == F.lit("en")).withColumn(
         "published_ts", parse_published(F.col("publishedAt"))
     )
@@ -454,13 +461,10 @@ def scheduled_ingest_series(
         F.col("article_id"),
     ]
     winners = first_per_url(working.where("located"), order)
-    new = exclude_stored(winners, store.urls(exclude_batch=None), working.where("located"))
+    new = exclude_stored(winners, store.urls(first_batch_id, last_batch_id), working.where("located"))
     rows = stamp_events(flatten_event(new), midnight(F.col("run_day")))
-    store.append_partitioned(rows)
-    series_batches = store.read().where(
-        F.col("batch_id").between(first_batch_id, first_batch_id + (last_day - first_day).days)
-    )
-    events = series_batches.select(
+    store.append_partitioned(rows, first_batch_id, last_batch_id)
+    events = store.batch(first_batch_id, last_batch_id).select(
         "url",
         "article_id",
         "disaster_type",

@@ -27,9 +27,11 @@ from hazardgeo.operators.incidents import disaster_incidents
 from hazardgeo.operators.keyword_suggestions import suggest_search_keywords
 from hazardgeo.operators import subscribers as S
 from hazardgeo.plans import ingest as G
+from hazardgeo.plans.daily_loads import load_responses_by_day
 from hazardgeo.plans.refresh import refresh_event_locations
 from hazardgeo.sources.corpus import latest_per_keyword, search_articles, distinct_tagged
 from hazardgeo.schemas import SUBSCRIBER_SETTINGS, SUBSCRIBERS
+from hazardgeo.sources.event_months import compact_events
 from hazardgeo.sources.events import EventStore, path_exists, read_events, write_quarantine
 from hazardgeo.sources.json_files import read_json_lines, write_json_lines
 from hazardgeo.sources.responses import RAW_NEWS, raw_news, response_error_report, unpack_responses
@@ -693,6 +695,26 @@ def run_ingest_responses_batch(spark: SparkSession, folder: str) -> DataFrame:
     return responses_run(spark, folder).events
 
 
+def run_event_store_versions(
+    spark: SparkSession, folder: str, store_path: str | None = None, quarantine_path: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Landed responses loaded day by day, each day one version of the event store: all
+    versions with their counts."""
+    return load_responses_by_day(
+        _t(spark, folder, "search_responses"), _t(spark, folder, "hazard_terms"), _t(spark, folder, "gazetteer"),
+        event_store(spark, folder, store_path), as_of, quarantine_path or new_work_path(spark, "quarantine"),
+    )
+
+
+def run_compact_event_store(
+    spark: SparkSession, folder: str, output_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """A new version of the event table with one event per URL, stored by month in few files."""
+    return compact_events(
+        _events(spark, folder), output_path or new_work_path(spark, "events-by-month"), quarantine_path or new_work_path(spark, "repeated-events")
+    )
+
+
 def scheduled_series_run(spark: SparkSession, folder: str, store_path: str | None = None,
                          first_day: date = SERIES_FIRST_DAY, last_day: date = SERIES_LAST_DAY,
                          metrics_path: str | None = None):

@@ -1,19 +1,26 @@
-"""The event store: a read-only snapshot of earlier events plus appended batches.
-
-Layout: ``path/batch_id=N/part-*.parquet``, one folder per ingest batch, next to
-an optional base table (the exported event collection) that is read but never
-written. Appending a batch overwrites only that batch's folder, so replaying a
-batch after a failure rewrites it instead of doubling it, and the URL check of a
-batch always reads the store without the batch itself. Stored rows are never
-updated.
+"""The event store: a read-only snapshot of earlier events plus committed batches.
+
+A run first writes its events to a folder of its own, ``events/commit=<id>/batch_id=<n>``,
+which no reader looks at. Then one small file, ``_commits/<version>.json``, names the folder
+and so makes all of it visible at once: readers never see part of a run, and a run that broke
+off leaves nothing behind but an unread folder. Versions count from 1; version 0 is the base
+table alone, an exported event collection that is read but never written. Every version stays
+readable, since files are only added.
+
+A commit names the batch ids it covers, also those without an event, so that no other run
+takes them. Committing a batch again puts the new try in place of the earlier one; other
+batches are never touched.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hazardgeo import schemas
 from hazardgeo.functions.display import location_count
@@ -50,6 +57,17 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("location_count", location_count(F.col("locations")))
 
 
+class Commit(NamedTuple):
+    """One version of the store: the folder it added and the batch ids it covers."""
+
+    version: int
+    folder: str | None
+    first_batch: int
+    last_batch: int
+    key: str | None
+    info: dict
+
+
 class EventStore:
     """An append-only event table keyed by URL."""
 
@@ -57,100 +75,145 @@ class EventStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.base = base
+        self._read_commits: dict[str, Commit] = {}
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={int(batch_id)}"
+    def _file_system(self, path: str):
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path, hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def read(self, exclude_batch: int | None = None) -> DataFrame:
-        """All stored events (STORE schema); base rows carry batch_id -1."""
-        parts = []
+    def commits(self) -> list[Commit]:
+        """All commits, by version. Files already read are not read again."""
+        folder, files = self._file_system(f"{self.path}/_commits")
+        if not files.exists(folder):
+            return []
+        names = [entry.getPath().getName() for entry in files.listStatus(folder)]
+        for name in names:
+            if name.endswith(".json") and name not in self._read_commits:
+                stream = files.open(self._file_system(f"{self.path}/_commits/{name}")[0])
+                text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                stream.close()
+                self._read_commits[name] = Commit(**json.loads(text))
+        return sorted((self._read_commits[name] for name in names if name in self._read_commits), key=lambda c: c.version)
+
+    def publish(self, folder: str | None, first_batch: int, last_batch: int, key: str | None = None, info: dict | None = None) -> int:
+        """Make a written folder part of the store as its next version, which is returned.
+        Without a folder the version adds no event. ``key`` and ``info`` are kept with it.
+
+        The version's file is written aside and then renamed, which fails if another run
+        took the version first; the next one is tried then.
+        """
+        version = max((commit.version for commit in self.commits()), default=0)
+        while True:
+            version += 1
+            commit = Commit(version, folder, int(first_batch), int(last_batch), key, info or {})
+            draft, files = self._file_system(f"{self.path}/_commits/.{uuid.uuid4()}")
+            stream = files.create(draft, False)
+            stream.write(bytearray(json.dumps(commit._asdict()).encode()))
+            stream.close()
+            target = self._file_system(f"{self.path}/_commits/{version:09}.json")[0]
+            if not files.exists(target) and files.rename(draft, target):
+                return version
+
+    def _live(self, version: int | None) -> tuple[list[Commit], Column]:
+        """The commits of a version that no later try replaced, and which of their rows count."""
+        latest = {(c.first_batch, c.last_batch): c for c in self.commits() if version is None or c.version <= version}
+        commits, live = sorted(latest.values(), key=lambda c: c.version), F.lit(True)
+        # A series that was later replaced in part keeps the rest.
+        for old in (c for c in commits if c.first_batch < c.last_batch):
+            for new in (c for c in commits if c.version > old.version):
+                if new.first_batch <= old.last_batch and old.first_batch <= new.last_batch:
+                    live &= ~((F.col("commit") == old.folder) & F.col("batch_id").between(new.first_batch, new.last_batch))
+        return [c for c in commits if c.folder], live
+
+    def read(self, exclude_batch: int | None = None, version: int | None = None) -> DataFrame:
+        """All events of the latest or a given version (STORE schema); base rows carry batch_id -1."""
+        return self._rows(None if exclude_batch is None else (exclude_batch, exclude_batch), version)
+
+    def _rows(self, exclude: tuple[int, int] | None, version: int | None = None) -> DataFrame:
+        out = empty_frame(self.spark, schemas.STORE)
         if self.base is not None and path_exists(self.spark, self.base):
             base = self.spark.read.schema(schemas.EVENTS).parquet(self.base)
-            parts.append(
-                base.select(
-                    *EVENT_COLUMNS,
-                    F.lit(None).cast("long").alias("article_id"),
-                    F.lit(-1).cast("long").alias("batch_id"),
-                )
-            )
-        if path_exists(self.spark, self.path):
-            appended = self.spark.read.schema(schemas.STORE).parquet(self.path)
-            if exclude_batch is not None:
-                appended = appended.where(F.col("batch_id") != F.lit(int(exclude_batch)))
-            parts.append(appended.select(*STORE_COLUMNS))
-        if not parts:
-            return empty_frame(self.spark, schemas.STORE)
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
+            out = base.select(*EVENT_COLUMNS, F.lit(None).cast("long").alias("article_id"), F.lit(-1).cast("long").alias("batch_id"))
+        commits, live = self._live(version)
+        if commits:
+            appended = self._committed(commits).where(live)
+            if exclude is not None:
+                appended = appended.where(~F.col("batch_id").between(*exclude))
+            out = out.unionByName(appended.select(*STORE_COLUMNS))
         return out
 
-    def urls(self, exclude_batch: int | None = None) -> DataFrame:
-        """Stored URLs, null included; a URL stored twice appears twice. Left
-        unaggregated so a check against a few URLs only scans the column."""
-        return self.read(exclude_batch).select("url")
+    def _committed(self, commits: list[Commit]) -> DataFrame:
+        # Several commits can share a written folder, each with one of its batches.
+        folders = [
+            f"{self.path}/events/commit={c.folder}" + (f"/batch_id={c.first_batch}" if c.first_batch == c.last_batch else "")
+            for c in commits
+        ]
+        schema = T.StructType([*schemas.STORE.fields, T.StructField("commit", T.StringType())])
+        return self.spark.read.schema(schema).option("basePath", f"{self.path}/events").parquet(*folders)
 
-    def batch(self, batch_id: int) -> DataFrame:
-        """Events appended by one batch."""
-        path = self.batch_path(batch_id)
-        if not path_exists(self.spark, path):
+    def urls(self, exclude_batch: int | None = None, exclude_to: int | None = None) -> DataFrame:
+        """Stored URLs, null included; a URL stored twice appears twice. Left
+        unaggregated so a check against a few URLs only scans the column. A run leaves out
+        its own batches, from ``exclude_batch`` to ``exclude_to``: they are written anew."""
+        if exclude_batch is None:
+            return self._rows(None).select("url")
+        return self._rows((exclude_batch, exclude_batch if exclude_to is None else exclude_to)).select("url")
+
+    def batch(self, batch_id: int, last_batch: int | None = None) -> DataFrame:
+        """Events appended by one batch, or by those up to ``last_batch``."""
+        last_batch = batch_id if last_batch is None else last_batch
+        commits, live = self._live(None)
+        covering = [c for c in commits if c.first_batch <= last_batch and batch_id <= c.last_batch]
+        if not covering:
             return empty_frame(self.spark, schemas.STORE)
-        return (
-            self.spark.read.schema(schemas.STORE).parquet(self.path)
-            .where(F.col("batch_id") == F.lit(int(batch_id)))
-        )
-
-    def batch_ids(self) -> list[int]:
-        """Ids of all batches written so far, those that stored nothing included."""
-        if not path_exists(self.spark, self.path):
-            return []
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        entries = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(folder)
-        names = [entry.getPath().getName() for entry in entries]
-        return [int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id=")]
+        return self._committed(covering).where(live & F.col("batch_id").between(batch_id, last_batch)).select(*STORE_COLUMNS)
 
     def next_batch_id(self) -> int:
-        """One more than the largest id of a batch run (0 for an empty store).
+        """One more than the largest id that a batch run covers (0 for an empty store).
 
         Streams number their batches from ``STREAM_IDS`` up and are left out.
         """
-        return max((i for i in self.batch_ids() if i < STREAM_IDS), default=-1) + 1
+        return max((c.last_batch for c in self.commits() if c.last_batch < STREAM_IDS), default=-1) + 1
 
     def new_stream_base(self) -> int:
         """The first of ``STREAM_IDS`` batch ids that no other stream uses."""
-        used = {i // STREAM_IDS for i in self.batch_ids()}
+        used = {c.last_batch // STREAM_IDS for c in self.commits()}
         while (stream := 1 + uuid.uuid4().int % (1 << 20)) in used:
             continue
         return stream * STREAM_IDS
 
     def append(self, events: DataFrame, batch_id: int, count: bool = True) -> int | None:
-        """Write one batch of new events (STORE columns) and return how many
+        """Commit one batch of new events (STORE columns) and return how many
         (read back from the written folder; None when ``count`` is False).
 
-        Overwrites only this batch's folder, so a replay is idempotent.
+        A replay takes the place of the batch's earlier try, so it is idempotent.
         """
-        (
-            events.select(*[c for c in STORE_COLUMNS if c != "batch_id"])
-            .write.mode("overwrite")
-            .parquet(self.batch_path(batch_id))
+        folder = uuid.uuid4().hex
+        events.select(*[c for c in STORE_COLUMNS if c != "batch_id"]).write.parquet(
+            f"{self.path}/events/commit={folder}/batch_id={int(batch_id)}"
         )
+        self.publish(folder, batch_id, batch_id)
         return self.batch(batch_id).count() if count else None
 
-    def append_partitioned(self, events: DataFrame) -> None:
-        """Write several batches at once; ``events`` carries batch_id.
-
-        Each batch lands in its own folder; other batches are left untouched
-        (dynamic partition overwrite). Rows are clustered by batch first, so
-        each folder gets files from one task instead of one per task.
-        """
-        (
-            events.select(*STORE_COLUMNS)
-            .repartition("batch_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path)
-        )
+    def stage(self, events: DataFrame) -> str:
+        """Write the events of several batches (with batch_id), unseen until published.
+
+        Rows are clustered by batch, so that each gets files from one task instead of one
+        from every task."""
+        folder = uuid.uuid4().hex
+        target = f"{self.path}/events/commit={folder}"
+        events.select(*STORE_COLUMNS).repartition("batch_id").write.partitionBy("batch_id").parquet(target)
+        return folder
+
+    def staged_counts(self, folder: str) -> dict[int, int]:
+        """Events by batch in a folder that ``stage`` wrote."""
+        rows = self.spark.read.schema(schemas.STORE).parquet(f"{self.path}/events/commit={folder}")
+        return {row["batch_id"]: row["count"] for row in rows.groupBy("batch_id").count().collect()}
+
+    def append_partitioned(self, events: DataFrame, first_batch: int, last_batch: int) -> None:
+        """Commit several batches at once; ``events`` carries batch_id. All ids from
+        ``first_batch`` to ``last_batch`` are taken, also those without an event."""
+        self.publish(self.stage(events), first_batch, last_batch)
 
 
 def stamp_events(
