@@ -141,7 +141,8 @@ def one_to_one(distinct: Column) -> Column:
 
 
 def with_leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with ``leaked_items``, the ids of the benchmark questions each row repeats."""
+    """``docs`` with ``leaked_items``, the ids of the benchmark questions each row repeats; a
+    column of that name is replaced."""
     sizes = benchmark.select(F.least(F.size(tokens_of(F.col("text"))), F.lit(WINDOW)).alias("length")).where("length > 0").distinct()
     lengths = sorted(row.length for row in sizes.collect()) or [WINDOW]
     theirs = benchmark_windows(benchmark, lengths)
@@ -163,7 +164,9 @@ def with_leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shared = placed.join(theirs, "window").withColumn("start", start).withColumn("shift", F.col("start") - F.col("item_start"))
     # Only equal rows share a key, so copies of a text are spread over tasks.
     hits = shared.groupBy("row_key").agg(F.collect_set(F.struct("item_id", "question", "shift", "start", "length", "item_values")).alias("shared_windows"))
-    joined = docs.withColumn("row_key", row_key).join(hits, "row_key", "left")
+    # The caller's columns are packed, so that none clashes with these.
+    packed = docs.select(row_key.alias("row_key"), F.struct(*docs.columns).alias("row"))
+    joined = packed.join(hits, "row_key", "left")
 
     def matching(tokens: Column, template: Column) -> Column:
         def pairs(window: Column) -> Column:
@@ -176,9 +179,10 @@ def with_leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         found = F.filter(let(F.array_sort("shared_windows"), occurrences), values_match)
         return F.array_sort(F.array_distinct(F.transform(found, lambda windows: F.get(windows, F.lit(0))["item_id"])))
 
-    leaked = let(tokens_of(text), lambda tokens: let(template_of(tokens), lambda template: matching(tokens, template)))
+    leaked = let(tokens_of(F.col("row.text")), lambda tokens: let(template_of(tokens), lambda template: matching(tokens, template)))
     leaked = F.when(F.col("shared_windows").isNotNull(), leaked)
-    return joined.withColumn("leaked_items", F.coalesce(leaked, F.array().cast("array<bigint>"))).drop("row_key", "shared_windows")
+    found = F.coalesce(leaked, F.array().cast("array<bigint>")).alias("leaked_items")
+    return joined.select(*[F.col("row").getField(name).alias(name) for name in docs.columns if name != "leaked_items"], found)
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -181,15 +181,14 @@ def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
     rare = sets.select("node", "root", "shingles").mapInArrow(rarest, "node long, root long, size long, place long, shingle long")
     rare = stored(rare, "rare-shingles")
-    longer = rare.select("shingle", *[F.col(name).alias(f"longer_{name}") for name in ("node", "root", "size", "place")])
+    longer = rare.select(*[F.col(name).alias(f"longer_{name}") for name in ("shingle", "node", "root", "size", "place")])
     # Of two alike sets the one that isn't longer has their first common shingle nearer to its start.
     shorter = rare.where(F.col("place") * (100 + percent) <= F.col("size") * (100 - percent))
-    # Roots are paired before nodes, as the nodes of one large group needn't meet each other.
-    apart = shorter.select("shingle", "root").distinct().join(longer.select("shingle", "longer_root").distinct(), "shingle").where("root != longer_root")
-    both = apart.join(shorter, ["shingle", "root"]).join(longer, ["shingle", "longer_root"])
-    left = F.least(F.col("size") - F.col("place"), F.col("longer_size") - F.col("longer_place"))
-    able = (F.col("size") <= F.col("longer_size")) & (left * (100 + percent) >= percent * (F.col("size") + F.col("longer_size")))
-    return both.where(able).select(F.least("node", "longer_node").alias("a"), F.greatest("node", "longer_node").alias("b")).distinct()
+    # All that stands before the first common shingle, in either set, is in one of them only. Being
+    # a condition of the join, this lets no pair of a group's many members out that can't be alike.
+    apart = (F.col("place") + F.col("longer_place")) * (100 + percent) <= (F.col("size") + F.col("longer_size")) * (100 - percent)
+    able = (shorter["shingle"] == longer["longer_shingle"]) & (F.col("root") != F.col("longer_root")) & (F.col("size") <= F.col("longer_size")) & apart
+    return shorter.join(longer, able).select(F.least("node", "longer_node").alias("a"), F.greatest("node", "longer_node").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:

@@ -131,17 +131,21 @@ def features(blocks: list[Block]) -> list[list[float]]:
     return out
 
 
-def text_of(block: Block) -> list[str]:
-    """The texts of the kept blocks (score above 0) below and in ``block``, in page order."""
-    texts, line = [], []
-    for item in [*block.items, None]:
+def text_of(page: Block) -> list[str]:
+    """The texts of the page's kept blocks (score above 0), in page order, however deep they lie."""
+    texts, line, todo = [], [], [iter([*page.items, None])]
+    while todo:
+        item = next(todo[-1])
         if isinstance(item, str):
             line.append(item)
             continue
+        # A block's text ends where another block begins and where it ends itself.
         text = " ".join("".join(line).split())
         if text:
             texts.append(text)
         line = []
-        if item is not None and item.score > 0:
-            texts += text_of(item)
+        if item is None:
+            todo.pop()
+        elif item.score > 0:
+            todo.append(iter([*item.items, None]))
     return texts

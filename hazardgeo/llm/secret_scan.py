@@ -74,7 +74,8 @@ def scan_unseen(docs: DataFrame, ledger_path: str) -> DataFrame:
 
 
 def scan_secrets(docs: DataFrame, ledger_path: str | None = None) -> DataFrame:
-    """All rows and columns of ``docs`` with ``secret_spans``, an array, empty if none.
+    """All rows and columns of ``docs`` with ``secret_spans``, an array, empty if none; a column
+    of that name is replaced.
 
     Without a ledger path a new ledger is begun in the shared working folder.
     """
@@ -84,27 +85,32 @@ def scan_secrets(docs: DataFrame, ledger_path: str | None = None) -> DataFrame:
         .select(F.col("blob").alias("secret_blob"), F.col("spans").alias("secret_spans")).dropDuplicates(["secret_blob"])
     )
     # The digest is a column before the join, so that the text itself only moves where it is asked for.
-    joined = docs.withColumn("secret_blob", F.sha2(text_of(docs), 256)).join(found, "secret_blob", "left").drop("secret_blob")
-    return joined.withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast("array<string>")))
+    # The caller's columns travel under names of their own, which can't clash with these.
+    kept = docs.select(F.sha2(text_of(docs), 256).alias("secret_blob"), *[docs[name].alias(f"row {name}") for name in docs.columns])
+    joined = kept.join(found, "secret_blob", "left")
+    spans = F.coalesce("secret_spans", F.array().cast("array<string>")).alias("secret_spans")
+    return joined.select(*[F.col(f"`row {name}`").alias(name) for name in docs.columns if name != "secret_spans"], spans)
 
 
 def mask_secrets(docs: DataFrame, ledger_path: str | None = None) -> DataFrame:
     """``docs`` with ``<kind>`` in place of each secret in ``text``; overlapping ones become one."""
-    found = scan_secrets(docs, ledger_path)
+    # All columns but the text are packed, so that one named like the findings survives.
+    packed = docs.select("doc_id", "text", F.struct(*[docs[name] for name in docs.columns if name != "text"]).alias("row"))
+    found = scan_secrets(packed, ledger_path)
     parts = F.transform("secret_spans", lambda span: F.split(span, ":"))
     spans = F.transform(parts, lambda p: F.struct(p[0].alias("kind"), p[1].cast("int").alias("start"), p[2].cast("int").alias("end")))
     # Walk the spans with the text so far and the place it reaches; the rest follows at the end.
     begun = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
     def take(done: Column, span: Column) -> Column:
-        gap = F.substring(docs["text"], done["at"] + 1, span["start"] - done["at"])
+        gap = F.substring("text", done["at"] + 1, span["start"] - done["at"])
         masked = F.concat(done["text"], gap, F.lit("<"), span["kind"], F.lit(">"))
         text = F.when(span["start"] >= done["at"], masked).otherwise(done["text"])
         return F.struct(text.alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
 
-    rest = lambda done: F.concat(done["text"], F.substring(docs["text"], done["at"] + 1, F.length(docs["text"])))
-    text = F.when(F.size("secret_spans") > 0, F.aggregate(spans, begun, take, rest)).otherwise(docs["text"])
-    return found.withColumn("text", text).select(docs.columns)
+    rest = lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text")))
+    text = F.when(F.size("secret_spans") > 0, F.aggregate(spans, begun, take, rest)).otherwise(F.col("text"))
+    return found.select(*[text.alias(name) if name == "text" else F.col("row").getField(name).alias(name) for name in docs.columns])
 
 
 def span_count(kind: str) -> Column:

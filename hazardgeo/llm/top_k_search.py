@@ -8,7 +8,8 @@ array of scores, and keeps the chunk's best. Spark merges the best of all chunks
 Every candidate is scored against every query, so the work grows with both; memory holds
 one chunk and one block. Ties go to the smaller id. A vector that is null or holds a null
 or non-finite component takes no part; an empty one scores 0 with all; components that a
-shorter vector lacks count as 0. Rows with one id are never matched with each other.
+shorter vector lacks count as 0. Rows with one id are never matched with each other,
+and of several query rows with one id only the least vector is searched for.
 Scores are 64-bit integers, which components below 2**40 / dimensions in size can't leave.
 """
 
@@ -64,7 +65,8 @@ def best_of_chunk(query: dict, ids: np.ndarray, lists: list[tuple[np.ndarray, np
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     """``query_id, rank, vec_id, score`` from two tables of (vec_id long, weights array<long>)."""
-    query_blocks, _ = sparse_blocks(queries, QUERY_ROWS, "block")
+    single = queries.groupBy("vec_id").agg(F.min("weights").alias("weights"))
+    query_blocks, _ = sparse_blocks(single, QUERY_ROWS, "block")
     chunks, n_chunks = sparse_blocks(candidates, CHUNK_ROWS, "chunk")
     # A copy of each block of queries for each chunk: queries are few next to candidates.
     every_chunk = F.sequence(F.lit(0).cast("long"), F.lit(n_chunks - 1).cast("long"))

@@ -108,7 +108,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int
     marked = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
     place = F.xxhash64("doc_id", F.lit(7))
     share = min(1.0, max_rows / max(marked.count(), 1))
-    chosen = marked.where(F.pmod(place, F.lit(1 << 20)) < int(share * (1 << 20))).limit(max_rows)
+    drawn = marked.where(F.pmod(place, F.lit(1 << 20)) < int(share * (1 << 20)))
+    # The draw can come out a little too large; the same rows go every time.
+    chosen = drawn.orderBy(place, "doc_id").limit(max_rows)
     # At most max_rows pairs of numbers, so the texts need not be shuffled.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     features = rows.select(place.alias("place"), F.col("label").cast("int").alias("label"), "text").mapInArrow(
@@ -122,8 +124,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int
     return Model(np.frombuffer(trained[0][0], np.uint64), np.frombuffer(trained[0][1]), trained[0][2])
 
 
-def score(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of every row and ``score``, from 0 to 1, of its ``text``."""
+def score(docs: DataFrame, model: Model, keep: list[str], name: str = "score") -> DataFrame:
+    """The columns ``keep`` of every row and, under ``name``, the score of its ``text``, from 0 to 1."""
     kept = docs.select(*keep, F.col("text").cast("string").alias("scored text"))
 
     def score_batches(record_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,9 +144,9 @@ def score(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
                 owner, at = np.divmod(pairs, max(len(model.features), 1))
                 sums.append(np.bincount(owner, model.weights[at], last - first))
             scores = 1 / (1 + np.exp(-np.clip(np.concatenate(sums) + model.intercept, -35, 35)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], names=[*keep, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], names=[*keep, name])
 
-    schema = kept.drop("scored text").schema.add("score", "double")
+    schema = kept.drop("scored text").schema.add(name, "double")
     return kept.mapInArrow(score_batches, schema)
 
 

@@ -56,3 +56,10 @@ def test_trees_learn_an_interaction():
     labels = ((rows[:, 0] > 0.5) != (rows[:, 1] > 0.3)).astype(float)
     model = fit(rows[:3000], labels[:3000])
     assert ((log_odds(model, rows[3000:]) > 0) == labels[3000:]).mean() > 0.97
+
+
+def test_text_below_thousands_of_blocks_is_found():
+    blocks = parse("<div>" * 5000 + "<p>Deep <b>down</b></p> here" + "</div>" * 5000 + "<p>up</p>")
+    for block in blocks:
+        block.score = 1.0
+    assert text_of(blocks[0]) == ["Deep down", "here", "up"]

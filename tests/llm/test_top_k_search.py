@@ -25,3 +25,9 @@ def test_fewer_candidates_than_asked_for_and_none(spark):
     two = spark.createDataFrame([(1, [2]), (2, [3])], "vec_id long, weights array<long>")
     assert sorted(map(tuple, top_k(two, two).collect())) == [(1, 1, 2, 6), (2, 1, 1, 6)]
     assert top_k(two.limit(0), two).collect() == [] == top_k(two, two.limit(0)).collect()
+
+
+def test_a_repeated_query_is_searched_once(spark):
+    rows = spark.createDataFrame([(100, [1, 2]), (100, [1, 2]), (1, [3, 0]), (2, [0, 1]), (3, [1, 1])], "vec_id long, weights array<long>")
+    got = top_k(rows.where("vec_id = 100"), rows, 2).collect()
+    assert sorted(map(tuple, got)) == [(100, 1, 1, 3), (100, 2, 3, 3)]
