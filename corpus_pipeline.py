@@ -18,10 +18,17 @@ from hazardgeo.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents scored below the toxicity threshold, by a model fitted to the folder's labels."""
+    """Documents scored below the toxicity threshold, by a model fitted to the folder's labels.
+
+    All documents stay when there is nothing to learn from."""
     labels = read_table(spark, folder, "labels").where(~toxicity.held_out(F.col("doc_id")))
     model = toxicity.fit(docs, labels)
-    return toxicity.score(docs, model, docs.columns).where(F.col("score") < toxicity.TOXIC_FROM).select(docs.columns)
+    if not len(model.features):
+        return docs
+    # Longer than any column's name, so it can't be one.
+    name = "_".join(["toxicity", *docs.columns])
+    scored = toxicity.score(docs, model, docs.columns, name)
+    return scored.where(F.col(f"`{name}`") < toxicity.TOXIC_FROM).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,8 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that repeat no question of the folder's benchmark."""
-    found = decontaminate.with_leaked_items(docs, read_table(spark, folder, "benchmark"))
-    return found.where(F.size("leaked_items") == 0).select(docs.columns)
+    row = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    found = decontaminate.with_leaked_items(row, read_table(spark, folder, "benchmark"))
+    return found.where(F.size("leaked_items") == 0).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
