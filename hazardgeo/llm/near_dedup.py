@@ -184,10 +184,11 @@ def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     longer = rare.select(*[F.col(name).alias(f"longer_{name}") for name in ("shingle", "node", "root", "size", "place")])
     # Of two alike sets the one that isn't longer has their first common shingle nearer to its start.
     shorter = rare.where(F.col("place") * (100 + percent) <= F.col("size") * (100 - percent))
-    # All that stands before the first common shingle, in either set, is in one of them only. Being
-    # a condition of the join, this lets no pair of a group's many members out that can't be alike.
-    apart = (F.col("place") + F.col("longer_place")) * (100 + percent) <= (F.col("size") + F.col("longer_size")) * (100 - percent)
-    able = (shorter["shingle"] == longer["longer_shingle"]) & (F.col("root") != F.col("longer_root")) & (F.col("size") <= F.col("longer_size")) & apart
+    # What two sets share can't be more than either has from there on. Being a condition of the
+    # join, this lets no pair of a group's many members out that can't be alike.
+    left = F.least(F.col("size") - F.col("place"), F.col("longer_size") - F.col("longer_place"))
+    enough = left * (100 + percent) >= percent * (F.col("size") + F.col("longer_size"))
+    able = (F.col("shingle") == F.col("longer_shingle")) & (F.col("root") != F.col("longer_root")) & (F.col("size") <= F.col("longer_size")) & enough
     return shorter.join(longer, able).select(F.least("node", "longer_node").alias("a"), F.greatest("node", "longer_node").alias("b")).distinct()
 
 

@@ -31,7 +31,7 @@ def test_stages_on_odd_rows_and_clashing_columns(spark, work_dir):
         kept[name] = found.collect()
         assert stage(spark, docs.limit(0), work_dir).collect() == []
     assert sorted(kept["toxicity"], key=str) == sorted(docs.collect(), key=str)
-    assert sorted(r.text or "" for r in kept["near duplicates"]) == sorted(x or "" for x in [*texts[:4], *texts[5:], "no id here"])
+    assert sorted(r.text or "" for r in kept["near duplicates"]) == sorted(x or "" for x in [*texts[:4], *texts[5:8], "no id here"])  # the last null repeats the first
     assert len(kept["benchmark leaks"]) == len(rows) - 1
     assert sorted(kept["secrets"], key=str) == sorted(docs.collect(), key=str)
     assert len(kept["pieces"]) == len(rows)
