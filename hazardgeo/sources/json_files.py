@@ -47,6 +47,14 @@ def read_json_arrays(spark: SparkSession, path: str, element: T.StructType) -> t
     return rows, malformed
 
 
+def load_json_arrays(spark: SparkSession, path: str, element: T.StructType, report_path: str) -> DataFrame:
+    """The rows of ``read_json_arrays``; files that hold no JSON array are listed, with the
+    reason, in a new table at ``report_path``."""
+    rows, malformed = read_json_arrays(spark, path, element)
+    malformed.select("file", "reason").write.parquet(report_path)
+    return rows
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write JSON Lines with null fields written as JSON null."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)

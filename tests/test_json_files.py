@@ -5,7 +5,7 @@ import json
 import os
 
 from hazardgeo.schemas import RAW_ARTICLE
-from hazardgeo.sources.json_files import read_json_arrays, read_json_lines, write_json_lines
+from hazardgeo.sources.json_files import load_json_arrays, read_json_arrays, read_json_lines, write_json_lines
 
 
 def test_read_arrays_keeps_order_and_reports_malformed(spark, work_dir):
@@ -22,6 +22,8 @@ def test_read_arrays_keeps_order_and_reports_malformed(spark, work_dir):
     got = sorted((r["position"], r["title"], r["source"] is None) for r in rows.collect())
     assert got == [(0, "first", False), (1, "second", True)]
     assert [r["reason"] for r in malformed.collect()] == ["not_a_json_array"] * 4
+    assert load_json_arrays(spark, folder, RAW_ARTICLE, f"{work_dir}/report").count() == rows.count()
+    assert {tuple(r) for r in spark.read.parquet(f"{work_dir}/report").collect()} == {(r["file"], "not_a_json_array") for r in malformed.collect()}
 
 
 def test_a_repeated_key_does_not_reject_the_file(spark, work_dir):
