@@ -63,7 +63,8 @@ def suffix_blocks(rolling: RollingHash, offsets: np.ndarray, threshold: int) ->
     first, last = first[fits], last[fits]
     at = place[first]
     shape = ((at - first).astype(np.uint64) << PLACE_BITS) + (last - first).astype(np.uint64)
-    return Blocks(first, last, hashes[at], mix(rolling.runs(first, last + threshold) ^ mix(shape)))
+    # The least hashes are all small: mixed again, they spread over all key ranges.
+    return Blocks(first, last, mix(hashes[at]), mix(rolling.runs(first, last + threshold) ^ mix(shape)))
 
 
 def anchor_notes(blocks: Blocks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
