@@ -22,7 +22,9 @@ from hazardgeo.operators import insights as I
 from hazardgeo.operators import monitor as M
 from hazardgeo.operators import places as P
 from hazardgeo.operators.country_situation import country_situation_report
+from hazardgeo.operators.event_forecast import forecast_hazard_events
 from hazardgeo.operators.first_reports import source_first_reports
+from hazardgeo.operators.follow_on_hazards import follow_on_hazards
 from hazardgeo.operators.incidents import disaster_incidents
 from hazardgeo.operators.keyword_suggestions import suggest_search_keywords
 from hazardgeo.operators import subscribers as S
@@ -47,6 +49,8 @@ SERIES_LAST_DAY = date(2024, 7, 1)
 LABELLED_AS_OF = datetime(2024, 7, 1, tzinfo=timezone.utc)
 SITUATION_FROM = date(2024, 3, 1)
 SITUATION_TO = date(2024, 3, 31)
+FORECAST_START = datetime(2024, 1, 1, tzinfo=timezone.utc)
+FORECAST_AS_OF = datetime(2024, 7, 1, tzinfo=timezone.utc)
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -158,6 +162,17 @@ def run_country_situation_report(spark: SparkSession, folder: str, from_date: da
     return country_situation_report(_events(spark, folder), from_date, to_date)
 
 
+def run_follow_on_hazards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ordered pair of hazard types: how often and how soon one is reported near the other."""
+    return follow_on_hazards(_events(spark, folder))
+
+
+def run_forecast_hazard_events(spark: SparkSession, folder: str, start: datetime = FORECAST_START,
+                               as_of: datetime = FORECAST_AS_OF) -> DataFrame:
+    """Expected events per country and hazard type for the coming week, and past forecasts beside what happened."""
+    return forecast_hazard_events(_events(spark, folder), start, as_of)
+
+
 def run_source_first_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Per news source: how many stored events it was the first to publish."""
     return source_first_reports(_events(spark, folder), *_ingest_inputs(spark, folder))
