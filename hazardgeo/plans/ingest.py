@@ -258,7 +258,8 @@ def ingest_corpus_batch(
     working = with_places(kept.checkpoint(), gazetteer, mentions=mentions).checkpoint()
     order = [F.col("keyword_rank"), newest_first(F.col("published_ts")), F.col("article_id")]
     winners = first_per_url(working.where("located"), order)
-    new = exclude_stored(winners, store.urls(exclude_batch=batch_id), working.where("located"))
+    located = working.where("located")
+    new = exclude_stored(winners, store.urls_among(located, exclude_batch=batch_id), located)
     rows = stamp_events(flatten_event(new), utc_literal(as_of))
     store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, count=False)
     events = corpus_events_from_store(store, batch_id)
@@ -354,8 +355,9 @@ def ingest_responses_batch(
     items = response_items(responses, hazard_terms)
     working = with_places(items, gazetteer, keys=("response_id", "position")).checkpoint()
     winners = dedupe_by_url(flatten_event(working.where("located")))
+    located = working.where("located")
     new = exclude_stored(
-        winners, store.urls(exclude_batch=batch_id), working.where("located")
+        winners, store.urls_among(located, exclude_batch=batch_id), located
     ).checkpoint()
     numbered = new.withColumn("element", element_number())
     rows = stamp_events(numbered, utc_literal(as_of), id_column="element", origin=1).withColumn(

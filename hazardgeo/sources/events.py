@@ -28,8 +28,15 @@ from hazardgeo.functions.display import location_count
 # Batch ids that each stream has to itself; ids below belong to batch runs.
 STREAM_IDS = 1 << 40
 
+# Hash ranges of the URL index, and how many commits may wait until they are indexed.
+URL_RANGES = 256
+UNINDEXED_COMMITS = 50
+
 EVENT_COLUMNS = [f.name for f in schemas.EVENTS.fields]
 STORE_COLUMNS = [f.name for f in schemas.STORE.fields]
+URL_SCHEMA = T.StructType([
+    T.StructField("url", T.StringType()), T.StructField("batch_id", T.LongType()), T.StructField("commit", T.StringType())
+])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -57,6 +64,11 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("location_count", location_count(F.col("locations")))
 
 
+def url_range(url: Column) -> Column:
+    """The range of the URL index that a URL, or null, falls in."""
+    return F.pmod(F.xxhash64(url), F.lit(URL_RANGES)).cast("int")
+
+
 class Commit(NamedTuple):
     """One version of the store: the folder it added and the batch ids it covers."""
 
@@ -89,12 +101,25 @@ class EventStore:
         names = [entry.getPath().getName() for entry in files.listStatus(folder)]
         for name in names:
             if name.endswith(".json") and name not in self._read_commits:
-                stream = files.open(self._file_system(f"{self.path}/_commits/{name}")[0])
-                text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-                stream.close()
-                self._read_commits[name] = Commit(**json.loads(text))
+                self._read_commits[name] = Commit(**self._read_note(f"{self.path}/_commits/{name}"))
         return sorted((self._read_commits[name] for name in names if name in self._read_commits), key=lambda c: c.version)
 
+    def _read_note(self, path: str) -> dict:
+        note, files = self._file_system(path)
+        stream = files.open(note)
+        text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return json.loads(text)
+
+    def _write_note(self, folder: str, name: str, content: dict) -> bool:
+        """Write a small file aside and rename it; False if the name was taken."""
+        draft, files = self._file_system(f"{folder}/.{uuid.uuid4()}")
+        stream = files.create(draft, False)
+        stream.write(bytearray(json.dumps(content).encode()))
+        stream.close()
+        target = self._file_system(f"{folder}/{name}")[0]
+        return not files.exists(target) and files.rename(draft, target)
+
     def publish(self, folder: str | None, first_batch: int, last_batch: int, key: str | None = None, info: dict | None = None) -> int:
         """Make a written folder part of the store as its next version, which is returned.
         Without a folder the version adds no event. ``key`` and ``info`` are kept with it.
@@ -106,12 +131,7 @@ class EventStore:
         while True:
             version += 1
             commit = Commit(version, folder, int(first_batch), int(last_batch), key, info or {})
-            draft, files = self._file_system(f"{self.path}/_commits/.{uuid.uuid4()}")
-            stream = files.create(draft, False)
-            stream.write(bytearray(json.dumps(commit._asdict()).encode()))
-            stream.close()
-            target = self._file_system(f"{self.path}/_commits/{version:09}.json")[0]
-            if not files.exists(target) and files.rename(draft, target):
+            if self._write_note(f"{self.path}/_commits", f"{version:09}.json", commit._asdict()):
                 return version
 
     def _live(self, version: int | None) -> tuple[list[Commit], Column]:
@@ -159,6 +179,62 @@ class EventStore:
             return self._rows(None).select("url")
         return self._rows((exclude_batch, exclude_batch if exclude_to is None else exclude_to)).select("url")
 
+    def _url_index(self) -> list[dict]:
+        """The parts of the URL index, by version: each says up to which version it reaches."""
+        folder, files = self._file_system(f"{self.path}/_urls")
+        if not files.exists(folder):
+            return []
+        names = sorted(entry.getPath().getName() for entry in files.listStatus(folder))
+        return [self._read_note(f"{self.path}/_urls/{name}") for name in names if name.endswith(".json")]
+
+    def index_urls(self, waiting: int = UNINDEXED_COMMITS) -> None:
+        """Add the URLs of commits that the index lacks, once more than ``waiting`` of them wait.
+
+        The first call indexes everything, base table included. If two runs do it at once,
+        the part of one is used and the other's never read."""
+        parts = self._url_index()
+        reached = parts[-1]["version"] if parts else -1
+        fresh = [c for c in self.commits() if c.version > reached]
+        if parts and len(fresh) <= waiting:
+            return
+        folder = uuid.uuid4().hex
+        urls = empty_frame(self.spark, URL_SCHEMA)
+        if not parts and self.base is not None and path_exists(self.spark, self.base):
+            base = self.spark.read.schema(schemas.EVENTS).parquet(self.base)
+            urls = base.select("url", F.lit(-1).cast("long").alias("batch_id"), F.lit(None).cast("string").alias("commit"))
+        written = [c for c in fresh if c.folder]
+        if written:
+            urls = urls.unionByName(self._committed(written).select("url", "batch_id", "commit"))
+        # The repeated rows of one URL are dropped first, so no range grows hot with them.
+        ranged = urls.distinct().withColumn("url_range", url_range(F.col("url")))
+        ranged.repartition("url_range").write.partitionBy("url_range").parquet(f"{self.path}/_urls/part={folder}")
+        # Named after the version it continues from: only one part can follow another.
+        version = max((c.version for c in fresh), default=0)
+        self._write_note(f"{self.path}/_urls", f"{reached + 1:09}.json", {"version": version, "folder": folder})
+
+    def urls_among(self, candidates: DataFrame, exclude_batch: int | None = None) -> DataFrame:
+        """Stored URLs that can be equal to one of ``candidates`` (column url), and some others.
+
+        Of the URL index only the candidates' hash ranges are read."""
+        parts = self._url_index()
+        if not parts:
+            return self.urls(exclude_batch)
+        # At most URL_RANGES small numbers.
+        ranges = [row[0] for row in candidates.select(url_range(F.col("url"))).distinct().collect()]
+        commits, live = self._live(None)
+        if exclude_batch is not None:
+            live &= F.col("batch_id") != exclude_batch
+        kept = {(c.folder, c.first_batch, c.last_batch) for c in commits}
+        for folder, first, last in {(c.folder, c.first_batch, c.last_batch) for c in self.commits() if c.folder} - kept:
+            live &= ~((F.col("commit") == folder) & F.col("batch_id").between(first, last))
+        schema = T.StructType([*URL_SCHEMA.fields, T.StructField("url_range", T.IntegerType())])
+        indexed = empty_frame(self.spark, schema)
+        for part in parts:
+            indexed = indexed.unionByName(self.spark.read.schema(schema).parquet(f"{self.path}/_urls/part={part['folder']}"))
+        known = indexed.where(F.col("url_range").isin(ranges) & (F.col("commit").isNull() | live)).select("url")
+        later = [c for c in commits if c.version > parts[-1]["version"]]
+        return known.unionByName(self._committed(later).where(live).select("url")) if later else known
+
     def batch(self, batch_id: int, last_batch: int | None = None) -> DataFrame:
         """Events appended by one batch, or by those up to ``last_batch``."""
         last_batch = batch_id if last_batch is None else last_batch

@@ -12,8 +12,9 @@ Restarts resume from the checkpoint. A replayed epoch keeps its batch id and
 overwrites its own store folder, and its URL check reads the store without
 that folder, so replays add nothing. Per-batch logs (tagged articles, type
 counts and one metrics row per micro-batch) are written the same way and
-summed at read time. The URL check broadcasts the micro-batch's URLs when they
-are proven few, so the store's URL column is scanned, not shuffled.
+summed at read time. The URL check reads only the hash ranges of the store's URL
+index that the micro-batch's URLs fall in, and broadcasts those URLs when they
+are proven few, so stored URLs are scanned, not shuffled.
 """
 
 from __future__ import annotations
@@ -91,8 +92,9 @@ class StreamIngest:
         tagged = search_articles(batch, self.hazard_terms, None, None, collected_bound=False)
         working = with_places(tagged.checkpoint(), self.gazetteer).checkpoint()
         order = [F.col("collected_at"), F.col("keyword_rank"), F.col("article_id")]
-        winners = first_per_url(working.where("located"), order)
-        new = exclude_stored(winners, self.store.urls(exclude_batch=batch_id), working.where("located"))
+        located = working.where("located")
+        winners = first_per_url(located, order)
+        new = exclude_stored(winners, self.store.urls_among(located, exclude_batch=batch_id), located)
         rows = stamp_events(flatten_event(new), F.current_timestamp())
         self.store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, count=False)
         (
@@ -122,6 +124,7 @@ class StreamIngest:
 
     def run_available(self) -> None:
         """Process every file landed so far, then stop (resumes on the next call)."""
+        self.store.index_urls()
         reader = self.spark.readStream.schema(schemas.CORPUS)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))

@@ -68,6 +68,46 @@ def test_unpublished_files_are_not_read_and_versions_stay(spark, work_dir):
     assert urls(store.read()) == ["3", "4", "5"]
 
 
+def test_the_url_index_finds_what_the_events_hold(spark, data_root, work_dir):
+    store = EventStore(spark, f"{work_dir}/store", f"{data_root}/odd/disaster_events.parquet")
+    store.append(rows(spark, [1, 2], 0), 0)
+    shared = store.stage(rows(spark, [3], 1).unionByName(rows(spark, [4], 2)))
+    store.publish(shared, 1, 1)
+    store.publish(shared, 2, 2)
+    store.append_partitioned(rows(spark, [5], 3).unionByName(rows(spark, [6], 4)), 3, 5)
+    asked = spark.createDataFrame([(str(n),) for n in range(1, 12)] + [(None,)], "url string").unionByName(store.urls().limit(3))
+
+    def found(**without):
+        among, every = (frame.join(asked, "url", "left_semi").distinct() for frame in (store.urls_among(asked, **without), store.urls(**without)))
+        assert urls(among) == urls(every)
+        unnamed = [frame.where("url is null").distinct().count() for frame in (store.urls_among(asked, **without), store.urls(**without))]
+        assert unnamed == [1, 1]
+        return [url for url in urls(among) if len(url) < 3]
+
+    assert found() == ["1", "2", "3", "4", "5", "6"]
+    store.index_urls()
+    assert found() == ["1", "2", "3", "4", "5", "6"]
+    store.append(rows(spark, [7], 1), 1)
+    store.append(rows(spark, [8], 3), 3)
+    assert found() == ["1", "2", "4", "6", "7", "8"]
+    assert found(exclude_batch=4) == ["1", "2", "4", "7", "8"]
+    store.index_urls()
+    assert len(store._url_index()) == 1
+    store.index_urls(waiting=0)
+    assert len(store._url_index()) == 2
+    store.append(rows(spark, [9], 0), 0)
+    assert found() == ["4", "6", "7", "8", "9"]
+
+
+def test_few_urls_read_few_ranges_of_the_index(spark, data_root, work_dir):
+    store = EventStore(spark, f"{work_dir}/store", f"{data_root}/odd/disaster_events.parquet")
+    store.index_urls()
+    few = store.urls().where("url is not null").limit(2)
+    known = store.urls_among(few)
+    assert "PartitionFilters: [url_range" in known._jdf.queryExecution().executedPlan().toString()
+    assert 0 < known.select(F.col("url")).count() < store.urls().distinct().count() / 20
+
+
 def test_a_daily_load_that_broke_off_is_repeated(spark, data_root, work_dir, monkeypatch):
     tables = [read_table(spark, f"{data_root}/odd", name) for name in ("search_responses", "hazard_terms", "gazetteer")]
     base = f"{data_root}/odd/disaster_events.parquet"
