@@ -79,7 +79,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
                 at, scores = best_of_chunk(query, ids, lists, k)
                 yield record_batch(BEST_SCHEMA, [[query["vec_id"]] * len(at), ids[at], scores[at]])
 
-    best = tasks.join(chunks, "chunk").select("chunk_rows", "block_rows").mapInArrow(search, BEST_SCHEMA)
+    # Merged, never broadcast: with a copy for each chunk, the queries outgrow their estimated size.
+    best = tasks.join(chunks.hint("merge"), "chunk").select("chunk_rows", "block_rows").mapInArrow(search, BEST_SCHEMA)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

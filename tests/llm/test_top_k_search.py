@@ -31,3 +31,8 @@ def test_a_repeated_query_is_searched_once(spark):
     rows = spark.createDataFrame([(100, [1, 2]), (100, [1, 2]), (1, [3, 0]), (2, [0, 1]), (3, [1, 1])], "vec_id long, weights array<long>")
     got = top_k(rows.where("vec_id = 100"), rows, 2).collect()
     assert sorted(map(tuple, got)) == [(100, 1, 1, 3), (100, 2, 3, 3)]
+
+
+def test_copied_queries_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(1, [2]), (2, [3])], "vec_id long, weights array<long>")
+    assert "BroadcastHashJoin" not in top_k(rows, rows)._jdf.queryExecution().toString()
