@@ -9,6 +9,7 @@ import os
 from hazardgeo.operators import insights as I
 from hazardgeo.operators import monitor as M
 from hazardgeo.operators import places as P
+from hazardgeo.operators import subscribers as S
 from hazardgeo.plans import jobs
 from hazardgeo.sources.tables import read_table
 
@@ -22,6 +23,21 @@ def plan_text(df):
     return out.getvalue()
 
 
+def rows_shuffled(df):
+    """Rows that the collected ``df`` sent through its shuffles."""
+    def nodes(plan):
+        if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+            plan = plan.executedPlan()
+        if plan.getClass().getSimpleName() == "ShuffleQueryStageExec":
+            plan = plan.plan()
+        yield plan
+        for i in range(plan.children().size()):
+            yield from nodes(plan.children().apply(i))
+
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in nodes(df._jdf.queryExecution().executedPlan())
+               if node.getClass().getSimpleName() == "ShuffleExchangeExec")
+
+
 def test_filter_reaches_the_scan(spark, data_root):
     plan = plan_text(jobs.run_filter_events(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNotNull(publishedAt), GreaterThanOrEqual(publishedAt,2024-03-01)" in plan
@@ -59,3 +75,14 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
                       lambda e: I.top_countries(I.event_countries(I.event_facts(e))),
                       lambda e: M.dashboard_kpis(M.filter_events(e, "All", "2024-02-01", "2024-03-08"))):
             assert sorted(build(spread).collect()) == sorted(build(events).collect())
+
+
+def test_matched_alerts_are_not_shuffled(spark):
+    """A hundred subscribers and a hundred events, each pair sharing two regions (made up for the test)."""
+    users = spark.range(100).selectExpr("concat('u', id) AS username", "array('flood') AS disaster_types",
+                                        "array('Lyon, France', 'France') AS regions", "'SMS' AS notification_method")
+    place = "named_struct('name', 'Lyon, France', 'latitude', 1D, 'longitude', 1D, 'address', 'a')"
+    events = spark.range(100).selectExpr("concat('e', id) AS doc_id", "'flood' AS disaster_type", f"array({place}) AS locations")
+    pairs = S.match_alerts(users, events)
+    assert len(pairs.collect()) == 10_000 == pairs.distinct().count()
+    assert rows_shuffled(pairs) < 1_000
