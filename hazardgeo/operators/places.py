@@ -3,18 +3,15 @@
 Entity recognition and remote geocoding are restated as joins:
 
 1. Text (title and description) and gazetteer names are cut into tokens. Every
-   text token is exploded with its position and equi-joined (broadcast when
-   the gazetteer is proven small) to the table of (token, index in name) of
-   all gazetteer names. A name occurs at start s when all of its n tokens
-   meet at s, so "NATION_1" never matches inside "NATION_12", no n-gram
-   strings are built and no substring (nested-loop) join is needed.
-2. The matched rows - a small share of all tokens - are counted per
-   (document, start, name) with map-side partial aggregation, so many copies
-   of one document cost one row per task. The complete matches are shuffled
-   by document once more; dropping occurrences that lie inside a longer
+   run of text tokens as long as some name is equi-joined (broadcast when the
+   gazetteer is proven small) with the names spelled out token by token, so
+   "NATION_1" never matches inside "NATION_12" and no substring (nested-loop)
+   join is needed. Words that names merely contain, such as "of", match nothing.
+2. Only whole names, a few per document, are shuffled. Copies of a document
+   are combined before that. Dropping occurrences that lie inside a longer
    occurrence of any label (one ranged window: order spans by start ascending
    and length descending; a span is covered when an earlier span ends at or
-   after its end) and the final distinct reuse that partitioning. Only then
+   after its end) and the final distinct share one partitioning. Only then
    are labels GPE and LOC kept, so an ORG entry such as "Chile Herald" hides
    "Chile".
 3. Each name resolves to its best gazetteer row (GPE or LOC with both
@@ -34,29 +31,19 @@ from hazardgeo.sources.tables import broadcast_if_small
 PLACE_LABELS = ("GPE", "LOC")
 
 
-def gazetteer_tokens(gazetteer: DataFrame, fold: bool = False) -> DataFrame:
-    """One row per distinct (name, label) and token of the name: token, its
-    index j from 0 and the name's token count n. With ``fold`` the name is
-    case- and accent-folded first (``fold_text``)."""
+def spelled_names(gazetteer: DataFrame, fold: bool = False) -> DataFrame:
+    """One row per distinct (name, label): spelling, the name's tokens joined by
+    a space, and their number n. With ``fold`` the name is case- and
+    accent-folded first (``fold_text``)."""
     spelled = fold_text(F.col("name")) if fold else F.col("name")
     named = gazetteer.select("name", "label").dropDuplicates().select(
         "name", "label", tokens(spelled).alias("toks")
     )
     return named.where(F.size("toks") > 0).select(
-        "name",
-        "label",
-        F.size("toks").alias("n"),
-        F.posexplode("toks").alias("j", "token"),
+        "name", "label", F.size("toks").alias("n"), F.array_join("toks", " ").alias("spelling")
     )
 
 
-def longest_name(gazetteer: DataFrame, fold: bool = False) -> int:
-    """Largest number of tokens in a gazetteer name (a one-row aggregate)."""
-    spelled = fold_text(F.col("name")) if fold else F.col("name")
-    row = gazetteer.select(F.max(F.size(tokens(spelled))).alias("k")).first()
-    return int(row["k"] or 0)
-
-
 def place_spans(
     docs: DataFrame,
     gazetteer: DataFrame,
@@ -71,34 +58,27 @@ def place_spans(
     text and names are compared after ``fold_text`` (any case, accents
     precomposed, decomposed or left out)."""
     keys = list(keys)
-    k = longest_name(gazetteer, fold)
-    if k == 0:
+    names = spelled_names(gazetteer, fold)
+    lengths = sorted(row["n"] for row in names.select("n").distinct().collect())
+    if not lengths:
         return docs.select(
             *keys, F.lit(0).alias("start"), F.lit(0).alias("n"), F.lit(None).cast("string").alias("name")
         ).where("false")
+    k = lengths[-1]
     text = analysis_text(F.col(title), F.col(description))
-    text_tokens = tokens(fold_text(text) if fold else text)
-    words = docs.select(*keys, F.posexplode(text_tokens).alias("pos", "token"))
-    name_tokens = broadcast_if_small(gazetteer_tokens(gazetteer, fold))
-    hits = (
-        words.join(name_tokens, "token")
-        .select(*keys, (F.col("pos") - F.col("j")).alias("start"), "n", "j", "name", "label")
-        .where(F.col("start") >= 0)
+    texts = docs.select(*keys, tokens(fold_text(text) if fold else text).alias("toks"))
+    starts = texts.select(*keys, "toks", F.posexplode("toks").alias("start", "token"))
+    runs = starts.select("*", F.explode(F.array(*map(F.lit, lengths))).alias("n")).where(
+        F.col("start") + F.col("n") <= F.size("toks")
+    )
+    spelling = F.when(F.col("n") == 1, F.col("token")).otherwise(
+        F.array_join(F.slice("toks", F.col("start") + 1, F.col("n")), " ")
     )
-    # A name occurs at ``start`` when every one of its n token indexes met there.
-    # The aggregation combines map-side, so copies of one document shrink to
-    # one row per task before they are shuffled.
-    if k < 63:
-        # Token indexes as bits of one long: a plain (code-generated) hash aggregate.
-        met = F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), j)"))
-        full = F.expr("shiftleft(CAST(1 AS BIGINT), n)") - 1
-    else:
-        met = F.size(F.collect_set("j"))
-        full = F.col("n")
     matches = (
-        hits.groupBy(*keys, "start", "name", "label")
-        .agg(F.max("n").alias("n"), met.alias("met"))
-        .where(F.col("met") == full)
+        runs.select(*keys, "start", "n", spelling.alias("spelling"))
+        .join(broadcast_if_small(names.drop("n")), "spelling")
+        .groupBy(*keys, "start", "name", "label")
+        .agg(F.max("n").alias("n"))
     )
     # Strictly increasing in (start asc, n desc); equal spans share a value, so
     # the frame "all smaller values" holds only other, earlier spans.

@@ -11,6 +11,7 @@ from hazardgeo.operators import monitor as M
 from hazardgeo.operators import places as P
 from hazardgeo.operators import subscribers as S
 from hazardgeo.plans import jobs
+from hazardgeo.schemas import GAZETTEER
 from hazardgeo.sources.tables import read_table
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -59,8 +60,8 @@ def test_place_matching_shuffles_only_matches(spark, data_root):
     plan = plan_text(P.extract_locations(read_table(spark, folder, "articles"),
                                          read_table(spark, folder, "gazetteer")))
     assert "BroadcastHashJoin" in plan
-    # Matched tokens are combined per (article, start, name) before the first
-    # shuffle; the complete matches are shuffled by article once more.
+    # Matched names are combined per (article, start, name) before the first
+    # shuffle, and shuffled by article once more.
     exchanges = [line for line in plan.splitlines() if "Arguments: hashpartitioning(" in line]
     by_article = [line for line in exchanges if "hashpartitioning(article_id" in line]
     assert len(by_article) == 2
@@ -77,6 +78,14 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
             assert sorted(build(spread).collect()) == sorted(build(events).collect())
 
 
+def test_names_sharing_a_common_word_are_not_shuffled(spark):
+    places = [(f"Gulf of X{i}", "LOC", 1.0, 1.0, None, 1) for i in range(50)]
+    articles = spark.createDataFrame([(1, "Gulf of X7 and shores of the Gulf of Y", None)], "article_id long, title string, description string")
+    found = P.place_spans(articles, spark.createDataFrame(places, GAZETTEER))
+    assert [tuple(r) for r in found.collect()] == [(1, 0, 3, "Gulf of X7")]
+    assert rows_shuffled(found) <= 2
+
+
 def test_matched_alerts_are_not_shuffled(spark):
     """A hundred subscribers and a hundred events, each pair sharing two regions (made up for the test)."""
     users = spark.range(100).selectExpr("concat('u', id) AS username", "array('flood') AS disaster_types",
