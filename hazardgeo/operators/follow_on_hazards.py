@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardgeo.functions.time import parse_published, published_ts_sql
 
 EARTH_RADIUS_KM = 6371.0
-# Above this many points of one cell and period, shorter periods are searched first.
-CROWDED = 2_000
-NARROWER = 4
+# Cells along each side of a block whose points are searched together, and the points of
+# one period above which blocks are made smaller.
+BLOCK = 32
+CROWDED = 200_000
 
 
 def located_events(events: DataFrame) -> DataFrame:
@@ -32,62 +37,109 @@ def located_events(events: DataFrame) -> DataFrame:
     )
 
 
-def on_sphere(located: DataFrame, reach_km: float) -> DataFrame:
-    """One row per event and spot: its place on the unit sphere, and the cube of side ``reach_km`` around it."""
+def on_sphere(located: DataFrame, types: list[str], reach_km: float) -> DataFrame:
+    """One row per event and spot: its place on the unit sphere, and the cube of side ``reach_km`` around it.
+
+    ``kind`` is the number of its type in ``types``."""
     lat, lon = F.radians("spot.lat"), F.radians("spot.lon")
-    points = located.select("event", "disaster_type", "time", F.explode("spots").alias("spot")).select(
-        "event", "disaster_type", "time",
+    kind = (F.array_position(F.lit(types), F.col("disaster_type")) - 1).cast("int").alias("kind")
+    points = located.select("event", kind, "time", F.explode("spots").alias("spot")).select(
+        "event", "kind", "time",
         (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"),
     )
     return points.select("*", *[F.floor(F.col(axis) * (EARTH_RADIUS_KM / reach_km)).cast("int").alias(f"cell_{axis}") for axis in "xyz"])
 
 
-def search_periods(points: DataFrame, longest: timedelta, crowded: int = CROWDED) -> list[int]:
-    """Growing periods in microseconds, the first short enough that few points share a cell and period."""
-    period = longest // timedelta(microseconds=1)
-    most = points.groupBy("cell_x", "cell_y", "cell_z", F.floor(F.col("time") / period)).count().agg(F.max("count")).first()[0] or 0
-    periods = [period]
-    while most > crowded and periods[0] > NARROWER:
-        periods.insert(0, periods[0] // NARROWER)
-        most //= NARROWER
-    return periods
-
-
-def first_near(points: DataFrame, types: list[str], time: Column, periods: list[int], reach_km: float) -> DataFrame:
-    """``event, other_type, wait``: microseconds until the first near event of each other type.
+def first_waits(cells: np.ndarray, kinds: np.ndarray, times: np.ndarray, spots: np.ndarray,
+                asking: np.ndarray, types: int, longest: int, chord: float) -> np.ndarray:
+    """For the ``asking`` points and each type: the time until the first near point of another type.
 
-    Short periods are searched first. An event that has found its follower of a type
-    doesn't look for that type again, so in a crowded place, where followers come soon,
-    few events are ever compared over the whole period.
+    It is ``longest + 1`` where there is none. Points of one cell and type form a list in order of
+    time. Each list around a point is read from the point's time on, until a point is near or
+    later than the best so far; lists that lie wholly out of reach are not read.
     """
-    points = points.withColumn("time", time)
-    cells = ["cell_x", "cell_y", "cell_z"]
-    others = F.array_remove(F.lit(types), F.col("disaster_type"))
-    wanted = points.withColumn("other_type", F.explode(others)).drop("disaster_type")
-    around = F.array(*[F.struct(*[F.lit(step).alias(c) for c, step in zip(cells, (a, b, c), strict=True)])
-                       for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)])
-    later = (
-        points.select(F.col("disaster_type").alias("other_type"), F.col("time").alias("later"),
-                      *[F.col(axis).alias(f"later_{axis}") for axis in "xyz"], *cells).distinct()
-        .withColumn("step", F.explode(around))
-        .withColumns({cell: F.col(cell) + F.col(f"step.{cell}") for cell in cells}).drop("step")
-    )
-    apart = sum((F.col(axis) - F.col(f"later_{axis}")) * (F.col(axis) - F.col(f"later_{axis}")) for axis in "xyz")
-    chord = 2 * F.sin(F.lit(reach_km / (2 * EARTH_RADIUS_KM)))
-    found = None
-    for period in periods:
-        slot = F.floor(F.col("later") / period)
-        pairs = wanted.withColumn("slot", F.floor(F.col("time") / period)).join(
-            later.withColumn("slot", F.explode(F.array(slot - 1, slot))), [*cells, "slot", "other_type"]
-        )
-        wait = F.col("later") - F.col("time")
-        near = pairs.where((wait > 0) & (wait <= period) & (apart <= chord * chord))
-        step = near.groupBy("event", "other_type").agg(F.min(wait).alias("wait"))
-        if len(periods) > 1:
-            step = step.checkpoint()
-            wanted = wanted.join(step, ["event", "other_type"], "left_anti")
-        found = step if found is None else found.unionByName(step)
-    return found
+    low = cells.min(axis=0) - 1
+    sides = cells.max(axis=0) - low + 2
+    steps = np.array([sides[1] * sides[2], sides[2], 1])
+    lists, member = np.unique(((cells - low) @ steps) * types + kinds, return_inverse=True)
+    times = times - times.min()
+    span = int(times.max()) + 1
+    order = np.argsort(member * span + times, kind="stable")
+    keys, later, at = (member * span + times)[order], times[order], spots[order]
+    starts = np.searchsorted(keys, np.arange(len(lists)) * span)
+    ends = np.append(starts[1:], len(keys))
+    lowest, highest = np.minimum.reduceat(at, starts), np.maximum.reduceat(at, starts)
+    cell, kind, time, spot = ((cells - low) @ steps)[asking], kinds[asking], times[asking], spots[asking]
+    best = np.full((len(cell), types), longest + 1)
+    # The own cell comes first: what is found there shortens the search in the others.
+    occupied, homes = np.unique(lists // types), np.unique(cell)
+    for step in sorted(product((-1, 0, 1), repeat=3), key=lambda step: sum(map(abs, step))):
+        away = np.dot(step, steps)
+        if not np.isin(homes + away, occupied).any():
+            continue
+        wanted = (cell + away)[:, None] * types + np.arange(types)
+        found = np.minimum(np.searchsorted(lists, wanted), len(lists) - 1)
+        who, other = np.nonzero((lists[found] == wanted) & (kind[:, None] != np.arange(types)))
+        known = found[who, other]
+        gap = np.maximum(np.maximum(lowest[known] - spot[who], spot[who] - highest[known]), 0)
+        reached = (gap * gap).sum(axis=1) <= chord * chord
+        who, other, known = who[reached], other[reached], known[reached]
+        place = np.searchsorted(keys, known * span + time[who], side="right")
+        while len(who):
+            left = place < ends[known]
+            left[left] = later[place[left]] - time[who[left]] < best[who[left], other[left]]
+            who, other, known, place = who[left], other[left], known[left], place[left]
+            apart = at[place] - spot[who]
+            near = (apart * apart).sum(axis=1) <= chord * chord
+            best[who[near], other[near]] = later[place[near]] - time[who[near]]
+            who, other, known, place = who[~near], other[~near], known[~near], place[~near] + 1
+    return best
+
+
+def block_side(points: DataFrame, period: int, crowded: int) -> int:
+    """Cells along each side of a block, so that few blocks hold more than ``crowded`` points of one period."""
+    side = BLOCK
+    while side > 1:
+        blocks = points.groupBy(*[F.floor(F.col(f"cell_{axis}") / side) for axis in "xyz"], F.floor(F.col("time") / period)).count()
+        if blocks.where(F.col("count") > crowded).isEmpty():
+            break
+        side //= 2
+    return side
+
+
+def nearest_in_time(points: DataFrame, types: int, longest: timedelta, reach_km: float, crowded: int = CROWDED) -> DataFrame:
+    """``event, other, after, before``: microseconds to the first near event of each other type, and from the last one.
+
+    Points are dealt into blocks of many cells and periods of the longest wait. A block also
+    gets the points just outside it and those of the periods beside its own, so each point
+    is copied a few times however crowded its place is, and no pairs are made.
+    """
+    period = longest // timedelta(microseconds=1)
+    chord = 2 * math.sin(reach_km / (2 * EARTH_RADIUS_KM))
+    side = block_side(points, period, crowded)
+    cells, group = ["cell_x", "cell_y", "cell_z"], ["block_x", "block_y", "block_z", "slot"]
+    slot = F.floor(F.col("time") / period)
+    dealt = points.withColumn("home", F.array(*[F.floor(F.col(c) / side) for c in cells], slot))
+    for cell, block in zip(cells, group, strict=False):
+        dealt = dealt.withColumn(block, F.explode(F.array_distinct(F.array(*[F.floor((F.col(cell) + step) / side) for step in (-1, 0, 1)]))))
+    dealt = dealt.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
+    dealt = dealt.withColumn("asks", F.col("home") == F.array(*group)).drop("home")
+
+    def search(block: pd.DataFrame) -> pd.DataFrame:
+        asking = block["asks"].to_numpy()
+        if not asking.any():
+            return pd.DataFrame({"event": [], "other": [], "after": [], "before": []})
+        where, kinds, times = block[cells].to_numpy("int64"), block["kind"].to_numpy("int64"), block["time"].to_numpy("int64")
+        spots = block[["x", "y", "z"]].to_numpy()
+        # The last event before is the first one after in reversed time.
+        after, before = (first_waits(where, kinds, t, spots, asking, types, period, chord) for t in (times, -times))
+        who, other = np.nonzero(np.minimum(after, before) <= period)
+        return pd.DataFrame({"event": block["event"].to_numpy()[asking][who], "other": other, "after": after[who, other], "before": before[who, other]})
+
+    waits = dealt.groupBy(*group).applyInPandas(search, "event long, other int, after long, before long")
+    return waits.groupBy("event", "other").agg(*[
+        F.min(F.when(F.col(wait) <= period, F.col(wait))).alias(wait) for wait in ("after", "before")
+    ])
 
 
 def follow_on_hazards(
@@ -99,24 +151,20 @@ def follow_on_hazards(
     other. The follower of an event is the first near event of the other type after it,
     the forerunner the last one before it, both at most ``within`` away; the same instant
     is neither. Hours are means over the events that have one, null if none has.
-    Forerunners are followers in reversed time, found by the same search.
     """
     located = located_events(events)
     counts = located.groupBy("disaster_type").agg(F.sum("n").alias("event_count"))
     # The result has a row for each pair of types, so their list is short.
-    types = sorted(row["disaster_type"] for row in counts.select("disaster_type").collect())
-    points = on_sphere(located, reach_km)
-    periods = search_periods(points, within, crowded)
-    report = counts.withColumn("other_type", F.explode(F.array_remove(F.lit(types or [""]), F.col("disaster_type"))))
-    for time, count, hours in (
-        (F.col("time"), "followed_count", "hours_to_follower"), (-F.col("time"), "preceded_count", "hours_since_forerunner"),
-    ):
-        found = first_near(points, types or [""], time, periods, reach_km).join(located.select("event", "disaster_type", "n"), "event")
-        waited = F.sum(F.col("wait").cast("decimal(20,0)") * F.col("n")).cast("double")
-        report = report.join(
-            found.groupBy("disaster_type", "other_type").agg(F.sum("n").alias(count), (waited / F.sum("n") / 3.6e9).alias(hours)),
-            ["disaster_type", "other_type"], "left",
-        )
+    types = sorted(row["disaster_type"] for row in counts.select("disaster_type").collect()) or [""]
+    waits = nearest_in_time(on_sphere(located, types, reach_km), len(types), within, reach_km, crowded)
+    found = waits.join(located.select("event", "disaster_type", "n"), "event").withColumn("other_type", F.get(F.lit(types), F.col("other")))
+    columns = []
+    for wait, count, hours in (("after", "followed_count", "hours_to_follower"), ("before", "preceded_count", "hours_since_forerunner")):
+        n = F.sum(F.when(F.col(wait).isNotNull(), F.col("n")))
+        waited = F.sum(F.col(wait).cast("decimal(20,0)") * F.col("n")).cast("double")
+        columns += [n.alias(count), (waited / n / 3.6e9).alias(hours)]
+    pairs = counts.withColumn("other_type", F.explode(F.array_remove(F.lit(types), F.col("disaster_type"))))
+    report = pairs.join(found.groupBy("disaster_type", "other_type").agg(*columns), ["disaster_type", "other_type"], "left")
     return report.select(
         F.col("disaster_type").alias("first_type"), "other_type", F.col("event_count").cast("long"),
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("followed_count", "preceded_count")],

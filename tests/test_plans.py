@@ -10,6 +10,7 @@ from hazardgeo.operators import insights as I
 from hazardgeo.operators import monitor as M
 from hazardgeo.operators import places as P
 from hazardgeo.operators import subscribers as S
+from hazardgeo.operators.follow_on_hazards import follow_on_hazards
 from hazardgeo.plans import jobs
 from hazardgeo.schemas import GAZETTEER
 from hazardgeo.sources.tables import read_table
@@ -29,7 +30,7 @@ def rows_shuffled(df):
     def nodes(plan):
         if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
             plan = plan.executedPlan()
-        if plan.getClass().getSimpleName() == "ShuffleQueryStageExec":
+        while plan.getClass().getSimpleName() in ("ResultQueryStageExec", "ShuffleQueryStageExec"):
             plan = plan.plan()
         yield plan
         for i in range(plan.children().size()):
@@ -95,3 +96,19 @@ def test_matched_alerts_are_not_shuffled(spark):
     pairs = S.match_alerts(users, events)
     assert len(pairs.collect()) == 10_000 == pairs.distinct().count()
     assert rows_shuffled(pairs) < 1_000
+
+
+def test_events_of_a_crowded_place_are_copied_few_times(spark):
+    """Four hundred reports of two hazards at one place within days (made up for the test)."""
+    place = "named_struct('name', 'X', 'latitude', 10 + id / 1e5, 'longitude', 20D, 'address', 'a')"
+    events = spark.range(400).selectExpr("if(id % 2 = 0, 'flood', 'storm') AS disaster_type", f"array({place}) AS locations",
+                                         "date_format(timestamp_seconds(1704400000 + id * 600), \"yyyy-MM-dd'T'HH:mm:ss'Z'\") AS publishedAt")
+    # Rows shuffled for a broadcast aren't counted, so all joins shuffle here.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = follow_on_hazards(events)
+        assert sorted((r[0], r[2], r[3], r[4]) for r in report.collect()) == [("flood", 200, 200, 199), ("storm", 200, 199, 200)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert rows_shuffled(report) < 15 * 400
