@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazardgeo.functions.time import parse_published, published_ts_sql
 from hazardgeo.operators.corpus_reports import canonical_url
-from hazardgeo.operators.places import GEOCODE_LOCATIONS_SQL, extract_locations, geocode_locations
+from hazardgeo.operators.places import GEOCODE_LOCATIONS_SQL, extract_locations, geocode_locations, place_tasks
 from hazardgeo.sources.corpus import tag_articles, tagged_articles_sql
 
 
@@ -36,7 +36,7 @@ def source_first_reports(events: DataFrame, articles: DataFrame, hazard_terms: D
         return timed(rows).where("source is not null and at is not null and length(publishedAt) > 10").withColumn("report", F.struct("at", "source"))
 
     told = reports(corpus)
-    named = geocode_locations(extract_locations(articles, gazetteer), gazetteer).select("article_id", F.col("name").alias("place"))
+    named = geocode_locations(extract_locations(articles, gazetteer, tasks=place_tasks(articles)), gazetteer).select("article_id", F.col("name").alias("place"))
     types = tag_articles(articles.select("article_id", "title", "description", "content"), hazard_terms).select("article_id", "disaster_type")
     event_reports = reports(stored)
     by_place = told.join(types, "article_id").join(named, "article_id").select("place", "disaster_type", "day", "report").unionByName(

@@ -7,8 +7,9 @@ Entity recognition and remote geocoding are restated as joins:
    gazetteer is proven small) with the names spelled out token by token, so
    "NATION_1" never matches inside "NATION_12" and no substring (nested-loop)
    join is needed. Words that names merely contain, such as "of", match nothing.
-2. Only whole names, a few per document, are shuffled. Copies of a document
-   are combined before that. Dropping occurrences that lie inside a longer
+2. Only whole names, a few per document, are shuffled, once and as spelled in
+   the text: their gazetteer rows are looked up again for the occurrences that
+   are kept. Dropping occurrences that lie inside a longer
    occurrence of any label (one ranged window: order spans by start ascending
    and length descending; a span is covered when an earlier span ends at or
    after its end) and the final distinct share one partitioning. Only then
@@ -26,10 +27,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardgeo.functions.text import analysis_text, fold_text, fold_text_sql, tokens, tokens_sql
-from hazardgeo.sources.tables import broadcast_if_small
+from hazardgeo.sources.tables import broadcast_if_small, is_small
 
 PLACE_LABELS = ("GPE", "LOC")
 
+# Documents whose names one task holds at most, about.
+TASK_DOCS = 100_000
+
 
 def spelled_names(gazetteer: DataFrame, fold: bool = False) -> DataFrame:
     """One row per distinct (name, label): spelling, the name's tokens joined by
@@ -51,12 +55,14 @@ def place_spans(
     title: str = "title",
     description: str = "description",
     fold: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """(keys..., start, n, name) of every GPE or LOC occurrence that no longer
     occurrence of any label contains; start is the token index from 0 and n
     the token count. Duplicate documents give duplicate rows. With ``fold``
     text and names are compared after ``fold_text`` (any case, accents
-    precomposed, decomposed or left out)."""
+    precomposed, decomposed or left out). ``tasks`` is the number of partitions
+    that names are dealt to by document, if Spark is not to choose it."""
     keys = list(keys)
     names = spelled_names(gazetteer, fold)
     lengths = sorted(row["n"] for row in names.select("n").distinct().collect())
@@ -74,28 +80,34 @@ def place_spans(
     spelling = F.when(F.col("n") == 1, F.col("token")).otherwise(
         F.array_join(F.slice("toks", F.col("start") + 1, F.col("n")), " ")
     )
-    matches = (
-        runs.select(*keys, "start", "n", spelling.alias("spelling"))
-        .join(broadcast_if_small(names.drop("n")), "spelling")
-        .groupBy(*keys, "start", "name", "label")
-        .agg(F.max("n").alias("n"))
-    )
     # Strictly increasing in (start asc, n desc); equal spans share a value, so
     # the frame "all smaller values" holds only other, earlier spans.
     order_value = F.col("start").cast("long") * (k + 1) + (k - F.col("n"))
+    near = F.broadcast if is_small(names) else (lambda table: table)
+    matches = runs.select(*keys, order_value.alias("_order"), spelling.alias("spelling")).join(
+        near(names.select("spelling").distinct()), "spelling", "left_semi"
+    )
+    if tasks is not None:
+        matches = matches.repartition(tasks, *keys)
+    start, n = F.floor(F.col("_order") / (k + 1)).cast("int"), (k - F.col("_order") % (k + 1)).cast("int")
     earlier = (
         Window.partitionBy(*keys)
-        .orderBy(order_value)
+        .orderBy("_order")
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    covered = matches.withColumn(
-        "_covered_until", F.max(F.col("start") + F.col("n")).over(earlier)
-    )
-    outermost = covered.where(
-        F.col("_covered_until").isNull()
-        | (F.col("_covered_until") < F.col("start") + F.col("n"))
-    )
-    return outermost.where(F.col("label").isin(*PLACE_LABELS)).select(*keys, "start", "n", "name")
+    covered = matches.withColumn("_covered_until", F.max(start + n).over(earlier))
+    outermost = covered.where(F.col("_covered_until").isNull() | (F.col("_covered_until") < start + n))
+    places = names.where(F.col("label").isin(*PLACE_LABELS)).select("spelling", "name").distinct()
+    return outermost.join(near(places), "spelling").select(*keys, start.alias("start"), n.alias("n"), "name")
+
+
+def place_tasks(docs: DataFrame) -> int | None:
+    """Partitions for the names of many documents, so that a task's memory doesn't grow with them.
+
+    None for few documents, whose partitions Spark may merge."""
+    tasks = -(-docs.count() // TASK_DOCS)
+    configured = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(tasks, configured) if tasks > 10 else None
 
 
 def extract_locations(
@@ -104,6 +116,7 @@ def extract_locations(
     keys: list[str] | tuple[str, ...] = ("article_id",),
     title: str = "title",
     description: str = "description",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Distinct (keys..., name) for every GPE or LOC place the text names.
 
@@ -112,7 +125,7 @@ def extract_locations(
     as in the gazetteer. Exact duplicate documents give the same rows once.
     """
     keys = list(keys)
-    spans = place_spans(docs, gazetteer, keys, title, description)
+    spans = place_spans(docs, gazetteer, keys, title, description, tasks=tasks)
     return spans.select(*keys, "name").dropDuplicates()
 
 
@@ -127,8 +140,9 @@ def folded_place_mentions(
     only folding finds. Both matchers keep their results partitioned by
     document, so the final join adds no shuffle of the texts."""
     keys = list(keys)
-    folded = place_spans(docs, gazetteer, keys, fold=True).select(*keys, "name").dropDuplicates()
-    exact = extract_locations(docs, gazetteer, keys).withColumn("exact", F.lit(True))
+    tasks = place_tasks(docs)
+    folded = place_spans(docs, gazetteer, keys, fold=True, tasks=tasks).select(*keys, "name").dropDuplicates()
+    exact = extract_locations(docs, gazetteer, keys, tasks=tasks).withColumn("exact", F.lit(True))
     return folded.join(exact, [*keys, "name"], "left").select(
         *keys, "name", F.coalesce("exact", F.lit(False)).alias("exact")
     )

@@ -61,12 +61,11 @@ def test_place_matching_shuffles_only_matches(spark, data_root):
     plan = plan_text(P.extract_locations(read_table(spark, folder, "articles"),
                                          read_table(spark, folder, "gazetteer")))
     assert "BroadcastHashJoin" in plan
-    # Matched names are combined per (article, start, name) before the first
-    # shuffle, and shuffled by article once more.
+    # Matched names are shuffled once, by article; nothing else of an article is.
     exchanges = [line for line in plan.splitlines() if "Arguments: hashpartitioning(" in line]
     by_article = [line for line in exchanges if "hashpartitioning(article_id" in line]
-    assert len(by_article) == 2
-    assert any("start" in line and "name" in line for line in by_article)
+    assert len(by_article) == 1
+    assert "title" not in by_article[0] and "name" not in by_article[0]
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_root):
