@@ -13,7 +13,8 @@ The location filter runs before the per-URL choice, so a copy without a place
 never blocks a later copy that has one. The per-URL choice is an aggregate
 (``min_by`` over an order key), which Spark combines map-side, so one URL
 holding a large share of rows - null URLs form one group - is reduced before
-the shuffle. The URL check is a null-safe anti-join against the store; when
+the shuffle. It is made without the articles' texts, which join the events that
+are stored. The URL check is a null-safe anti-join against the store; when
 the batch's URLs are proven few they are broadcast and the store column is
 only scanned. The located working set is checkpointed too, so storing, metrics
 and quarantine reuse it instead of recomputing the search and place joins.
@@ -58,6 +59,9 @@ STORED_FIELDS = [
     "locations",
 ]
 
+# Read only when an event is stored.
+ARTICLE_TEXTS = ["author", "title", "description", "content", "urlToImage"]
+
 CORPUS_EVENT_COLUMNS = [
     "url",
     "article_id",
@@ -129,6 +133,21 @@ def first_per_url(rows: DataFrame, order: list[Column]) -> DataFrame:
     return keyed.groupBy("_url").agg(F.min_by("_row", "_key").alias("_w")).select("_w.*")
 
 
+def without_texts(rows: DataFrame) -> DataFrame:
+    """What choosing among tagged articles needs; ``with_texts`` adds the rest."""
+    return rows.select(*[c for c in rows.columns if c not in ARTICLE_TEXTS])
+
+
+def with_texts(chosen: DataFrame, tagged: DataFrame) -> DataFrame:
+    """The chosen rows with their texts from ``tagged``, which has one row per article and keyword.
+
+    Only the article is a join key, so tagged articles stay where they are.
+    """
+    keyword = F.struct("keyword_rank", "disaster_type")
+    texts = tagged.select("article_id", keyword.alias("_tagged"), *ARTICLE_TEXTS)
+    return chosen.join(texts, "article_id").where(F.array_contains(F.array("_tagged"), keyword)).drop("_tagged")
+
+
 def exclude_stored(
     rows: DataFrame, stored_urls: DataFrame, candidate_urls: DataFrame | None = None
 ) -> DataFrame:
@@ -255,12 +274,13 @@ def ingest_corpus_batch(
     kept = latest_per_keyword(tagged, per_keyword) if per_keyword is not None else tagged
     # Cut once: places are matched on these rows and joined back to them, and a
     # checkpoint keeps their partitioning by article, so neither side shuffles.
-    working = with_places(kept.checkpoint(), gazetteer, mentions=mentions).checkpoint()
+    kept = kept.checkpoint()
+    working = without_texts(with_places(kept, gazetteer, mentions=mentions)).checkpoint()
     order = [F.col("keyword_rank"), newest_first(F.col("published_ts")), F.col("article_id")]
     winners = first_per_url(working.where("located"), order)
     located = working.where("located")
     new = exclude_stored(winners, store.urls_among(located, exclude_batch=batch_id), located)
-    rows = stamp_events(flatten_event(new), utc_literal(as_of))
+    rows = stamp_events(flatten_event(with_texts(new, kept)), utc_literal(as_of))
     store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, count=False)
     events = corpus_events_from_store(store, batch_id)
     added = events.count()

@@ -32,6 +32,8 @@ from hazardgeo.plans.ingest import (
     first_per_url,
     flatten_event,
     with_places,
+    with_texts,
+    without_texts,
 )
 from hazardgeo.sources.corpus import search_articles
 from hazardgeo.sources.events import STREAM_IDS, EventStore, path_exists, stamp_events
@@ -90,12 +92,13 @@ class StreamIngest:
         """The work of one micro-batch; safe to run again for the same epoch."""
         batch_id = self.batch_base + int(epoch_id)
         tagged = search_articles(batch, self.hazard_terms, None, None, collected_bound=False)
-        working = with_places(tagged.checkpoint(), self.gazetteer).checkpoint()
+        tagged = tagged.checkpoint()
+        working = without_texts(with_places(tagged, self.gazetteer)).checkpoint()
         order = [F.col("collected_at"), F.col("keyword_rank"), F.col("article_id")]
         located = working.where("located")
         winners = first_per_url(located, order)
         new = exclude_stored(winners, self.store.urls_among(located, exclude_batch=batch_id), located)
-        rows = stamp_events(flatten_event(new), F.current_timestamp())
+        rows = stamp_events(flatten_event(with_texts(new, tagged)), F.current_timestamp())
         self.store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, count=False)
         (
             working.select("article_id", "disaster_type", "keyword_rank", "located", "collected_at")
