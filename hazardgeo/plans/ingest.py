@@ -6,15 +6,14 @@ The chain for one run is
       -> drop null sources and unlocated rows -> first row per URL
       -> drop URLs already stored -> stamp -> append one batch
 
-Articles that mention a keyword are deduplicated (copies collapse map-side) and
-cut with a checkpoint that keeps their partitioning by article, so place
-matching and the join of places back to the candidates shuffle nothing more.
+Articles that mention a keyword are deduplicated (copies collapse map-side)
+without their texts. Places are matched where the texts are read, and only the
+names found are sent to their article.
 The location filter runs before the per-URL choice, so a copy without a place
 never blocks a later copy that has one. The per-URL choice is an aggregate
 (``min_by`` over an order key), which Spark combines map-side, so one URL
 holding a large share of rows - null URLs form one group - is reduced before
-the shuffle. It is made without the articles' texts, which join the events that
-are stored. The URL check is a null-safe anti-join against the store; when
+the shuffle. The articles' texts are read again for the events that are stored. The URL check is a null-safe anti-join against the store; when
 the batch's URLs are proven few they are broadcast and the store column is
 only scanned. The located working set is checkpointed too, so storing, metrics
 and quarantine reuse it instead of recomputing the search and place joins.
@@ -94,7 +93,11 @@ def newest_first(published_ts: Column) -> Column:
 
 
 def with_places(
-    rows: DataFrame, gazetteer: DataFrame, keys=("article_id",), mentions: DataFrame | None = None
+    rows: DataFrame,
+    gazetteer: DataFrame,
+    keys=("article_id",),
+    mentions: DataFrame | None = None,
+    texts: DataFrame | None = None,
 ) -> DataFrame:
     """Add locations, location_count and located to raw article rows.
 
@@ -106,10 +109,13 @@ def with_places(
     ``mentions`` (keys..., name) replaces the gazetteer matcher by a recogniser of the
     caller's: the gazetteer then only resolves its names. Null names and names it lacks
     drop out alone, and repeats count once.
+
+    ``texts`` holds the rows' keys, source, title and description if the rows come without
+    them; what it has on other keys is left out.
     """
     keys = list(keys)
     if mentions is None:
-        docs = rows.where(F.col("source").isNotNull()).select(*keys, "title", "description")
+        docs = (rows if texts is None else texts).where(F.col("source").isNotNull()).select(*keys, "title", "description")
         nested = locate(docs, gazetteer, keys)
     else:
         nested = nest_locations(geocode_locations(mentions.select(*keys, "name"), gazetteer), keys)
@@ -133,19 +139,26 @@ def first_per_url(rows: DataFrame, order: list[Column]) -> DataFrame:
     return keyed.groupBy("_url").agg(F.min_by("_row", "_key").alias("_w")).select("_w.*")
 
 
+def english(articles: DataFrame) -> DataFrame:
+    return articles.where(F.col("language") == F.lit("en"))
+
+
 def without_texts(rows: DataFrame) -> DataFrame:
     """What choosing among tagged articles needs; ``with_texts`` adds the rest."""
     return rows.select(*[c for c in rows.columns if c not in ARTICLE_TEXTS])
 
 
-def with_texts(chosen: DataFrame, tagged: DataFrame) -> DataFrame:
-    """The chosen rows with their texts from ``tagged``, which has one row per article and keyword.
+def texts_of(rows: DataFrame, articles: DataFrame) -> DataFrame:
+    """The articles of ``rows`` if these are proven few, which are then broadcast; else all articles."""
+    ids = rows.select("article_id").distinct()
+    return articles.join(F.broadcast(ids), "article_id", "left_semi") if is_small(ids) else articles
 
-    Only the article is a join key, so tagged articles stay where they are.
-    """
-    keyword = F.struct("keyword_rank", "disaster_type")
-    texts = tagged.select("article_id", keyword.alias("_tagged"), *ARTICLE_TEXTS)
-    return chosen.join(texts, "article_id").where(F.array_contains(F.array("_tagged"), keyword)).drop("_tagged")
+
+def with_texts(chosen: DataFrame, articles: DataFrame) -> DataFrame:
+    """The chosen rows, at most one per article, with their texts from ``articles``.
+
+    Copies of an article are dropped after the join, which has brought them together."""
+    return chosen.join(articles.select("article_id", *ARTICLE_TEXTS), "article_id").dropDuplicates(["article_id"])
 
 
 def exclude_stored(
@@ -271,16 +284,16 @@ def ingest_corpus_batch(
     tagged = search_articles(
         articles, hazard_terms, as_of, days_back, collected_bound=collected_bound
     )
-    kept = latest_per_keyword(tagged, per_keyword) if per_keyword is not None else tagged
-    # Cut once: places are matched on these rows and joined back to them, and a
-    # checkpoint keeps their partitioning by article, so neither side shuffles.
-    kept = kept.checkpoint()
-    working = without_texts(with_places(kept, gazetteer, mentions=mentions)).checkpoint()
+    kept, texts = without_texts(tagged), english(articles)
+    if per_keyword is not None:
+        kept = latest_per_keyword(kept, per_keyword).checkpoint()
+        texts = texts_of(kept, texts)
+    working = with_places(kept, gazetteer, mentions=mentions, texts=texts).checkpoint()
     order = [F.col("keyword_rank"), newest_first(F.col("published_ts")), F.col("article_id")]
     winners = first_per_url(working.where("located"), order)
     located = working.where("located")
     new = exclude_stored(winners, store.urls_among(located, exclude_batch=batch_id), located)
-    rows = stamp_events(flatten_event(with_texts(new, kept)), utc_literal(as_of))
+    rows = stamp_events(flatten_event(with_texts(new, texts)), utc_literal(as_of))
     store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, count=False)
     events = corpus_events_from_store(store, batch_id)
     added = events.count()
@@ -444,9 +457,7 @@ def scheduled_ingest_series(
     if first_batch_id is None:
         first_batch_id = store.next_batch_id()
     last_batch_id = first_batch_id + (last_day - first_day).days
-    english = articles.where(F.col("language") == F.lit("en")).withColumn(
-        "published_ts", parse_published(F.col("publishedAt"))
-    )
+    dated = english(articles).withColumn("published_ts", parse_published(F.col("publishedAt")))
     pub_day = F.to_date(F.col("published_ts"))
     landed_day = F.to_date(F.col("collected_at"))
     first_run = F.when(
@@ -455,7 +466,7 @@ def scheduled_ingest_series(
     lo = F.greatest(pub_day, first_run, F.lit(first_day))
     hi = F.least(F.date_add(pub_day, days_back), F.lit(last_day))
     runs = F.when(pub_day.isNotNull() & (lo <= hi), F.sequence(lo, hi))
-    with_runs = english.withColumn("_runs", runs).where(F.col("_runs").isNotNull())
+    with_runs = dated.withColumn("_runs", runs).where(F.col("_runs").isNotNull())
     tagged = tag_articles(with_runs, hazard_terms).withColumn(
         "run_day", F.explode("_runs")
     ).drop("_runs")

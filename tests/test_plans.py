@@ -11,8 +11,9 @@ from hazardgeo.operators import monitor as M
 from hazardgeo.operators import places as P
 from hazardgeo.operators import subscribers as S
 from hazardgeo.operators.follow_on_hazards import follow_on_hazards
-from hazardgeo.plans import jobs
+from hazardgeo.plans import ingest, jobs
 from hazardgeo.schemas import GAZETTEER
+from hazardgeo.sources.corpus import search_articles
 from hazardgeo.sources.tables import read_table
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -111,3 +112,12 @@ def test_events_of_a_crowded_place_are_copied_few_times(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert rows_shuffled(report) < 15 * 400
+
+
+def test_events_are_chosen_without_moving_texts(spark, data_root):
+    articles, terms, gazetteer = (read_table(spark, os.path.join(data_root, "sf0.001"), name)
+                                  for name in ("articles", "hazard_terms", "gazetteer"))
+    tagged = search_articles(articles, terms, None, None, collected_bound=False)
+    plan = plan_text(ingest.with_places(ingest.without_texts(tagged), gazetteer, texts=ingest.english(articles)))
+    moved = [node.splitlines()[1] for node in plan.split("\n\n") if ") Exchange\n" in node]
+    assert moved and not any("title#" in columns or "content#" in columns for columns in moved)
