@@ -8,6 +8,7 @@ applied as scan predicates so Parquet can skip row groups.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,11 +26,7 @@ INLINE_KEYWORDS = 1_000
 
 def article_tokens(df: DataFrame) -> Column:
     """Lower-cased tokens of title, description and content (repeats kept)."""
-    return F.concat(
-        lower_tokens(F.col("title")),
-        lower_tokens(F.col("description")),
-        lower_tokens(F.col("content")),
-    )
+    return lower_tokens(F.concat_ws("\n", "title", "description", "content"))
 
 
 def inline_keywords(hazard_terms: DataFrame) -> list | None:
@@ -46,6 +43,16 @@ def found_keywords(toks: Column, rows: list) -> Column:
     )
 
 
+def may_mention(rows: list) -> Column:
+    """Whether a text holds a keyword of ``rows``, perhaps inside a longer word: a quick test that
+    passes every article that mentions one. Always true if a keyword has other than ASCII letters,
+    as their lower case can depend on the letters around them."""
+    words = sorted({r["disaster_type"].lower() for r in rows})
+    if not all(word.isascii() for word in words):
+        return F.lit(True)
+    return F.lower(F.concat_ws("\n", "title", "description", "content")).rlike("|".join(map(re.escape, words)))
+
+
 def tag_articles(articles: DataFrame, hazard_terms: DataFrame) -> DataFrame:
     """One row per distinct article and keyword it mentions, with keyword_rank and type.
 
@@ -69,7 +76,8 @@ def tag_articles(articles: DataFrame, hazard_terms: DataFrame) -> DataFrame:
         if not rows:
             return articles.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
                                           (("keyword_rank", "bigint"), ("disaster_type", "string"))]).where("false")
-        mentioning = articles.withColumn("_found", found_keywords(toks, rows)).where(F.size("_found") > 0)
+        # A condition on the found keywords would cut every text into tokens a second time.
+        mentioning = articles.where(may_mention(rows)).withColumn("_found", found_keywords(toks, rows))
         exploded = mentioning.dropDuplicates(["article_id"]).withColumn("_token", F.explode("_found"))
         return exploded.join(F.broadcast(lookup), "_token").drop("_token", "_found")
     exploded = articles.dropDuplicates(["article_id"]).withColumn("_token", F.explode(F.array_distinct(toks)))

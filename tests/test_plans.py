@@ -13,7 +13,7 @@ from hazardgeo.operators import subscribers as S
 from hazardgeo.operators.follow_on_hazards import follow_on_hazards
 from hazardgeo.plans import ingest, jobs
 from hazardgeo.schemas import GAZETTEER
-from hazardgeo.sources.corpus import search_articles
+from hazardgeo.sources.corpus import search_articles, tag_articles
 from hazardgeo.sources.tables import read_table
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -121,3 +121,14 @@ def test_events_are_chosen_without_moving_texts(spark, data_root):
     plan = plan_text(ingest.with_places(ingest.without_texts(tagged), gazetteer, texts=ingest.english(articles)))
     moved = [node.splitlines()[1] for node in plan.split("\n\n") if ") Exchange\n" in node]
     assert moved and not any("title#" in columns or "content#" in columns for columns in moved)
+
+
+def test_keywords_are_whole_words_in_any_script(spark):
+    """Articles and keywords made up for the test."""
+    columns = "article_id long, title string, description string, content string"
+    articles = spark.createDataFrame([(1, "Flooding", None, "no storm"), (2, "FLOOD", None, None), (3, None, "ΣΕΙΣΜΟΣ!", None),
+                                      (2, "FLOOD", None, None), (4, None, None, None)], columns)
+    for words, expected in ((["flood"], [(2, "flood")]), (["flood", "σεισμος"], [(2, "flood"), (3, "σεισμος")]), (["storm", "C.D"], [(1, "storm")])):
+        terms = spark.createDataFrame(list(enumerate(words)), "keyword_rank long, disaster_type string")
+        found = tag_articles(articles, terms).select("article_id", "disaster_type").collect()
+        assert sorted(map(tuple, found)) == expected
