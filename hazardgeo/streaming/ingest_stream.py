@@ -28,6 +28,7 @@ from hazardgeo import schemas
 from hazardgeo.functions.text import ticker_label
 from hazardgeo.operators.monitor import combine_single_rows
 from hazardgeo.plans.ingest import (
+    english,
     exclude_stored,
     first_per_url,
     flatten_event,
@@ -92,13 +93,12 @@ class StreamIngest:
         """The work of one micro-batch; safe to run again for the same epoch."""
         batch_id = self.batch_base + int(epoch_id)
         tagged = search_articles(batch, self.hazard_terms, None, None, collected_bound=False)
-        tagged = tagged.checkpoint()
-        working = without_texts(with_places(tagged, self.gazetteer)).checkpoint()
+        working = with_places(without_texts(tagged), self.gazetteer, texts=english(batch)).checkpoint()
         order = [F.col("collected_at"), F.col("keyword_rank"), F.col("article_id")]
         located = working.where("located")
         winners = first_per_url(located, order)
         new = exclude_stored(winners, self.store.urls_among(located, exclude_batch=batch_id), located)
-        rows = stamp_events(flatten_event(with_texts(new, tagged)), F.current_timestamp())
+        rows = stamp_events(flatten_event(with_texts(new, batch)), F.current_timestamp())
         self.store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, count=False)
         (
             working.select("article_id", "disaster_type", "keyword_rank", "located", "collected_at")
