@@ -155,10 +155,12 @@ def texts_of(rows: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def with_texts(chosen: DataFrame, articles: DataFrame) -> DataFrame:
-    """The chosen rows, at most one per article, with their texts from ``articles``.
+    """The chosen rows, at most one per article, with their texts from ``articles`` and whatever
+    else these have and the rows lack.
 
     Copies of an article are dropped after the join, which has brought them together."""
-    return chosen.join(articles.select("article_id", *ARTICLE_TEXTS), "article_id").dropDuplicates(["article_id"])
+    missing = [c for c in articles.columns if c not in chosen.columns]
+    return chosen.join(articles.select("article_id", *missing), "article_id").dropDuplicates(["article_id"])
 
 
 def exclude_stored(

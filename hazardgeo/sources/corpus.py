@@ -53,6 +53,12 @@ def may_mention(rows: list) -> Column:
     return F.lower(F.concat_ws("\n", "title", "description", "content")).rlike("|".join(map(re.escape, words)))
 
 
+def mentioning(articles: DataFrame, hazard_terms: DataFrame) -> DataFrame:
+    """The articles that may mention a keyword, each one that ``tag_articles`` tags among them."""
+    rows = inline_keywords(hazard_terms)
+    return articles if rows is None else articles.where(may_mention(rows))
+
+
 def tag_articles(articles: DataFrame, hazard_terms: DataFrame) -> DataFrame:
     """One row per distinct article and keyword it mentions, with keyword_rank and type.
 

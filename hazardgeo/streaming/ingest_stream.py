@@ -34,15 +34,16 @@ from hazardgeo.plans.ingest import (
     flatten_event,
     with_places,
     with_texts,
-    without_texts,
 )
-from hazardgeo.sources.corpus import search_articles
+from hazardgeo.sources.corpus import mentioning, search_articles
 from hazardgeo.sources.events import STREAM_IDS, EventStore, path_exists, stamp_events
 from hazardgeo.sources.tables import keyword_table
 
 LOG_SCHEMA = "article_id bigint, disaster_type string, keyword_rank bigint, located boolean, collected_at timestamp"
 COUNT_SCHEMA = "disaster_type string, event_count bigint"
 BATCH_METRICS_SCHEMA = "batch_id bigint, tagged bigint, located bigint, added bigint"
+# What choosing events among tagged articles needs; the rest is read again for stored events.
+CHOICE_COLUMNS = ["article_id", "url", "source", "collected_at", "keyword_rank", "disaster_type"]
 EVENT_COLUMNS = ["url", "article_id", "disaster_type", "title", "publishedAt", "source", "locations"]
 
 
@@ -93,12 +94,13 @@ class StreamIngest:
         """The work of one micro-batch; safe to run again for the same epoch."""
         batch_id = self.batch_base + int(epoch_id)
         tagged = search_articles(batch, self.hazard_terms, None, None, collected_bound=False)
-        working = with_places(without_texts(tagged), self.gazetteer, texts=english(batch)).checkpoint()
+        texts = mentioning(english(batch), self.hazard_terms)
+        working = with_places(tagged.select(*CHOICE_COLUMNS), self.gazetteer, texts=texts).drop("source").checkpoint()
         order = [F.col("collected_at"), F.col("keyword_rank"), F.col("article_id")]
         located = working.where("located")
         winners = first_per_url(located, order)
         new = exclude_stored(winners, self.store.urls_among(located, exclude_batch=batch_id), located)
-        rows = stamp_events(flatten_event(with_texts(new, batch)), F.current_timestamp())
+        rows = stamp_events(flatten_event(with_texts(new, texts)), F.current_timestamp())
         self.store.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, count=False)
         (
             working.select("article_id", "disaster_type", "keyword_rank", "located", "collected_at")
@@ -196,8 +198,14 @@ class StreamIngest:
         )
 
     def ticker(self, k: int = 10) -> DataFrame:
-        """The first ``k`` events the stream stored, as one ticker line."""
-        first = self.events().orderBy("collected_at", "keyword_rank", "article_id").limit(k)
+        """The first ``k`` events the stream stored, as one ticker line.
+
+        Titles are read for these events alone; the others are only put in order."""
+        order = ["collected_at", "keyword_rank", "article_id"]
+        first = self.events().select("batch_id", "disaster_type", *order).orderBy(*order).limit(k)
+        # A batch stores an article once at most.
+        titles = self._stored().select("batch_id", "article_id", "title")
+        titled = titles.join(F.broadcast(first), ["batch_id", "article_id"])
         items = F.sort_array(
             F.collect_list(
                 F.struct(
@@ -208,7 +216,7 @@ class StreamIngest:
                 )
             )
         )
-        return first.agg(
+        return titled.agg(
             F.array_join(F.transform(items, lambda x: x["label"]), " | ").alias("ticker"),
             F.count(F.lit(1)).cast("long").alias("item_count"),
         )

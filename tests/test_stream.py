@@ -5,6 +5,7 @@ import datetime as dt
 
 from hazardgeo.schemas import CORPUS, EVENTS, GAZETTEER, HAZARD_TERMS, STORE
 from hazardgeo.sources.events import EventStore
+from hazardgeo.streaming import ingest_stream
 from hazardgeo.streaming.ingest_stream import StreamIngest
 
 SRC = ("w", "Wire")
@@ -77,6 +78,46 @@ def test_replayed_micro_batch_adds_nothing(spark, work_dir):
     assert sorted(tuple(r)[:3] for r in stream.stored_events().collect()) == first
 
 
+def test_only_articles_that_may_become_events_bring_their_texts(spark, work_dir, monkeypatch):
+    terms = spark.createDataFrame([(0, "earthquake"), (1, "flood")], HAZARD_TERMS)
+    gaz = spark.createDataFrame([("Lyon", "GPE", 45.7, 4.8, "Lyon", 1)], GAZETTEER)
+    stream = StreamIngest(spark, f"{work_dir}/landing", terms, gaz, EventStore(spark, f"{work_dir}/store"), f"{work_dir}/state")
+    moved, with_texts = [], ingest_stream.with_texts
+
+    def recorded(chosen, articles):
+        moved.append(({r["article_id"] for r in articles.collect()}, set(chosen.columns)))
+        return with_texts(chosen, articles)
+
+    monkeypatch.setattr(ingest_stream, "with_texts", recorded)
+    stream.process_batch(spark.createDataFrame([
+        article(1, "Flood in Lyon", "https://a.example/1", 1),
+        article(2, "Market day in Lyon", "https://a.example/2", 1),
+        article(3, "Flood in Lyon", "https://a.example/3", 1, lang="fr"),
+    ], CORPUS), 0)
+    (ids, columns), = moved
+    assert ids == {1}
+    assert not columns & {"title", "source", "publishedAt"}
+    stored = stream.stored_events().collect()
+    assert [(r["article_id"], r["title"], r["publishedAt"], r["source"]) for r in stored] == [
+        (1, "Flood in Lyon", "2024-03-01T00:00:00Z", "Wire")]
+
+
+def test_ticker_orders_events_without_their_titles(spark, work_dir):
+    terms = spark.createDataFrame([(0, "earthquake"), (1, "flood")], HAZARD_TERMS)
+    gaz = spark.createDataFrame([("Lyon", "GPE", 45.7, 4.8, "Lyon", 1)], GAZETTEER)
+    stream = StreamIngest(spark, f"{work_dir}/landing", terms, gaz, EventStore(spark, f"{work_dir}/store"), f"{work_dir}/state")
+    stream.process_batch(spark.createDataFrame([
+        article(1, "Flood in Lyon", "https://a.example/1", 3),
+        article(2, "Earthquake in Lyon", "https://a.example/2", 2),
+    ], CORPUS), 0)
+    stream.process_batch(spark.createDataFrame([article(3, "Flood near Lyon", "https://a.example/3", 1)], CORPUS), 1)
+    ticker = stream.ticker(2)
+    assert tuple(ticker.collect()[0]) == ("FLOOD: Flood near Lyon | EARTHQUAKE: Earthquake in Lyon", 2)
+    plan = ticker._jdf.queryExecution().optimizedPlan().toString()
+    kept = [line for line in plan[plan.index("Sort ["):].splitlines() if "Project [" in line]
+    assert kept and not any("title" in line for line in kept)
+
+
 def test_streams_and_batch_runs_share_a_store(spark, work_dir):
     store = EventStore(spark, f"{work_dir}/store")
     nothing = spark.createDataFrame([], STORE)
